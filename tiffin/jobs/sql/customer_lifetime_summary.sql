@@ -1,0 +1,7 @@
+-- One row per customer.
+SELECT customer_id, count(*) AS orders, min(order_date) AS first_order_date,
+       max(order_date) AS last_order_date, sum(amount_inr) AS revenue_inr,
+       sum(is_late)::BIGINT AS late_orders,
+       CASE WHEN max(order_date) IS NULL THEN NULL
+            WHEN max(order_date) <= DATE '2026-05-31' THEN 1 ELSE 0 END AS churned
+FROM orders_clean WHERE customer_id IS NOT NULL GROUP BY 1

@@ -1,0 +1,12 @@
+-- Monthly retention by first-order cohort.
+WITH cm AS (
+  SELECT DISTINCT customer_id, date_trunc('month', order_date) AS m
+  FROM orders_clean WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+c AS (SELECT customer_id, m, min(m) OVER (PARTITION BY customer_id) AS cohort FROM cm),
+a AS (SELECT cohort, m, count(*) AS active_customers FROM c GROUP BY 1, 2)
+SELECT strftime(cohort, '%Y-%m') AS cohort_month,
+       CAST(datediff('month', cohort, m) AS INTEGER) AS months_since,
+       active_customers,
+       (SELECT active_customers FROM a a0 WHERE a0.cohort = a.cohort AND a0.m = a.cohort)::BIGINT AS cohort_customers,
+       round(100.0 * active_customers / (SELECT active_customers FROM a a0 WHERE a0.cohort = a.cohort AND a0.m = a.cohort), 1) AS retention_pct
+FROM a

@@ -1,0 +1,7 @@
+-- Four data tests on the clean model.
+SELECT
+  count(*) FILTER (WHERE order_id IS NULL) AS test_missing_ids,
+  count(*) - count(DISTINCT order_id) AS test_duplicate_ids,
+  count(*) FILTER (WHERE order_date IS NULL) AS test_unparsed_dates,
+  count(DISTINCT area) - (SELECT count(*) FROM delivery_zones) AS test_unexpected_areas
+FROM orders_clean

@@ -1,0 +1,12 @@
+-- Lower nearest-rank median and 90th percentile of minutes per area.
+WITH v AS (
+  SELECT area, delivery_minutes AS x,
+         row_number() OVER (PARTITION BY area ORDER BY delivery_minutes) AS r,
+         count(*) OVER (PARTITION BY area) AS n
+  FROM orders_clean WHERE delivery_minutes IS NOT NULL),
+g AS (SELECT DISTINCT area FROM orders_clean)
+SELECT g.area,
+  (SELECT count(*) FROM v WHERE v.area IS NOT DISTINCT FROM g.area) AS n,
+  (SELECT min(x) FROM v WHERE v.area IS NOT DISTINCT FROM g.area AND r >= 0.5 * n) AS p50,
+  (SELECT min(x) FROM v WHERE v.area IS NOT DISTINCT FROM g.area AND r >= 0.9 * n) AS p90
+FROM g

@@ -1,0 +1,4 @@
+-- Orders and mean minutes per month for the area 'Old Mill'.
+SELECT order_month, count(*) AS orders, round(avg(delivery_minutes), 1) AS avg_delivery_min
+FROM orders_clean WHERE area = upper(trim('Old Mill'))
+GROUP BY 1 ORDER BY 1 NULLS LAST

@@ -1,0 +1,9 @@
+-- Same-restaurant reorder label.
+WITH n AS (
+  SELECT order_id, customer_id, restaurant, order_date,
+    lead(order_date) OVER (PARTITION BY customer_id, restaurant ORDER BY order_date NULLS LAST, order_id) AS nxt
+  FROM orders_clean)
+SELECT order_id, customer_id, restaurant, order_date,
+  CASE WHEN order_date > DATE '2026-05-31' THEN NULL
+       WHEN nxt <= order_date + 30 THEN 1 ELSE 0 END AS reordered_same_restaurant
+FROM n

@@ -1,0 +1,3 @@
+-- Ten areas with the most late orders.
+SELECT area, sum(is_late)::BIGINT AS late_orders
+FROM orders_clean GROUP BY 1 ORDER BY late_orders DESC, area NULLS LAST LIMIT 10

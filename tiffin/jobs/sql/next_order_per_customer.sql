@@ -1,0 +1,4 @@
+-- Each clean order with the customer's next order date.
+SELECT order_id, customer_id, order_date,
+  lead(order_date) OVER (PARTITION BY customer_id ORDER BY order_date NULLS LAST, order_id) AS next_order_date
+FROM orders_clean

@@ -1,0 +1,7 @@
+-- Pairs of consecutive orders per gap in days.
+WITH n AS (
+  SELECT customer_id, order_date,
+    lead(order_date) OVER (PARTITION BY customer_id ORDER BY order_date NULLS LAST, order_id) AS nxt
+  FROM orders_clean)
+SELECT CAST(nxt - order_date AS INTEGER) AS gap_days, count(*) AS pairs
+FROM n WHERE customer_id IS NOT NULL AND order_date IS NOT NULL AND nxt IS NOT NULL GROUP BY 1

@@ -1,0 +1,4 @@
+-- Customers per number of orders.
+SELECT orders, count(*) AS customers FROM (
+  SELECT customer_id, count(*) AS orders FROM orders_clean
+  WHERE customer_id IS NOT NULL GROUP BY 1) GROUP BY 1

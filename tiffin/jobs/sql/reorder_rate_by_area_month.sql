@@ -1,0 +1,4 @@
+-- Reorder rate per area and month over labelled orders.
+SELECT area, order_month, count(*) AS orders,
+       round(100 * avg(reordered_within_30_days), 1) AS reorder_rate_pct
+FROM orders_clean WHERE reordered_within_30_days IS NOT NULL GROUP BY 1, 2

@@ -1,0 +1,7 @@
+-- Raw, resolved and clean revenue totals.
+SELECT
+  (SELECT count(*) FROM order_loads) AS raw_rows,
+  (SELECT sum(CASE WHEN regexp_full_match(replace(raw_amount, '₹', ''), ' *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *') THEN TRY_CAST(replace(raw_amount, '₹', '') AS DOUBLE) END) FROM order_loads) AS raw_revenue,
+  (SELECT sum(CASE WHEN regexp_full_match(replace(raw_amount, '₹', ''), ' *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *') THEN TRY_CAST(replace(raw_amount, '₹', '') AS DOUBLE) END) FROM order_loads WHERE raw_restaurant_name IS NOT NULL) AS resolved_revenue,
+  (SELECT count(*) FROM orders_clean) AS clean_rows,
+  (SELECT sum(amount_inr) FROM orders_clean) AS clean_revenue

@@ -1,0 +1,9 @@
+-- Late share per area over the trailing seven days ending on each order day.
+WITH d AS (
+  SELECT area, order_date, count(*) AS n, sum(is_late) AS late
+  FROM orders_clean WHERE order_date IS NOT NULL GROUP BY 1, 2)
+SELECT a.area, a.order_date, sum(b.n)::BIGINT AS orders_7d, sum(b.late)::BIGINT AS late_7d,
+       round(100.0 * sum(b.late) / sum(b.n), 1) AS late_pct_7d
+FROM d a JOIN d b ON a.area IS NOT DISTINCT FROM b.area
+  AND b.order_date BETWEEN a.order_date - 6 AND a.order_date
+GROUP BY 1, 2

@@ -1,0 +1,6 @@
+-- Ten customers with the highest clean revenue.
+SELECT customer_id, orders, round(rev, 1) AS revenue_inr FROM (
+  SELECT customer_id, count(*) AS orders, sum(amount_inr) AS rev
+  FROM orders_clean WHERE customer_id IS NOT NULL
+  GROUP BY 1 ORDER BY rev DESC NULLS LAST, customer_id LIMIT 10)
+ORDER BY rev DESC NULLS LAST, customer_id

@@ -1,0 +1,5 @@
+-- Ten restaurants with the highest clean revenue.
+SELECT restaurant, orders, round(rev, 1) AS revenue_inr FROM (
+  SELECT restaurant, count(*) AS orders, sum(amount_inr) AS rev
+  FROM orders_clean GROUP BY 1 ORDER BY rev DESC NULLS LAST, restaurant LIMIT 10)
+ORDER BY rev DESC NULLS LAST, restaurant

@@ -1,0 +1,6 @@
+-- Areas outside the zone list, and zones without orders.
+WITH used AS (SELECT area, count(*) AS orders FROM orders_clean WHERE area IS NOT NULL GROUP BY 1),
+z AS (SELECT DISTINCT zone_name FROM delivery_zones)
+SELECT area, false AS listed, orders FROM used WHERE area NOT IN (SELECT zone_name FROM z)
+UNION ALL
+SELECT zone_name AS area, true AS listed, 0::BIGINT AS orders FROM z WHERE zone_name NOT IN (SELECT area FROM used)

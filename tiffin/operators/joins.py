@@ -1,0 +1,21 @@
+"""Join helpers that broadcast only a side of proven size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when its row count is at most ``max_rows``.
+
+    Above the bound the DataFrame is returned unmarked and the join falls back
+    to a shuffle join chosen by the optimizer. Give it a stored or snapshotted
+    DataFrame so the count is cheap.
+    """
+    return F.broadcast(df) if has_at_most(df, max_rows) else df
