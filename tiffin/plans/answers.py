@@ -65,10 +65,12 @@ def _short(e: Exception) -> str:
 def check_query(spark: SparkSession, text: str, allowed_files: set[str]) -> Checked:
     """Plan one SQL text if it is a single read-only query over the model."""
     key = sql_key(text)
+    # A statement may still end in semicolons after extraction ('SELECT 9;').
+    text_to_run = re.sub(r"[\s;]+$", "", text)
     if _REFLECTION.search(text):
         return Checked(text, key, "rejected", "calls JVM reflection")
     try:
-        spark.sql(f"SELECT * FROM (\n{text}\n)")
+        spark.sql(f"SELECT * FROM (\n{text_to_run}\n)")
     except ParseException as e:
         return Checked(text, key, "rejected", "not a single query: " + _short(e))
     except AnalysisException as e:
@@ -76,7 +78,7 @@ def check_query(spark: SparkSession, text: str, allowed_files: set[str]) -> Chec
     except Exception as e:
         return Checked(text, key, "failed", _short(e))
     try:
-        frame = spark.sql(text)
+        frame = spark.sql(text_to_run)
         files = set(frame.inputFiles())
     except Exception as e:
         return Checked(text, key, "failed", _short(e))

@@ -26,5 +26,7 @@ def write_text_csv(df: DataFrame, path: str) -> None:
 def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read headed CSV with every column as text, keeping outer spaces and NULLs."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    read_opts = dict(_OPTIONS, emptyValue="")
+    # An unquoted empty field reads as NULL and a quoted one ("") as ''. The
+    # null marker is a control character so that no '' is mistaken for NULL.
+    read_opts = dict(_OPTIONS, emptyValue="", nullValue="\u0001")
     return spark.read.options(**read_opts).schema(schema).csv(path)
