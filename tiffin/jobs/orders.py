@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin import storage
-from tiffin.operators import checks, customers, master, model, profile, reports, stats
+from tiffin.operators import checks, customers, learn, master, model, profile, reports, spellings, stats
 from tiffin.settings import DEFAULT_CONFIG, RAW_LOAD_COLUMNS
 from tiffin.sources import tables
 
@@ -200,3 +200,11 @@ def forecast_area_delivery_minutes(spark: SparkSession, base: str) -> DataFrame:
     clean = clean.withColumn("_month", F.trunc("order_date", "month"))
     out = stats.monthly_trend_forecast(clean, "area", "_month", "delivery_minutes", "2025-07", 12)
     return out.withColumnRenamed("forecast", "forecast_2026_07")
+
+
+def cluster_restaurant_spellings(spark: SparkSession, base: str) -> DataFrame:
+    return spellings.cluster_spellings(tables.order_loads(spark, base))
+
+
+def predict_reorder(spark: SparkSession, base: str) -> DataFrame:
+    return learn.predict_reorder(clean_model(spark, base))

@@ -76,20 +76,18 @@ def approx_quantiles(
     )
 
 
-def approx_distinct_by(
-    df: DataFrame, group: str, value: str, lg_k: int = 16, exact_below: int = 200
-) -> DataFrame:
+def approx_distinct_by(df: DataFrame, group: str, value: str, lg_k: int = 16) -> DataFrame:
     """Exact row counts and an approximate distinct count of ``value`` per group.
 
-    The estimate comes from a DataSketches HLL sketch with 2^lg_k buckets
-    (relative standard error about 1.04 / sqrt(2^lg_k)). Small groups are
-    counted exactly from a per-group sample of at most ``exact_below`` distinct
-    values, gathered by a bounded aggregate, so small counts are exact.
+    The estimate comes from a mergeable DataSketches HLL sketch with 2^lg_k
+    buckets: relative standard error about 1.04 / sqrt(2^lg_k), 0.4% at the
+    default, and small counts are held exactly in the sketch's list mode.
+    Sketches merge across partitions, so a group of any size costs one
+    fixed-size sketch per task.
     """
-    non_null = F.col(value)
     agg = df.groupBy(group).agg(
         F.count(F.lit(1)).alias("orders"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(non_null, lg_k)).alias("_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.col(value), lg_k)).alias("_est"),
     )
     return agg.select(group, "orders", F.col("_est").cast("long").alias("customers_approx"))
 
