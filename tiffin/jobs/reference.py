@@ -3,7 +3,8 @@
 Each ``sql/<job>.sql`` states, in plain SQL, what the job of the same name
 returns; the test suite runs it over the same Parquet tables and compares.
 Queries over the clean model refer to ``orders_clean``, defined by
-``clean_orders.sql``; ``{master}`` stands for ``name_master.sql``.
+``clean_orders.sql``; ``{master}`` stands for ``name_master.sql`` and
+``{replies}`` for ``parse_model_replies.sql``.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ def reference_sql(name: str) -> str:
     text = _read(name)
     if "{master}" in text:
         text = text.replace("{master}", _read("name_master"))
+    if "{replies}" in text:
+        text = text.replace("{replies}", _read("parse_model_replies"))
     if name != "clean_orders" and "orders_clean" in text:
         text = f"WITH orders_clean AS (\n{_read('clean_orders')}\n)\nSELECT * FROM (\n{text}\n)"
     return text

@@ -78,13 +78,14 @@ def duplicate_ids(raw: DataFrame, config=DEFAULT_CONFIG) -> DataFrame:
     """Raw order ids loaded more than once, with copies, files, times and conflicts.
 
     Copies conflict when any parsed business value differs (NULL is a value);
-    differences only of text form do not count.
+    differences only of text form do not count. The parsed values are compared
+    through a 64-bit hash so the aggregation buffer stays fixed-width.
     """
     base = raw.where(F.col("raw_order_id").isNotNull()).select(
         "raw_order_id",
         "source_file",
         "loaded_at",
-        F.to_json(
+        F.xxhash64(F.to_json(
             F.struct(
                 _parsed_value("date", config),
                 F.col("raw_customer"),
@@ -93,7 +94,7 @@ def duplicate_ids(raw: DataFrame, config=DEFAULT_CONFIG) -> DataFrame:
                 _parsed_value("amount", config),
                 _parsed_value("minutes", config),
             )
-        ).alias("_values"),
+        )).alias("_values"),
     )
     agg = base.groupBy(F.col("raw_order_id").alias("order_id_raw")).agg(
         F.count(F.lit(1)).alias("copies"),
