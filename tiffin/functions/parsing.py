@@ -38,16 +38,50 @@ def round_half_away(c: Column | str, digits: int = 0) -> Column:
     return F.round(x * F.lit(scale)) / F.lit(scale)
 
 
+# English month abbreviations in calendar order.
+_MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+
+# Fast readers for the common formats: the text's shape, and how to rewrite
+# it as year-month-day text, which Spark's date cast reads (and validates
+# against the calendar) without pattern parsing.
+_FAST_FORMATS = {
+    "yyyy-M-d": (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", None),
+    "d/M/yyyy": (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "$3-$2-$1"),
+    "MMM d yyyy": (r"^([A-Za-z]{3}) ([0-9]{1,2}) ([0-9]{4})$", "month-name"),
+}
+
+
+def _fast_date(t: Column, shape: str, rewrite: str | None) -> Column:
+    if rewrite is None:
+        ymd = t
+    elif rewrite == "month-name":
+        names = F.array(*[F.lit(n) for n in _MONTHS])
+        month = F.array_position(names, F.lower(F.substring(t, 1, 3)))
+        ymd = F.concat(
+            F.regexp_replace(t, shape, "$3-"), month.cast("string"), F.regexp_replace(t, shape, "-$2")
+        )
+    else:
+        ymd = F.regexp_replace(t, shape, rewrite)
+    return F.when(t.rlike(shape), ymd.try_cast("date"))
+
+
 def parse_date(
     c: Column | str, formats: Sequence[str] = DEFAULT_CONFIG.date_formats
 ) -> Column:
     """First format that reads the space-trimmed text as a date, else NULL.
 
-    Default formats: year-month-day, day/month/year, 'Jan 05 2026'. Four-digit
-    years only; impossible dates such as 31/02/2026 give NULL.
+    Default formats: year-month-day, day/month/year, 'Jan 05 2026' (month
+    names in any case). Four-digit years and one- or two-digit days and
+    months; impossible dates such as 31/02/2026 give NULL. The default
+    formats are read by shape and arithmetic, which is several times faster
+    than pattern parsing; any other format falls back to ``try_to_date``.
     """
     t = strip_spaces(c)
-    return F.coalesce(*[F.try_to_date(t, fmt) for fmt in formats])
+    tries = []
+    for fmt in formats:
+        fast = _FAST_FORMATS.get(fmt)
+        tries.append(_fast_date(t, *fast) if fast else F.try_to_date(t, fmt))
+    return F.coalesce(*tries)
 
 
 def parse_number(c: Column | str) -> Column:

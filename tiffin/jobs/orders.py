@@ -22,10 +22,17 @@ def stored_master(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_model(spark: SparkSession, base: str, config=DEFAULT_CONFIG) -> DataFrame:
+    """The labelled clean model (computes per-customer histories)."""
     raw = tables.order_loads(spark, base)
     return model.clean_orders(raw, stored_master(spark, base), config)
 
 
+def order_facts(spark: SparkSession, base: str, config=DEFAULT_CONFIG) -> DataFrame:
+    """The clean model's rows without the reorder label, for reports that never use it."""
+    raw = tables.order_loads(spark, base)
+    return model.order_facts(raw, stored_master(spark, base), config)
+
+
 def profile_raw_orders(spark: SparkSession, base: str) -> DataFrame:
     return profile.quality_profile(tables.order_loads(spark, base))
 
@@ -84,11 +91,11 @@ def clean_orders(spark: SparkSession, base: str) -> DataFrame:
 def data_tests(spark: SparkSession, base: str) -> DataFrame:
     zones = tables.delivery_zones(spark, base)
     expected = zones.select(F.count(F.lit(1))).scalar()
-    return checks.data_tests(clean_model(spark, base), expected)
+    return checks.data_tests(order_facts(spark, base), expected)
 
 
 def unexpected_areas(spark: SparkSession, base: str) -> DataFrame:
-    return checks.area_differences(clean_model(spark, base), tables.delivery_zones(spark, base))
+    return checks.area_differences(order_facts(spark, base), tables.delivery_zones(spark, base))
 
 
 def quarantine_raw_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -96,11 +103,11 @@ def quarantine_raw_orders(spark: SparkSession, base: str) -> DataFrame:
 
 
 def next_order_per_customer(spark: SparkSession, base: str) -> DataFrame:
-    return model.next_orders(clean_model(spark, base))
+    return model.next_orders(order_facts(spark, base))
 
 
 def label_repeat_same_restaurant(spark: SparkSession, base: str) -> DataFrame:
-    return model.label_same_restaurant(clean_model(spark, base))
+    return model.label_same_restaurant(order_facts(spark, base))
 
 
 def reorder_rate_by_month(spark: SparkSession, base: str) -> DataFrame:
@@ -112,23 +119,23 @@ def reorder_rate_by_lateness(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lateness_by_area(spark: SparkSession, base: str) -> DataFrame:
-    return reports.lateness_by_area(clean_model(spark, base))
+    return reports.lateness_by_area(order_facts(spark, base))
 
 
 def most_late_areas(spark: SparkSession, base: str) -> DataFrame:
-    return reports.most_late_areas(clean_model(spark, base), 10)
+    return reports.most_late_areas(order_facts(spark, base), 10)
 
 
 def top_restaurants(spark: SparkSession, base: str) -> DataFrame:
-    return reports.top_restaurants(clean_model(spark, base), 10)
+    return reports.top_restaurants(order_facts(spark, base), 10)
 
 
 def delivery_trend_for_area(spark: SparkSession, base: str, area: str = "Old Mill") -> DataFrame:
-    return reports.delivery_trend_for_area(clean_model(spark, base), area)
+    return reports.delivery_trend_for_area(order_facts(spark, base), area)
 
 
 def delivery_trend_by_area(spark: SparkSession, base: str) -> DataFrame:
-    return reports.delivery_trend_by_area(clean_model(spark, base))
+    return reports.delivery_trend_by_area(order_facts(spark, base))
 
 
 def reorder_rate_by_area_month(spark: SparkSession, base: str) -> DataFrame:
@@ -136,20 +143,20 @@ def reorder_rate_by_area_month(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_share_by_restaurant(spark: SparkSession, base: str) -> DataFrame:
-    return reports.late_share_by_restaurant(clean_model(spark, base))
+    return reports.late_share_by_restaurant(order_facts(spark, base))
 
 
 def revenue_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     raw = tables.order_loads(spark, base)
-    return reports.revenue_reconciliation(raw, clean_model(spark, base))
+    return reports.revenue_reconciliation(raw, order_facts(spark, base))
 
 
 def rolling_7day_late_rate_by_area(spark: SparkSession, base: str) -> DataFrame:
-    return reports.rolling_late_rate(clean_model(spark, base), 7)
+    return reports.rolling_late_rate(order_facts(spark, base), 7)
 
 
 def customer_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
-    return customers.retention_cohorts(clean_model(spark, base))
+    return customers.retention_cohorts(order_facts(spark, base))
 
 
 def reorder_after_first_order_lateness(spark: SparkSession, base: str) -> DataFrame:
@@ -157,32 +164,32 @@ def reorder_after_first_order_lateness(spark: SparkSession, base: str) -> DataFr
 
 
 def top_customers_by_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return customers.top_customers(clean_model(spark, base), 10)
+    return customers.top_customers(order_facts(spark, base), 10)
 
 
 def customer_lifetime_summary(spark: SparkSession, base: str) -> DataFrame:
-    return customers.lifetime_summary(clean_model(spark, base))
+    return customers.lifetime_summary(order_facts(spark, base))
 
 
 def order_gap_distribution(spark: SparkSession, base: str) -> DataFrame:
-    return customers.gap_distribution(model.next_orders(clean_model(spark, base)))
+    return customers.gap_distribution(model.next_orders(order_facts(spark, base)))
 
 
 def orders_per_customer_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return customers.orders_per_customer(clean_model(spark, base))
+    return customers.orders_per_customer(order_facts(spark, base))
 
 
 def delivery_minutes_quantiles_by_area(spark: SparkSession, base: str) -> DataFrame:
-    out = stats.exact_quantiles(clean_model(spark, base), "area", "delivery_minutes")
+    out = stats.exact_quantiles(order_facts(spark, base), "area", "delivery_minutes")
     return out.select("area", "n", F.col("p50").cast("int"), F.col("p90").cast("int"))
 
 
 def approx_delivery_quantiles_by_area(spark: SparkSession, base: str) -> DataFrame:
-    return stats.approx_quantiles(clean_model(spark, base), "area", "delivery_minutes")
+    return stats.approx_quantiles(order_facts(spark, base), "area", "delivery_minutes")
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, base: str) -> DataFrame:
-    return stats.approx_distinct_by(clean_model(spark, base), "order_month", "customer_id")
+    return stats.approx_distinct_by(order_facts(spark, base), "order_month", "customer_id")
 
 
 def approx_frequent_restaurant_names(spark: SparkSession, base: str) -> DataFrame:
@@ -192,7 +199,7 @@ def approx_frequent_restaurant_names(spark: SparkSession, base: str) -> DataFram
 
 
 def forecast_area_delivery_minutes(spark: SparkSession, base: str) -> DataFrame:
-    clean = clean_model(spark, base).where(
+    clean = order_facts(spark, base).where(
         F.col("area").isNotNull()
         & F.col("order_date").isNotNull()
         & F.col("delivery_minutes").isNotNull()

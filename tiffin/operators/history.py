@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin import storage
+
 
 def first_per_key(
     df: DataFrame,
@@ -65,16 +67,21 @@ def with_next_date(
 
     Rows of an entity are sorted by ``date_col`` ascending with NULL dates last,
     then ``id_col``, then ``tiebreak``. The next date is NULL for the last row
-    and whenever the following row is undated.
+    and whenever the following row is undated. The input is frozen in the
+    shared checkpoint folder when this is called.
     """
     key_cols, key_names = _entity_keys(entity)
-    base = df.select("*", *key_cols)
+    # The rows are read twice below (per row, and for the per-day table), so
+    # they are frozen once in the shared folder rather than computed twice.
+    base = storage.snapshot(df.select("*", *key_cols))
     bucket = [*key_names, date_col]
     order = [F.col(id_col).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tiebreak]
     w_bucket = Window.partitionBy(*bucket).orderBy(*order)
     base = base.withColumn("_more_today", F.lead(F.lit(True)).over(w_bucket))
 
-    days = base.where(F.col(date_col).isNotNull()).select(*bucket).distinct()
+    # One row per dated bucket: its last row. Taken from the windowed rows, so
+    # Spark reuses the bucket shuffle instead of computing the input twice.
+    days = base.where(F.col(date_col).isNotNull() & F.col("_more_today").isNull()).select(*bucket)
     w_days = Window.partitionBy(*key_names).orderBy(F.col(date_col))
     days = days.withColumn("_next_day", F.lead(F.col(date_col)).over(w_days))
 

@@ -35,9 +35,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def snapshot(df: DataFrame) -> DataFrame:
-    """Freeze a DataFrame into the shared checkpoint folder and cut its lineage.
+    """Freeze a DataFrame into the shared folder as Parquet and cut its lineage.
 
     Later actions read the written files, so they all see the same rows even
-    if executors are lost and tasks rerun.
+    if executors are lost and tasks rerun. Parquet keeps the copy columnar:
+    readers prune columns and push filters into it, and Spark knows its size.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{run_folder(spark, 'snapshots')}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
