@@ -66,7 +66,7 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "<NULL>"
-        return f"{v:.6g}"
+        return f"{v + 0.0:.6g}"
     if hasattr(v, "isoformat"):
         return v.isoformat()[:19]
     return str(v)

@@ -215,3 +215,11 @@ def cluster_restaurant_spellings(spark: SparkSession, base: str) -> DataFrame:
 
 def predict_reorder(spark: SparkSession, base: str) -> DataFrame:
     return learn.predict_reorder(clean_model(spark, base))
+
+
+def reorder_rate_by_restaurant(spark: SparkSession, base: str) -> DataFrame:
+    return reports.reorder_rate_by_restaurant(clean_model(spark, base))
+
+
+def area_month_slowdown(spark: SparkSession, base: str) -> DataFrame:
+    return reports.area_month_slowdown(order_facts(spark, base))

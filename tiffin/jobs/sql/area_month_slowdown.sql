@@ -1,0 +1,8 @@
+-- Mean minutes per area and month, and the change from the previous month.
+WITH m AS (
+  SELECT area, order_month, count(*) AS orders, avg(delivery_minutes) AS mean_min
+  FROM orders_clean WHERE order_month IS NOT NULL AND delivery_minutes IS NOT NULL
+  GROUP BY 1, 2)
+SELECT area, order_month, orders, round(mean_min, 1) AS avg_delivery_min,
+       round(mean_min - lag(mean_min) OVER (PARTITION BY area ORDER BY order_month), 1) + 0.0 AS change_from_prev_month
+FROM m

@@ -1,0 +1,4 @@
+-- Orders and reorder rate per restaurant over labelled orders.
+SELECT restaurant, count(*) AS orders, round(100 * avg(reordered_within_30_days), 1) AS reorder_rate_pct
+FROM orders_clean WHERE reordered_within_30_days IS NOT NULL
+GROUP BY 1 ORDER BY reorder_rate_pct, restaurant

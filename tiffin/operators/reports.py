@@ -230,3 +230,38 @@ def rolling_late_rate(clean: DataFrame, days: int = 7) -> DataFrame:
         "late_pct_7d",
         round_half_away(F.lit(100.0) * F.col("late_7d") / F.col("orders_7d"), 1),
     )
+
+
+def reorder_rate_by_restaurant(clean: DataFrame) -> DataFrame:
+    """Orders and reorder rate per golden restaurant over labelled orders, worst first."""
+    return (
+        _labelled(clean)
+        .groupBy("restaurant")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            _pct(F.avg("reordered_within_30_days")).alias("reorder_rate_pct"),
+        )
+        .orderBy(F.col("reorder_rate_pct").asc_nulls_last(), F.col("restaurant").asc_nulls_last())
+    )
+
+
+def area_month_slowdown(clean: DataFrame) -> DataFrame:
+    """Mean delivery minutes per area and month, and the change from the area's previous month.
+
+    Months are compared in calendar order among the months the area has; the
+    window runs over the small (area, month) table, not over orders.
+    """
+    monthly = (
+        clean.where(F.col("order_month").isNotNull() & F.col("delivery_minutes").isNotNull())
+        .groupBy("area", "order_month")
+        .agg(F.count(F.lit(1)).alias("orders"), F.avg("delivery_minutes").alias("_m"))
+    )
+    w = Window.partitionBy("area").orderBy("order_month")
+    prev = F.lag("_m").over(w)
+    return monthly.select(
+        "area",
+        "order_month",
+        "orders",
+        round_half_away("_m", 1).alias("avg_delivery_min"),
+        round_half_away(F.col("_m") - prev, 1).alias("change_from_prev_month"),
+    )
