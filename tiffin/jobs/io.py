@@ -135,3 +135,12 @@ def answer_logged_questions(spark: SparkSession, base: str) -> DataFrame:
         (F.col("tokens_in") + F.col("tokens_out")).alias("total_tokens"),
         costs.alias("cost_usd_by_plan"),
     )
+
+
+def sql_outcome_by_model(spark: SparkSession, base: str) -> DataFrame:
+    """How often each model's SQL ran, failed, was rejected or was missing, with tokens."""
+    root = storage.run_folder(spark, "sql_outcome_by_model")
+    model_path = _model_copy(spark, base, root)
+    replies = A.with_sql(A.parse_replies(tables.model_requests(spark, base)))
+    answered = answers.answer_requests(spark, replies, model_path, f"{root}/results")
+    return answers.outcomes_by(answered, "model")

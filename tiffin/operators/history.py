@@ -69,29 +69,38 @@ def with_next_date(
     then ``id_col``, then ``tiebreak``. The next date is NULL for the last row
     and whenever the following row is undated. The input is frozen in the
     shared checkpoint folder when this is called.
+
+    No step gathers an entity, or even one entity-day, in a single task: the
+    last row of each (entity, day) bucket is found by a partial max
+    aggregation; every other row's next order is on the same day. The last row
+    takes the entity's next distinct day from a per-entity-day table (a few
+    hundred rows per entity and year). Rows meet that table in one equi-join,
+    which adaptive execution splits when a bucket is very large.
     """
     key_cols, key_names = _entity_keys(entity)
     # The rows are read twice below (per row, and for the per-day table), so
     # they are frozen once in the shared folder rather than computed twice.
     base = storage.snapshot(df.select("*", *key_cols))
     bucket = [*key_names, date_col]
-    order = [F.col(id_col).asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in tiebreak]
-    w_bucket = Window.partitionBy(*bucket).orderBy(*order)
-    base = base.withColumn("_more_today", F.lead(F.lit(True)).over(w_bucket))
-
-    # One row per dated bucket: its last row. Taken from the windowed rows, so
-    # Spark reuses the bucket shuffle instead of computing the input twice.
-    days = base.where(F.col(date_col).isNotNull() & F.col("_more_today").isNull()).select(*bucket)
+    # Sort position within a day as one comparable value (id, then tie-breaks).
+    pos = F.struct(
+        *[F.col(c).alias(f"_p{i}") for i, c in enumerate([id_col, *tiebreak])]
+    )
+    days = (
+        base.where(F.col(date_col).isNotNull())
+        .groupBy(*bucket)
+        .agg(F.max(pos).alias("_last"))
+    )
     w_days = Window.partitionBy(*key_names).orderBy(F.col(date_col))
     days = days.withColumn("_next_day", F.lead(F.col(date_col)).over(w_days))
 
     joined = base.join(days, on=bucket, how="left")
     nxt = (
         F.when(F.col(date_col).isNull(), F.lit(None).cast("date"))
-        .when(F.col("_more_today"), F.col(date_col))
-        .otherwise(F.col("_next_day"))
+        .when(pos == F.col("_last"), F.col("_next_day"))
+        .otherwise(F.col(date_col))
     )
-    return joined.withColumn(out_col, nxt).drop(*key_names, "_more_today", "_next_day")
+    return joined.withColumn(out_col, nxt).drop(*key_names, "_last", "_next_day")
 
 
 def label_within(

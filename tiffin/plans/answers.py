@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -63,14 +64,18 @@ def _short(e: Exception) -> str:
 
 
 def check_query(spark: SparkSession, text: str, allowed_files: set[str]) -> Checked:
-    """Plan one SQL text if it is a single read-only query over the model."""
+    """Plan one SQL text if it is a single read-only query over the model.
+
+    The text is planned once, wrapped as ``SELECT * FROM (<text>)``: that
+    form only parses for a single query, and it returns the same rows.
+    """
     key = sql_key(text)
     # A statement may still end in semicolons after extraction ('SELECT 9;').
     text_to_run = re.sub(r"[\s;]+$", "", text)
     if _REFLECTION.search(text):
         return Checked(text, key, "rejected", "calls JVM reflection")
     try:
-        spark.sql(f"SELECT * FROM (\n{text_to_run}\n)")
+        frame = spark.sql(f"SELECT * FROM (\n{text_to_run}\n)")
     except ParseException as e:
         return Checked(text, key, "rejected", "not a single query: " + _short(e))
     except AnalysisException as e:
@@ -78,7 +83,6 @@ def check_query(spark: SparkSession, text: str, allowed_files: set[str]) -> Chec
     except Exception as e:
         return Checked(text, key, "failed", _short(e))
     try:
-        frame = spark.sql(text_to_run)
         files = set(frame.inputFiles())
     except Exception as e:
         return Checked(text, key, "failed", _short(e))
@@ -116,6 +120,7 @@ def run_texts(
     results_path: str,
     batch: int = 50,
     view: str = "orders_clean",
+    planners: int = 8,
 ) -> list[Checked]:
     """Check and run SQL texts; result rows go to ``results_path`` keyed by sql_key."""
     allowed = register_model(spark, model_path, view)
@@ -135,13 +140,14 @@ def run_texts(
                     c.status, c.error = "failed", _short(e)
         pending.clear()
 
-    for text in texts:
-        c = check_query(spark, text, allowed)
-        checked.append(c)
-        if c.status == "ok":
-            pending.append(c)
-            if len(pending) >= batch:
-                flush()
+    # Planning happens on the driver; several texts are planned at once.
+    with ThreadPoolExecutor(max_workers=planners) as pool:
+        for c in pool.map(lambda t: check_query(spark, t, allowed), texts):
+            checked.append(c)
+            if c.status == "ok":
+                pending.append(c)
+                if len(pending) >= batch:
+                    flush()
     flush()
     return checked
 
@@ -190,3 +196,19 @@ def answer_requests(
         "error",
         "result_rows",
     )
+
+
+def outcomes_by(answered: DataFrame, by: str = "model") -> DataFrame:
+    """Per group: requests, how many of their queries ran, failed, were rejected or
+    held no query, the share that ran, and token totals."""
+    status = F.col("status")
+    return answered.groupBy(by).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(status == "ok", 1)).alias("ok"),
+        F.count(F.when(status == "failed", 1)).alias("failed"),
+        F.count(F.when(status == "rejected", 1)).alias("rejected"),
+        F.count(F.when(status == "no_sql", 1)).alias("no_sql"),
+        F.round(F.lit(100.0) * F.avg((status == "ok").cast("int")), 1).alias("ok_pct"),
+        F.sum("tokens_in").cast("long").alias("tokens_in"),
+        F.sum("tokens_out").cast("long").alias("tokens_out"),
+    )
