@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from tiffin import storage
 from tiffin.jobs.orders import clean_model, stored_master
 from tiffin.operators import assistant as A
+from tiffin.operators.joins import bounded_broadcast
 from tiffin.plans import answers, publish, rebuild, upsert
-from tiffin.settings import RAW_TEXT_COLUMNS
+from tiffin.settings import DEFAULT_CONFIG, RAW_TEXT_COLUMNS
+
+MASTER_BROADCAST_ROWS = DEFAULT_CONFIG.master_broadcast_rows
 from tiffin.sources import csvfiles, tables
 from tiffin.sources import drops as drop_source
 
@@ -40,9 +43,9 @@ def validate_drop_headers(spark: SparkSession, base: str) -> DataFrame:
 
 def names_missing_from_master(spark: SparkSession, base: str) -> DataFrame:
     loaded = drop_source.load_drops(tables.order_drops(spark, base))
-    known = stored_master(spark, base).select(F.col("source_name"))
+    known = bounded_broadcast(stored_master(spark, base).select(F.col("source_name")), MASTER_BROADCAST_ROWS)
     unknown = loaded.where(F.col("raw_restaurant_name").isNotNull()).join(
-        F.broadcast(known), F.col("raw_restaurant_name") == F.col("source_name"), "left_anti"
+        known, F.col("raw_restaurant_name") == F.col("source_name"), "left_anti"
     )
     return unknown.groupBy(F.col("raw_restaurant_name").alias("restaurant_name")).agg(
         F.count(F.lit(1)).alias("lines")
