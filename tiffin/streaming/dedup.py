@@ -1,66 +1,67 @@
 """Emit each order id once, at its first load, as loads stream in.
 
-Seen ids live in checkpointed keyed state. Within one micro-batch an id's
-rows are compared and the earliest load is emitted, so the result does not
-depend on how rows are split into batches as long as files arrive in load
-order. State holds one flag per id ever seen; use the RocksDB state store
-provider for large id spaces.
+A streaming aggregation keyed by id keeps, in checkpointed state, the id's
+earliest row (earliest load, ties broken on the other columns) and the
+timestamps of the first and the latest micro-batch that carried the id
+(``current_timestamp()`` is the batch's own time in a stream, and is
+restored when a batch is replayed). In update mode each batch reports the ids
+it touched; an id is new when both timestamps are this batch's, and only then
+is its earliest row written. Everything runs in the JVM; state holds one row
+per id ever seen (use the RocksDB state store provider for large id spaces).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tiffin.streaming.common import LOADS_SCHEMA
 
-_STATE = "emitted boolean"
-_ORDER = list(LOADS_SCHEMA.names)
-
+_COLUMNS = list(LOADS_SCHEMA.names)
+_REST = [c for c in _COLUMNS if c not in ("raw_order_id", "loaded_at")]
 
-def _first_load(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if rows.empty:
-        return
-    rest = [c for c in _ORDER if c not in ("raw_order_id", "loaded_at")]
-    # Same order as the batch job: earliest load, then NULLs first on the rest.
-    ranked = rows.sort_values(["loaded_at", *rest], na_position="first", kind="mergesort")
-    state.update((True,))
-    yield ranked.head(1)[_ORDER]
 
-
-def first_loads_stream(loads: DataFrame) -> DataFrame:
-    """Streaming rows of ``loads`` reduced to the first load of every non-NULL id."""
+def first_load_updates(loads: DataFrame) -> DataFrame:
+    """Streaming aggregation: per id, its earliest row and first/last batch times."""
+    ordered = F.struct(
+        F.col("loaded_at").alias("_t"),
+        # NULLs sort first in a struct, matching the batch job's tie-break.
+        *[F.col(c).alias(c) for c in _REST],
+    )
     return (
         loads.where(F.col("raw_order_id").isNotNull())
+        .withColumn("_batch_time", F.current_timestamp())
         .groupBy("raw_order_id")
-        .applyInPandasWithState(
-            _first_load,
-            outputStructType=LOADS_SCHEMA,
-            stateStructType=_STATE,
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
+        .agg(
+            F.min(ordered).alias("_first"),
+            F.min("_batch_time").alias("_first_batch"),
+            F.max("_batch_time").alias("_last_batch"),
         )
     )
 
 
+def new_first_loads(updates: DataFrame) -> DataFrame:
+    """Of one batch's updated ids, the ones first seen in this batch, as whole rows."""
+    fresh = updates.where(F.col("_first_batch") == F.col("_last_batch"))
+    return fresh.select(
+        "raw_order_id",
+        *[F.col(f"_first.{c}").alias(c) for c in _REST],
+        F.col("_first._t").alias("loaded_at"),
+    ).select(*_COLUMNS)
+
+
 def start_dedup(loads: DataFrame, output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Write first loads to a Parquet folder with an exactly-once file sink."""
+    """Write each id's first load once; batch folders are replaced on replay."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new_first_loads(batch).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
     writer = (
-        first_loads_stream(loads)
-        .writeStream.format("parquet")
-        .option("path", output)
+        first_load_updates(loads)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        .foreachBatch(write)
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
