@@ -6,7 +6,6 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tiffin.operators import master as master_ops
 from tiffin.operators import model
@@ -150,4 +149,3 @@ def test_plan_windows_are_partitioned(spark, edge_raw):
     plan = clean._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
-    assert F is not None

@@ -42,7 +42,8 @@ def test_rebuild_rerun_gives_the_same_outputs(spark, data_dir, scratch_dir):
     report_b = as_bag(spark.read.parquet(f"{root}/reports/lateness_by_area").collect())
     assert first == second and report_a == report_b
     assert first[0].rows_loaded == args[0].count()
-    assert sorted(os.listdir(root)) == ["orders_raw", "reports", "restaurant_master"] or first[0].published
+    expected = {"orders_raw", "reports", "restaurant_master"} | ({"orders_clean"} if first[0].published else set())
+    assert set(os.listdir(root)) == expected
 
 
 def _load(i, oid, minutes, t):
