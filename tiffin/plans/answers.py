@@ -36,11 +36,10 @@ STATUS_SCHEMA = T.StructType(
 )
 
 _REFLECTION = re.compile(r"(?i)\b(?:reflect|java_method|try_reflect)\s*\(")
-_MAX_ERROR = 500
 
 
 def sql_key(text: str) -> str:
-    return hashlib.sha256(text.encode("utf-8")).hexdigest()[:24]
+    return hashlib.sha256(text.encode("utf-8")).hexdigest()
 
 
 @dataclass
@@ -60,7 +59,7 @@ def register_model(spark: SparkSession, model_path: str, view: str = "orders_cle
 
 
 def _short(e: Exception) -> str:
-    return str(e).strip().splitlines()[0][:_MAX_ERROR] if str(e).strip() else type(e).__name__
+    return str(e).strip().splitlines()[0] if str(e).strip() else type(e).__name__
 
 
 def check_query(spark: SparkSession, text: str, allowed_files: set[str]) -> Checked:
