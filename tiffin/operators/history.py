@@ -1,10 +1,10 @@
 """Per-entity order histories: first load per key and each order's next date.
 
 Entities can be very unequal (a shared guest account can hold a large share
-of all orders), so nothing here puts a whole entity into one window
-partition. The next date is found in two steps: within an (entity, day)
-bucket, the next row is on the same day; the last row of a bucket takes the
-entity's next distinct day from a small per-day table.
+of all orders), so nothing here gathers a whole entity in one task. The next
+date is found in two steps: within an (entity, day) bucket, the next row is
+on the same day; the bucket's last row (found by a partial aggregate) takes
+the entity's next distinct day from a small per-entity-day table.
 """
 
 from __future__ import annotations

@@ -81,20 +81,16 @@ def duplicate_ids(raw: DataFrame, config=DEFAULT_CONFIG) -> DataFrame:
     differences only of text form do not count. The parsed values are compared
     through a 64-bit hash so the aggregation buffer stays fixed-width.
     """
+    values = F.struct(
+        P.parse_date("raw_order_date", config.date_formats).alias("order_date"),
+        F.col("raw_customer"),
+        P.normalize_area("raw_area").alias("area"),
+        F.col("raw_restaurant_name"),
+        P.parse_amount("raw_amount", config.currency_sign).alias("amount_inr"),
+        P.parse_minutes("raw_delivery_time", config.minutes_unit).alias("delivery_minutes"),
+    )
     base = raw.where(F.col("raw_order_id").isNotNull()).select(
-        "raw_order_id",
-        "source_file",
-        "loaded_at",
-        F.xxhash64(F.to_json(
-            F.struct(
-                _parsed_value("date", config),
-                F.col("raw_customer"),
-                _parsed_value("area", config),
-                F.col("raw_restaurant_name"),
-                _parsed_value("amount", config),
-                _parsed_value("minutes", config),
-            )
-        )).alias("_values"),
+        "raw_order_id", "source_file", "loaded_at", F.xxhash64(F.to_json(values)).alias("_values")
     )
     agg = base.groupBy(F.col("raw_order_id").alias("order_id_raw")).agg(
         F.count(F.lit(1)).alias("copies"),
@@ -106,16 +102,6 @@ def duplicate_ids(raw: DataFrame, config=DEFAULT_CONFIG) -> DataFrame:
     return agg.where(F.col("copies") > 1)
 
 
-def _parsed_value(kind: str, config) -> Column:
-    if kind == "date":
-        return P.parse_date("raw_order_date", config.date_formats).alias("order_date")
-    if kind == "area":
-        return P.normalize_area("raw_area").alias("area")
-    if kind == "amount":
-        return P.parse_amount("raw_amount", config.currency_sign).alias("amount_inr")
-    return P.parse_minutes("raw_delivery_time", config.minutes_unit).alias("delivery_minutes")
-
-
 def late_loads(raw: DataFrame, max_lag_days: int = 2, config=DEFAULT_CONFIG) -> DataFrame:
     """Per load file: rows, rows loaded more than ``max_lag_days`` after their order
     date, undated rows, and the largest lag in days."""
