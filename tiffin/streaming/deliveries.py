@@ -24,22 +24,25 @@ from tiffin.streaming.common import DROPS_SCHEMA
 _STATE = "loaded boolean"
 
 
-def _first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    if rows.empty:
-        return
-    state.update((True,))
-    yield rows.sort_values(["received_at", "drop_id"], kind="mergesort").head(1)[list(DROPS_SCHEMA.names)]
-
-
 def first_deliveries(drops: DataFrame) -> DataFrame:
     """Streaming deliveries reduced to the first delivery of every file name."""
+    columns = list(DROPS_SCHEMA.names)
+
+    # Defined here so it is shipped to Python workers by value: workers need
+    # only pandas, not this package.
+    def first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            for _ in batches:
+                pass
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        if rows.empty:
+            return
+        state.update((True,))
+        yield rows.sort_values(["received_at", "drop_id"], kind="mergesort").head(1)[columns]
+
     return drops.groupBy("file_name").applyInPandasWithState(
-        _first_delivery,
+        first_delivery,
         outputStructType=DROPS_SCHEMA,
         stateStructType=_STATE,
         outputMode="append",
