@@ -85,7 +85,7 @@ def predict_reorder(
                 ],
                 outputCol="features",
             ),
-            LogisticRegression(maxIter=50, regParam=0.001),
+            LogisticRegression(maxIter=20, regParam=0.001),
         ]
     )
     fitted = pipeline.fit(train_x)
