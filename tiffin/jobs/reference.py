@@ -30,5 +30,18 @@ def reference_sql(name: str) -> str:
     if "{replies}" in text:
         text = text.replace("{replies}", _read("parse_model_replies"))
     if name != "clean_orders" and "orders_clean" in text:
-        text = f"WITH orders_clean AS (\n{_read('clean_orders')}\n)\nSELECT * FROM (\n{text}\n)"
+        text = _with_clean_model(text)
     return text
+
+
+def _with_clean_model(text: str) -> str:
+    """Define ``orders_clean`` as a leading CTE, keeping the query's own ORDER BY on top."""
+    lines = text.splitlines()
+    comments = [ln for ln in lines if ln.startswith("--")]
+    body = "\n".join(ln for ln in lines if not ln.startswith("--")).lstrip()
+    clean = f"orders_clean AS (\n{_read('clean_orders')}\n)"
+    if body[:5].upper() == "WITH ":
+        body = f"WITH {clean},\n{body[5:]}"
+    else:
+        body = f"WITH {clean}\n{body}"
+    return "\n".join(comments + [body])
