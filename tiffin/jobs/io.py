@@ -38,10 +38,12 @@ def load_order_drops(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_drop_headers(spark: SparkSession, base: str) -> DataFrame:
+    """Per delivered file: whether the header holds the seven order columns, whether they are reordered, extra columns, data lines and malformed lines."""
     return drop_source.header_report(tables.order_drops(spark, base))
 
 
 def names_missing_from_master(spark: SparkSession, base: str) -> DataFrame:
+    """Restaurant spellings in delivered files that the stored name master does not know, with their line counts."""
     loaded = drop_source.load_drops(tables.order_drops(spark, base))
     known = bounded_broadcast(stored_master(spark, base).select(F.col("source_name")), MASTER_BROADCAST_ROWS)
     unknown = loaded.where(F.col("raw_restaurant_name").isNotNull()).join(
@@ -63,12 +65,14 @@ def upsert_clean_orders(spark: SparkSession, base: str) -> DataFrame:
 
 
 def csv_round_trip(spark: SparkSession, base: str) -> DataFrame:
+    """Write the raw text columns as headed UTF-8 CSV and read them back as text, losing no spaces, NULLs or Unicode."""
     path = f"{storage.run_folder(spark, 'csv_round_trip')}/orders_raw_csv"
     csvfiles.write_text_csv(tables.order_loads(spark, base).select(*RAW_TEXT_COLUMNS), path)
     return csvfiles.read_text_csv(spark, path, list(RAW_TEXT_COLUMNS))
 
 
 def publish_clean_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Test the clean model and publish it as Parquet only when all four tests are 0; returns the tests and the outcome."""
     target = f"{storage.run_folder(spark, 'publish_clean_orders')}/orders_clean"
     expected = tables.delivery_zones(spark, base).count()
     outcome = publish.publish_checked(clean_model(spark, base), expected, target)
@@ -76,12 +80,14 @@ def publish_clean_orders(spark: SparkSession, base: str) -> DataFrame:
 
 
 def publish_clean_orders_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the clean model as Parquet, one folder per order month, and count rows per month read back."""
     target = f"{storage.run_folder(spark, 'publish_clean_orders_by_month')}/orders_clean"
     publish.write_by_month(clean_model(spark, base), target)
     return publish.rows_per_partition(spark, target)
 
 
 def rebuild_order_model(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild raw table, name master, clean model, tests, checked publish and reports; one summary row."""
     return rebuild.rebuild(
         spark,
         tables.order_loads(spark, base),

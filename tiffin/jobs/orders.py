@@ -34,171 +34,211 @@ def order_facts(spark: SparkSession, base: str, config=DEFAULT_CONFIG) -> DataFr
 
 
 def profile_raw_orders(spark: SparkSession, base: str) -> DataFrame:
+    """One row of seven dirt counts over every raw load: missing and repeated ids, missing and rupee-signed amounts, slash and month-name dates, area spellings."""
     return profile.quality_profile(tables.order_loads(spark, base))
 
 
 def profile_by_load_file(spark: SparkSession, base: str) -> DataFrame:
+    """The seven dirt counts per nightly load file, to find the files that bring the dirt."""
     return profile.profile_by_file(tables.order_loads(spark, base))
 
 
 def sample_raw_orders(spark: SparkSession, base: str, seed: int = 7) -> DataFrame:
+    """Ten raw loads drawn uniformly and repeatably (seeded), for a first look at the text forms."""
     raw = tables.order_loads(spark, base).select(*RAW_LOAD_COLUMNS)
     return profile.sample_rows(raw, 10, seed)
 
 
 def late_loads_by_file(spark: SparkSession, base: str) -> DataFrame:
+    """Per load file: rows, rows loaded more than two days after their order date, undated rows and the largest lag."""
     return profile.late_loads(tables.order_loads(spark, base), 2)
 
 
 def area_spelling_map(spark: SparkSession, base: str) -> DataFrame:
+    """Every raw area spelling with its normalised area and row count, showing how spellings collapse into zones."""
     return profile.area_spellings(tables.order_loads(spark, base))
 
 
 def duplicate_order_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Order ids loaded more than once: copies, files, first and last load, and whether the copies disagree in value."""
     return profile.duplicate_ids(tables.order_loads(spark, base))
 
 
 def parse_order_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Every raw load with its date, amount, minutes and area read into typed values beside the raw text."""
     return model.parse_fields(tables.order_loads(spark, base))
 
 
 def dedup_order_loads(spark: SparkSession, base: str) -> DataFrame:
+    """One raw row per exact order id: the first load; repeated and re-sent loads dropped."""
     return model.first_loads(tables.order_loads(spark, base).select(*RAW_LOAD_COLUMNS))
 
 
 def revenue_by_raw_name(spark: SparkSession, base: str) -> DataFrame:
+    """Orders and whole-rupee revenue per restaurant spelling exactly as loaded, before names are resolved."""
     return reports.revenue_by_raw_name(tables.order_loads(spark, base))
 
 
 def build_restaurant_master(spark: SparkSession, base: str) -> DataFrame:
+    """The name master: every raw spelling with its golden name, listed by golden name."""
     return master.listed_master(stored_master(spark, base))
 
 
 def revenue_by_golden_name(spark: SparkSession, base: str) -> DataFrame:
+    """Orders and whole-rupee revenue per golden name after resolving spellings; shows who really sells most."""
     raw = tables.order_loads(spark, base)
     return reports.revenue_by_golden_name(raw, stored_master(spark, base))
 
 
 def spellings_per_restaurant(spark: SparkSession, base: str) -> DataFrame:
+    """Per golden name: spellings, orders, revenue and the best single spelling's revenue, showing how names split revenue."""
     raw = tables.order_loads(spark, base)
     return reports.spellings_per_restaurant(raw, stored_master(spark, base))
 
 
 def clean_orders(spark: SparkSession, base: str) -> DataFrame:
+    """The clean order model: one typed row per order with late flag and 30-day reorder label."""
     return clean_model(spark, base)
 
 
 def data_tests(spark: SparkSession, base: str) -> DataFrame:
+    """The four data tests of the clean model (missing ids, duplicate ids, undated orders, unexpected area count); each should be 0."""
     zones = tables.delivery_zones(spark, base)
     expected = zones.select(F.count(F.lit(1))).scalar()
     return checks.data_tests(order_facts(spark, base), expected)
 
 
 def unexpected_areas(spark: SparkSession, base: str) -> DataFrame:
+    """Areas of the clean model missing from the zone list, and listed zones without orders."""
     return checks.area_differences(order_facts(spark, base), tables.delivery_zones(spark, base))
 
 
 def quarantine_raw_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Every failed validation of every raw load, with its reason, to set aside beside the clean model."""
     return checks.quarantine(tables.order_loads(spark, base), tables.delivery_zones(spark, base))
 
 
 def next_order_per_customer(spark: SparkSession, base: str) -> DataFrame:
+    """Each clean order with the date of the same customer's next order."""
     return model.next_orders(order_facts(spark, base))
 
 
 def label_repeat_same_restaurant(spark: SparkSession, base: str) -> DataFrame:
+    """Each clean order labelled 1 when the customer orders again from the same restaurant within 30 days."""
     return model.label_same_restaurant(order_facts(spark, base))
 
 
 def reorder_rate_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Share of labelled orders followed by a reorder within 30 days, per order month."""
     return reports.reorder_rate_by_month(clean_model(spark, base))
 
 
 def reorder_rate_by_lateness(spark: SparkSession, base: str) -> DataFrame:
+    """Reorder rate after late deliveries against on-time deliveries."""
     return reports.reorder_rate_by_lateness(clean_model(spark, base))
 
 
 def lateness_by_area(spark: SparkSession, base: str) -> DataFrame:
+    """Mean delivery minutes and late share per area over all clean orders, worst first."""
     return reports.lateness_by_area(order_facts(spark, base))
 
 
 def most_late_areas(spark: SparkSession, base: str) -> DataFrame:
+    """The ten areas with the most late deliveries."""
     return reports.most_late_areas(order_facts(spark, base), 10)
 
 
 def top_restaurants(spark: SparkSession, base: str) -> DataFrame:
+    """The ten restaurants with the highest revenue on the clean model."""
     return reports.top_restaurants(order_facts(spark, base), 10)
 
 
 def delivery_trend_for_area(spark: SparkSession, base: str, area: str = "Old Mill") -> DataFrame:
+    """Orders and mean delivery minutes per month for one area (default 'Old Mill')."""
     return reports.delivery_trend_for_area(order_facts(spark, base), area)
 
 
 def delivery_trend_by_area(spark: SparkSession, base: str) -> DataFrame:
+    """Orders, mean minutes and late share for every area and month."""
     return reports.delivery_trend_by_area(order_facts(spark, base))
 
 
 def reorder_rate_by_area_month(spark: SparkSession, base: str) -> DataFrame:
+    """Reorder rate per area and month, to locate where repeat orders drop."""
     return reports.reorder_rate_by_area_month(clean_model(spark, base))
 
 
 def late_share_by_restaurant(spark: SparkSession, base: str) -> DataFrame:
+    """Orders, mean minutes and late share per golden restaurant."""
     return reports.late_share_by_restaurant(order_facts(spark, base))
 
 
 def revenue_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Raw, name-resolved and clean revenue totals side by side."""
     raw = tables.order_loads(spark, base)
     return reports.revenue_reconciliation(raw, order_facts(spark, base))
 
 
 def rolling_7day_late_rate_by_area(spark: SparkSession, base: str) -> DataFrame:
+    """Late share per area over the trailing seven days ending on each order day."""
     return reports.rolling_late_rate(order_facts(spark, base), 7)
 
 
 def customer_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly retention of customers by the month of their first order."""
     return customers.retention_cohorts(order_facts(spark, base))
 
 
 def reorder_after_first_order_lateness(spark: SparkSession, base: str) -> DataFrame:
+    """Reorder rate of new customers whose first order was late against on time."""
     return customers.first_order_lateness(clean_model(spark, base))
 
 
 def top_customers_by_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """The ten customers with the highest clean revenue."""
     return customers.top_customers(order_facts(spark, base), 10)
 
 
 def customer_lifetime_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One row per customer: orders, first and last order, revenue, late orders and whether they stopped before the cutoff."""
     return customers.lifetime_summary(order_facts(spark, base))
 
 
 def order_gap_distribution(spark: SparkSession, base: str) -> DataFrame:
+    """Number of consecutive-order pairs per gap in days."""
     return customers.gap_distribution(model.next_orders(order_facts(spark, base)))
 
 
 def orders_per_customer_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Number of customers per number of orders placed."""
     return customers.orders_per_customer(order_facts(spark, base))
 
 
 def delivery_minutes_quantiles_by_area(spark: SparkSession, base: str) -> DataFrame:
+    """Exact median and 90th percentile of delivery minutes per area."""
     out = stats.exact_quantiles(order_facts(spark, base), "area", "delivery_minutes")
     return out.select("area", "n", F.col("p50").cast("int"), F.col("p90").cast("int"))
 
 
 def approx_delivery_quantiles_by_area(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median and 90th percentile of delivery minutes per area from a mergeable sketch."""
     return stats.approx_quantiles(order_facts(spark, base), "area", "delivery_minutes")
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Orders and an HLL-sketch estimate of distinct customers per month."""
     return stats.approx_distinct_by(order_facts(spark, base), "order_month", "customer_id")
 
 
 def approx_frequent_restaurant_names(spark: SparkSession, base: str) -> DataFrame:
+    """Raw spellings carrying at least 5% of all loads, with their counts."""
     raw = tables.order_loads(spark, base)
     out = stats.frequent_values(raw, "raw_restaurant_name")
     return out.select(F.col("raw_restaurant_name").alias("restaurant_name"), "rows_approx")
 
 
 def forecast_area_delivery_minutes(spark: SparkSession, base: str) -> DataFrame:
+    """Straight-line monthly trend of mean delivery minutes per area and its forecast for July 2026."""
     clean = order_facts(spark, base).where(
         F.col("area").isNotNull()
         & F.col("order_date").isNotNull()
@@ -210,16 +250,20 @@ def forecast_area_delivery_minutes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cluster_restaurant_spellings(spark: SparkSession, base: str) -> DataFrame:
+    """Raw spellings grouped into candidate golden records by linking normalised names, to suggest alias entries."""
     return spellings.cluster_spellings(tables.order_loads(spark, base))
 
 
 def predict_reorder(spark: SparkSession, base: str) -> DataFrame:
+    """Probability of a 30-day reorder for labelled orders of March to May 2026, from a model fitted on earlier orders."""
     return learn.predict_reorder(clean_model(spark, base))
 
 
 def reorder_rate_by_restaurant(spark: SparkSession, base: str) -> DataFrame:
+    """Orders and 30-day reorder rate per golden restaurant, lowest rate first."""
     return reports.reorder_rate_by_restaurant(clean_model(spark, base))
 
 
 def area_month_slowdown(spark: SparkSession, base: str) -> DataFrame:
+    """Mean delivery minutes per area and month with the change from the area's previous month."""
     return reports.area_month_slowdown(order_facts(spark, base))
