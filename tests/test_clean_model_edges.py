@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tiffin.operators import master as master_ops
 from tiffin.operators import model
@@ -149,3 +150,21 @@ def test_plan_windows_are_partitioned(spark, edge_raw):
     plan = clean._jdf.queryExecution().executedPlan().toString()
     assert "SinglePartition" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_next_date_with_one_customer_holding_a_third_of_all_rows(spark):
+    rnd = random.Random(5)
+    rows = []
+    for i in range(3000):
+        if i % 3 == 0:
+            # The hot customer: a third of all rows, most of them on one day.
+            day = dt.date(2026, 1, 10) if rnd.random() < 0.8 else dt.date(2026, 1, rnd.randint(1, 28))
+            rows.append(("HOT", day, f"O{rnd.randint(1, 500)}", i))
+        else:
+            rows.append((f"C{rnd.randint(1, 300)}", rnd.choice([dt.date(2026, 1, rnd.randint(1, 28)), None]), f"O{i}", i))
+    df = spark.createDataFrame(rows, "customer string, d date, id string, seq int")
+    out = with_next_date(df, ["customer"], "d", "id", tiebreak=["seq"])
+    got = {r.seq: r.next_date for r in out.collect()}
+    assert got == _brute_next(rows)
+    per_task = out.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in per_task) < len(rows)
