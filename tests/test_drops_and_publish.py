@@ -21,6 +21,7 @@ STD = ",".join(CSV_HEADER)
 FILES = [
     (1, "a.csv", "﻿" + STD + "\r\nO1,2026-06-01,C1,Old Mill ,\"Rice, Spice & Co\",₹10,27\r\nO2,,C2,x,\"The \"\"Good\"\" Fork\",,\r\n"),
     (2, "b.csv", "Customer,Order ID,Order Date,Area,Restaurant Name,Amount,Delivery Time,Coupon\nC3,O3,01/06/2026,\tArea,Name,5,6,X1\nC4,O4,short\n"),
+    (5, "e.csv", "ORDER ID,order date,Customer,Area,Restaurant  Name,Amount,Delivery Time\nO7,2026-06-03,C7,A,B,1,2\n"),
     (3, "c.csv", STD + "\nO5,2026-06-02,C5,A,B,1,2\nO6,2026-06-02,C6,A,\"cut off"),
     (4, "d.csv", STD),
 ]
@@ -39,6 +40,7 @@ def test_good_lines_map_by_header(drops):
         (1, 2): ("O2", None, "C2", "x", 'The "Good" Fork', None, None),
         (2, 1): ("O3", "01/06/2026", "C3", "\tArea", "Name", "5", "6"),
         (3, 1): ("O5", "2026-06-02", "C5", "A", "B", "1", "2"),
+        (5, 1): ("O7", "2026-06-03", "C7", "A", None, "1", "2"),
     }
 
 
@@ -54,6 +56,7 @@ def test_header_report(drops):
         2: (True, True, 1, 2, 1),
         3: (True, False, 0, 2, 1),
         4: (True, False, 0, 0, 0),
+        5: (False, False, 3, 1, 0),
     }
 
 
@@ -70,8 +73,9 @@ def _python_lines(content):
         fields = next(csv.reader([line]))
         if len(fields) != len(header):
             continue
+        mapped = ["raw_" + h.lower().replace(" ", "_") for h in header]
         out[i] = tuple(
-            (fields[header.index(n)] or None) if n in header else None for n in CSV_HEADER
+            (fields[mapped.index(c)] or None) if c in mapped else None for c in RAW_TEXT_COLUMNS
         )
     return out
 
