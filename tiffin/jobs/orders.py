@@ -22,15 +22,19 @@ def stored_master(spark: SparkSession, base: str) -> DataFrame:
 
 
 def clean_model(spark: SparkSession, base: str, config=DEFAULT_CONFIG) -> DataFrame:
-    """The labelled clean model (computes per-customer histories)."""
+    """The labelled clean model (computes per-customer histories).
+
+    Names resolve row by row through the alias list, which gives exactly the
+    golden names of a master built from the same loads, without building it.
+    """
     raw = tables.order_loads(spark, base)
-    return model.clean_orders(raw, stored_master(spark, base), config)
+    return model.clean_orders(raw, None, config, aliases=tables.name_aliases(spark, base))
 
 
 def order_facts(spark: SparkSession, base: str, config=DEFAULT_CONFIG) -> DataFrame:
     """The clean model's rows without the reorder label, for reports that never use it."""
     raw = tables.order_loads(spark, base)
-    return model.order_facts(raw, stored_master(spark, base), config)
+    return model.order_facts(raw, None, config, aliases=tables.name_aliases(spark, base))
 
 
 def profile_raw_orders(spark: SparkSession, base: str) -> DataFrame:

@@ -11,30 +11,43 @@ from tiffin.operators.joins import bounded_broadcast
 ALIAS_LIST_MAX_ROWS = 1_000_000
 
 
+def with_golden_names(
+    df: DataFrame,
+    aliases: DataFrame,
+    name_col: str = "raw_restaurant_name",
+    alias_max_rows: int = ALIAS_LIST_MAX_ROWS,
+) -> DataFrame:
+    """Add ``golden_name`` to every row from its spelling and the alias list.
+
+    The golden name is the alias list's name when the space-trimmed,
+    lower-cased spelling is a listed alias key; otherwise the space-trimmed
+    spelling with its case kept. Matching is exact: accents, tabs and no-break
+    spaces count. The alias list is broadcast after a bounded count; above the
+    bound the join shuffles (adaptive execution splits a hot key).
+    """
+    alias = aliases.select(F.col("alias_key"), F.col("golden_name").alias("_alias_golden"))
+    alias = bounded_broadcast(alias, alias_max_rows)
+    key = F.lower(strip_spaces(name_col))
+    joined = df.join(alias, key == F.col("alias_key"), "left")
+    golden = F.coalesce(F.col("_alias_golden"), strip_spaces(name_col))
+    return joined.withColumn("golden_name", golden).drop("alias_key", "_alias_golden")
+
+
 def build_master(
     raw: DataFrame,
     aliases: DataFrame,
     name_col: str = "raw_restaurant_name",
     alias_max_rows: int = ALIAS_LIST_MAX_ROWS,
 ) -> DataFrame:
-    """``source_name, golden_name`` for every distinct spelling, exact comparison.
+    """``source_name, golden_name`` for every distinct spelling, compared exactly.
 
-    The golden name is the alias list's name when the space-trimmed, lower-cased
-    spelling is a listed alias key; otherwise the space-trimmed spelling with its
-    case kept. A NULL spelling gives one row with both columns NULL. Matching is
-    exact: accents, tabs and no-break spaces count. Unsorted; see
-    ``listed_master`` for the presentation order.
+    A NULL spelling gives one row with both columns NULL. See
+    ``with_golden_names`` for the rule. Unsorted; ``listed_master`` gives the
+    presentation order.
     """
     spellings = raw.select(F.col(name_col).alias("source_name")).distinct()
-    alias = aliases.select(
-        F.col("alias_key"), F.col("golden_name").alias("alias_golden")
-    )
-    alias = bounded_broadcast(alias, alias_max_rows)
-    key = F.lower(strip_spaces("source_name"))
-    joined = spellings.join(alias, key == F.col("alias_key"), "left")
-    return joined.select(
-        "source_name",
-        F.coalesce(F.col("alias_golden"), strip_spaces("source_name")).alias("golden_name"),
+    return with_golden_names(spellings, aliases, "source_name", alias_max_rows).select(
+        "source_name", "golden_name"
     )
 
 
