@@ -70,3 +70,26 @@ def test_streaming_dedup_survives_restarts(spark, scratch_dir):
     (row,) = spark.read.parquet(f"{root}/counts").collect()
     assert (row.area, row.loads, row.late_loads) == ("OLD MILL", 7, 3)
     assert list(RAW_LOAD_COLUMNS) == schema.names
+
+
+def _dated(oid, day, minutes, area="Old Mill"):
+    # Made-up raw order load for one order day.
+    return (oid, day, "C1", area, "Name", "10", minutes, "f.csv", dt.datetime(2026, 1, 20))
+
+
+def test_day_windows_drop_rows_behind_the_watermark(spark, scratch_dir):
+    root = f"{scratch_dir}/stream_windows"
+    batches = [
+        [_dated("A", "2026-01-01", "50"), _dated("B", "2026-01-01", "20"), _dated("C", "2026-01-02", "30")],
+        [_dated("D", "2026-01-10", "60")],
+        # 2026-01-01 is now more than three days behind the latest order day.
+        [_dated("E", "2026-01-01", "70"), _dated("F", "2026-01-10", "10")],
+        [_dated("G", "2026-01-20", "10")],
+    ]
+    schema = common.LOADS_SCHEMA
+    for rows in batches:
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{root}/landing")
+        stream = common.parquet_stream(spark, f"{root}/landing", schema)
+        common.drain(counts.start_day_window(stream, f"{root}/out", f"{root}/checkpoint", "3 days"))
+    got = {(str(r.order_day), r.loads, r.late_loads, r.late_pct) for r in spark.read.parquet(f"{root}/out").collect()}
+    assert got == {("2026-01-01", 2, 1, 50.0), ("2026-01-02", 1, 0, 0.0), ("2026-01-10", 2, 1, 50.0)}
