@@ -271,3 +271,8 @@ def reorder_rate_by_restaurant(spark: SparkSession, base: str) -> DataFrame:
 def area_month_slowdown(spark: SparkSession, base: str) -> DataFrame:
     """Mean delivery minutes per area and month with the change from the area's previous month."""
     return reports.area_month_slowdown(order_facts(spark, base))
+
+
+def late_rate_by_restaurant_area(spark: SparkSession, base: str) -> DataFrame:
+    """Orders, mean minutes and late share per golden restaurant and area."""
+    return reports.late_rate_by_restaurant_area(order_facts(spark, base))

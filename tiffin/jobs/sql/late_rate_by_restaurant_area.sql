@@ -1,0 +1,4 @@
+-- Orders, mean minutes and late share per restaurant and area.
+SELECT restaurant, area, count(*) AS orders, round(avg(delivery_minutes), 1) AS avg_delivery_min,
+       round(100 * avg(is_late), 1) AS late_pct
+FROM orders_clean GROUP BY 1, 2

@@ -265,3 +265,16 @@ def area_month_slowdown(clean: DataFrame) -> DataFrame:
         round_half_away("_m", 1).alias("avg_delivery_min"),
         round_half_away(F.col("_m") - prev, 1).alias("change_from_prev_month"),
     )
+
+
+def late_rate_by_restaurant_area(clean: DataFrame) -> DataFrame:
+    """Orders, mean minutes and late share per golden restaurant and area.
+
+    A restaurant late everywhere points at the kitchen; one late only in some
+    areas points at the zone.
+    """
+    return clean.groupBy("restaurant", "area").agg(
+        F.count(F.lit(1)).alias("orders"),
+        round_half_away(F.avg("delivery_minutes"), 1).alias("avg_delivery_min"),
+        _pct(F.avg("is_late")).alias("late_pct"),
+    )
