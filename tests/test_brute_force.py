@@ -147,3 +147,17 @@ def test_forecast_matches_least_squares(spark, odd):
         assert got[area].months == len(xs)
         assert got[area].slope_min_per_month == pytest.approx(b, rel=1e-6, abs=1e-9)
         assert got[area].forecast_2026_07 == pytest.approx(a + 12 * b, rel=1e-6)
+
+
+def test_answered_log_costs_match_token_cost(spark, data_dir):
+    base = f"{data_dir}/sf0.001"
+    answered = io_jobs.answer_logged_questions(spark, base).collect()
+    costs = {(r.request_id, r.plan): r.cost_usd for r in assistant_jobs.token_cost(spark, base).collect()}
+    reqs = spark.read.parquet(f"{base}/model_requests.parquet").count()
+    assert len(answered) == reqs
+    for r in answered:
+        assert r.status in {"ok", "failed", "rejected", "no_sql"}
+        assert (r.result_rows is not None) == (r.status == "ok")
+        for plan, cost in r.cost_usd_by_plan.items():
+            want = costs[(r.request_id, plan)]
+            assert (cost is None and want is None) or cost == pytest.approx(want)
