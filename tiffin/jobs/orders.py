@@ -276,3 +276,8 @@ def area_month_slowdown(spark: SparkSession, base: str) -> DataFrame:
 def late_rate_by_restaurant_area(spark: SparkSession, base: str) -> DataFrame:
     """Orders, mean minutes and late share per golden restaurant and area."""
     return reports.late_rate_by_restaurant_area(order_facts(spark, base))
+
+
+def reorder_rate_by_late_streak(spark: SparkSession, base: str) -> DataFrame:
+    """Reorder rate by the number of consecutive all-late order days before the order's day."""
+    return customers.reorder_rate_by_late_streak(clean_model(spark, base))

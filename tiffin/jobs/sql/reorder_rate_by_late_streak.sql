@@ -1,0 +1,21 @@
+-- Reorder rate by the customer's run of all-late order days before the order's day.
+WITH days AS (
+  SELECT customer_id, order_date, min(is_late) AS all_late
+  FROM orders_clean WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+  GROUP BY 1, 2),
+idx AS (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date) AS i
+  FROM days),
+runs AS (
+  SELECT *, i - coalesce(max(CASE WHEN all_late = 0 THEN i END) OVER (
+      PARTITION BY customer_id ORDER BY order_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS run
+  FROM idx),
+streaks AS (
+  SELECT customer_id, order_date,
+         CAST(coalesce(lag(run) OVER (PARTITION BY customer_id ORDER BY order_date), 0) AS INTEGER) AS late_streak_days
+  FROM runs)
+SELECT s.late_streak_days, count(*) AS orders,
+       round(100 * avg(o.reordered_within_30_days), 1) AS reorder_rate_pct
+FROM orders_clean o JOIN streaks s USING (customer_id, order_date)
+WHERE o.reordered_within_30_days IS NOT NULL
+GROUP BY 1

@@ -122,3 +122,32 @@ def orders_per_customer(clean: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("orders"))
     )
     return per.groupBy("orders").agg(F.count(F.lit(1)).alias("customers"))
+
+
+def reorder_rate_by_late_streak(clean: DataFrame) -> DataFrame:
+    """Reorder rate of labelled orders by the customer's late streak before the order.
+
+    A customer's order days are taken in date order; a day is late when all
+    of that day's deliveries were late. ``late_streak_days`` is the number of
+    consecutive late days immediately before the order's day (0 when the day
+    before was on time or there is none). The streak is computed on the small
+    per-customer-day table and joined back, so no window runs over orders.
+    Customers with no id and undated orders are left out.
+    """
+    dated = clean.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    days = dated.groupBy("customer_id", "order_date").agg(F.min("is_late").alias("_all_late"))
+    w = Window.partitionBy("customer_id").orderBy("order_date")
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    days = days.withColumn("_idx", F.row_number().over(w)).withColumn(
+        "_last_on_time", F.max(F.when(F.col("_all_late") == 0, F.col("_idx"))).over(upto)
+    )
+    days = days.withColumn("_run", F.col("_idx") - F.coalesce(F.col("_last_on_time"), F.lit(0)))
+    days = days.withColumn(
+        "late_streak_days", F.coalesce(F.lag("_run").over(w), F.lit(0)).cast("int")
+    ).select("customer_id", "order_date", "late_streak_days")
+    labelled = dated.where(F.col("reordered_within_30_days").isNotNull())
+    joined = labelled.join(days, ["customer_id", "order_date"], "inner")
+    return joined.groupBy("late_streak_days").agg(
+        F.count(F.lit(1)).alias("orders"),
+        _pct(F.avg("reordered_within_30_days")).alias("reorder_rate_pct"),
+    )
