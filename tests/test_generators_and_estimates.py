@@ -186,3 +186,32 @@ def test_reorder_model_beats_chance_on_later_months(spark, data_dir):
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_reorder", labelCol="label").evaluate(joined)
     assert auc >= 0.6
     assert pred.where((F.col("p_reorder") < 0) | (F.col("p_reorder") > 1)).count() == 0
+
+
+def test_dirty_orders_round_trip_through_the_parsers(spark, small):
+    from tiffin.functions.parsing import normalize_area, parse_minutes
+    from tiffin.operators import synth
+
+    orders = spark.read.parquet(f"{small}/orders.parquet")
+    dirty = synth.make_dirty_orders(orders)
+    assert dirty.columns == [
+        "raw_order_id", "raw_order_date", "raw_customer", "raw_area",
+        "raw_restaurant_name", "raw_amount", "raw_delivery_time",
+    ]
+    keyed = dirty.where(F.col("raw_order_id").isNotNull()).withColumn(
+        "o_orderkey", F.regexp_extract(F.trim("raw_order_id"), r"ORD-([0-9]+)", 1).cast("long")
+    )
+    back = keyed.join(orders, "o_orderkey").select(
+        "o_orderkey",
+        (parse_date("raw_order_date") == F.to_date("o_orderdate")).alias("date_ok"),
+        F.coalesce(parse_amount("raw_amount") == F.floor(F.col("o_totalprice") / 1000) + 80, F.col("raw_amount").isNull()).alias("amount_ok"),
+        normalize_area("raw_area").alias("area"),
+        F.upper(F.element_at(F.array(*[F.lit(a) for a in synth.DEFAULT_AREAS]), (F.pmod("o_custkey", F.lit(8)) + 1).cast("int"))).alias("want_area"),
+        parse_minutes("raw_delivery_time").alias("minutes"),
+        F.col("raw_delivery_time"),
+    ).collect()
+    assert back
+    for r in back:
+        assert r.date_ok and r.amount_ok and r.area == r.want_area
+        assert (r.minutes is None) == (r.raw_delivery_time is None)
+        assert r.minutes is None or 18 <= r.minutes <= 59
