@@ -281,3 +281,8 @@ def late_rate_by_restaurant_area(spark: SparkSession, base: str) -> DataFrame:
 def reorder_rate_by_late_streak(spark: SparkSession, base: str) -> DataFrame:
     """Reorder rate by the number of consecutive all-late order days before the order's day."""
     return customers.reorder_rate_by_late_streak(clean_model(spark, base))
+
+
+def new_spellings_by_file(spark: SparkSession, base: str) -> DataFrame:
+    """Per load file: rows, spellings, spellings first seen in that file and their rows."""
+    return profile.new_spellings_by_file(tables.order_loads(spark, base))
