@@ -7,13 +7,16 @@ text), it may read no files other than the published model's, and it may not
 call JVM reflection. Accepted queries run together as one union per batch and
 their rows are written by Spark as JSON text; no result passes through the
 driver. A runtime failure in a batch is isolated by rerunning its queries one
-by one, so one bad query never stops the job.
+by one, so one bad query never stops the job; each write is interrupted after
+a time limit, so one runaway query cannot hold the job either.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+import threading
+import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -108,8 +111,22 @@ def _result_rows(c: Checked) -> DataFrame:
     )
 
 
-def _write(frames: list[DataFrame], path: str) -> None:
-    reduce(DataFrame.unionByName, frames).write.mode("append").parquet(path)
+def _write(frames: list[DataFrame], path: str, timeout_s: float | None = None) -> None:
+    """Append the union of result frames; cancel the write's jobs after ``timeout_s``."""
+    df = reduce(DataFrame.unionByName, frames)
+    if not timeout_s:
+        df.write.mode("append").parquet(path)
+        return
+    sc = df.sparkSession.sparkContext
+    tag = f"answers-{uuid.uuid4().hex}"
+    sc.addJobTag(tag)
+    timer = threading.Timer(timeout_s, lambda: sc.cancelJobsWithTag(tag))
+    timer.start()
+    try:
+        df.write.mode("append").parquet(path)
+    finally:
+        timer.cancel()
+        sc.removeJobTag(tag)
 
 
 def run_texts(
@@ -120,6 +137,7 @@ def run_texts(
     batch: int = 50,
     view: str = "orders_clean",
     planners: int = 8,
+    timeout_s: float | None = 600.0,
 ) -> list[Checked]:
     """Check and run SQL texts; result rows go to ``results_path`` keyed by sql_key."""
     allowed = register_model(spark, model_path, view)
@@ -130,11 +148,11 @@ def run_texts(
         if not pending:
             return
         try:
-            _write([_result_rows(c) for c in pending], results_path)
+            _write([_result_rows(c) for c in pending], results_path, timeout_s)
         except Exception:
             for c in pending:
                 try:
-                    _write([_result_rows(c)], results_path)
+                    _write([_result_rows(c)], results_path, timeout_s)
                 except Exception as e:
                     c.status, c.error = "failed", _short(e)
         pending.clear()
