@@ -62,7 +62,9 @@ def _fast_date(t: Column, shape: str, rewrite: str | None) -> Column:
         )
     else:
         ymd = F.regexp_replace(t, shape, rewrite)
-    return F.when(t.rlike(shape), ymd.try_cast("date"))
+    d = ymd.try_cast("date")
+    # Year 0000 is not a calendar year; the cast would accept it.
+    return F.when(t.rlike(shape) & (F.year(d) >= 1), d)
 
 
 def parse_date(
