@@ -132,3 +132,13 @@ def test_month_publish_replaces_only_written_months(spark, scratch_dir):
     publish.write_by_month(second, target)
     got = {r.order_month: r.rows for r in publish.rows_per_partition(spark, target).collect()}
     assert got == {"2026-01": 1, "2026-02": 1, None: 1}
+
+
+def test_csv_round_trip_with_line_breaks_when_asked(spark, scratch_dir):
+    # Made-up values holding line breaks.
+    rows = [("a\nb", "x"), ("c", "d\r\ne")]
+    df = spark.createDataFrame(rows, "c1 string, c2 string")
+    path = f"{scratch_dir}/round_trip_lines"
+    csvfiles.write_text_csv(df, path)
+    back = csvfiles.read_text_csv(spark, path, ["c1", "c2"], multiline=True)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)

@@ -23,10 +23,16 @@ def write_text_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_OPTIONS).csv(path)
 
 
-def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read headed CSV with every column as text, keeping outer spaces and NULLs."""
+def read_text_csv(
+    spark: SparkSession, path: str, columns: list[str], multiline: bool = False
+) -> DataFrame:
+    """Read headed CSV with every column as text, keeping outer spaces and NULLs.
+
+    ``multiline`` reads quoted values that contain line breaks; it makes each
+    file one task, so it is off unless values can hold line breaks.
+    """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     # An unquoted empty field reads as NULL and a quoted one ("") as ''. The
     # null marker is a control character so that no '' is mistaken for NULL.
-    read_opts = dict(_OPTIONS, emptyValue="", nullValue="\u0001")
+    read_opts = dict(_OPTIONS, emptyValue="", nullValue="\u0001", multiLine=str(multiline).lower())
     return spark.read.options(**read_opts).schema(schema).csv(path)
