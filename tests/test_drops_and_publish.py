@@ -104,6 +104,7 @@ def test_csv_round_trip_keeps_spaces_nulls_and_unicode(spark, scratch_dir):
 
 
 def _clean(spark, area_b="B"):
+    # A made-up two-order clean model.
     return spark.createDataFrame(
         [("O1", dt.date(2026, 1, 1), "A"), ("O2", dt.date(2026, 1, 2), area_b)],
         "order_id string, order_date date, area string",
@@ -126,6 +127,7 @@ def test_publish_writes_only_when_tests_pass(spark, scratch_dir):
 
 def test_month_publish_replaces_only_written_months(spark, scratch_dir):
     target = f"{scratch_dir}/by_month"
+    # Made-up clean orders in two months and one undated.
     first = spark.createDataFrame([("O1", "2026-01"), ("O2", "2026-02"), ("O3", None)], "order_id string, order_month string")
     publish.write_by_month(first, target)
     second = spark.createDataFrame([("O4", "2026-02")], "order_id string, order_month string")
