@@ -119,14 +119,28 @@ def _write(frames: list[DataFrame], path: str, timeout_s: float | None = None) -
         return
     sc = df.sparkSession.sparkContext
     tag = f"answers-{uuid.uuid4().hex}"
+    # Cancelled tasks are interrupted, so they free their cores at once.
+    before = sc.getLocalProperty("spark.job.interruptOnCancel")
+    sc.setInterruptOnCancel(True)
     sc.addJobTag(tag)
-    timer = threading.Timer(timeout_s, lambda: sc.cancelJobsWithTag(tag))
+    fired = threading.Event()
+
+    def cancel() -> None:
+        fired.set()
+        sc.cancelJobsWithTag(tag)
+
+    timer = threading.Timer(timeout_s, cancel)
     timer.start()
     try:
         df.write.mode("append").parquet(path)
+    except Exception as e:
+        if fired.is_set():
+            raise TimeoutError(f"ran longer than {timeout_s:g} s and was cancelled") from e
+        raise
     finally:
         timer.cancel()
         sc.removeJobTag(tag)
+        sc.setLocalProperty("spark.job.interruptOnCancel", before)
 
 
 def run_texts(
