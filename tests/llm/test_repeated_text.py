@@ -30,9 +30,9 @@ def brute_force(texts: list[str | None], length: int) -> list[tuple[list[tuple[i
     return out
 
 
-def check(spark, texts, length):
+def check(spark, texts, length, **more):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, key string")
-    got = {r.doc_id: r for r in remove_repeated_text(docs, length=length).collect()}
+    got = {r.doc_id: r for r in remove_repeated_text(docs, length=length, **more).collect()}
     assert len(got) == len(texts)
     for i, (spans, kept) in enumerate(brute_force(texts, length)):
         assert [(s.start, s.end) for s in got[i].removed] == spans, i
@@ -48,6 +48,13 @@ def test_random_texts_with_shared_passages(spark, length):
     check(spark, [*texts, None, "", "a" * 500, "ab" * 200, "q" * (length + 1), "r" * length], length)
 
 
+def test_crowded_marks_give_the_same_result(spark):
+    rng = random.Random(3)
+    passage = ["".join(rng.choices("ab ", k=rng.randint(40, 150))) for _ in range(5)]
+    texts = ["".join(rng.choice(passage) + rng.choice("xyz") for _ in range(6)) for _ in range(40)]
+    check(spark, texts, 50, crowd=3)
+
+
 def test_copies_and_texts_of_production_length(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(2, 7)))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.repeated_text import remove_repeated_text
+from tiffin.llm.simhash import near_duplicates
 from tiffin.sources.tables import read_table
 
 
@@ -23,3 +24,11 @@ def repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SimHash fingerprint and near-duplicate group of every document."""
+    groups = near_duplicates(read_table(spark, sf_dir, "documents"), shingle=3, max_bits=3)
+    return groups.select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+    )
