@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tiffin.llm.packing import pack_documents
 from tiffin.llm.repeated_text import remove_repeated_text
 from tiffin.llm.simhash import near_duplicates
+from tiffin.llm.vector_search import nearest
 from tiffin.sources.tables import read_table
 
 
@@ -32,3 +34,14 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document packed into sequences of at most 2048 tokens."""
+    return pack_documents(read_table(spark, sf_dir, "documents"), capacity=2048, with_ids=False)
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five best matches, in the whole table, of every vector whose id is divisible by 50."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
