@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.decontaminate import find_overlaps
+from tiffin.llm.line_dedup import remove_repeated_lines
 from tiffin.llm.main_text import extract_main_text
 from tiffin.llm.packing import pack_documents
 from tiffin.llm.repeated_text import remove_repeated_text
@@ -97,3 +98,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_toxicity(docs.select("doc_id", "text"), model, name="score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def new_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without lines that stand earlier in the corpus, up to one letter."""
+    return remove_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Lower-case strings of which every match has one; quick to look for.
+HINTS = {"assign": ("password", "passwd", "secret", "token", "api_key", "apikey"), "access": ("akia",)}
 # Kind, pattern, group whose length counts, least length.
 KNOWN_FORMS = (
     (
@@ -38,7 +40,7 @@ ALLOWED = (
 )
 
 
-def _with_matches(docs: DataFrame, name: str, text: str, pattern: str, group: int) -> DataFrame:
+def _with_matches(docs: DataFrame, name: str, text: str, pattern: str, group: int, hints: tuple[str, ...] = ()) -> DataFrame:
     """Add start, end and text of a group for every match of a pattern, leftmost first, without overlaps.
 
     The pieces between the matches and the matches themselves add up to the
@@ -46,8 +48,9 @@ def _with_matches(docs: DataFrame, name: str, text: str, pattern: str, group: in
     """
     sql = "r'" + pattern.replace("'", r"\x27") + "'"
     spans = "array<struct<start:int,end:int,value:string>>"
+    hinted = " or ".join(f"contains(_lower, '{h}')" for h in hints) or "true"
     return (
-        docs.withColumn("_hit", F.expr(f"regexp_extract_all({text}, {sql}, 0)"))
+        docs.withColumn("_hit", F.expr(f"if({hinted}, regexp_extract_all({text}, {sql}, 0), cast(array() as array<string>))"))
         .withColumn("_value", F.expr("_hit") if group == 0 else F.expr(f"if(size(_hit) > 0, regexp_extract_all({text}, {sql}, {group}), _hit)"))
         .withColumn("_gap", F.expr(f"if(size(_hit) > 0, split({text}, {sql}, -1), _hit)"))
         .withColumn(
@@ -107,9 +110,9 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     back for each input row, whatever its id; null and empty texts have no
     spans. Other columns are ignored.
     """
-    out = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    out = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text")).withColumn("_lower", F.lower("_text"))
     for kind, pattern, group, _ in KNOWN_FORMS:
-        out = _with_matches(out, f"_{kind}", "_text", pattern, group)
+        out = _with_matches(out, f"_{kind}", "_text", pattern, group, HINTS.get(kind, ()))
     known = ", ".join(
         f"transform(filter(_{kind}, x -> length(x.value) >= {least}), x -> struct(x.start, {order} as place, '{kind}' as kind, x.end, x.value))"
         for order, (kind, _, _, least) in enumerate(KNOWN_FORMS)

@@ -188,7 +188,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 10_000, most_stems:
             .select("toxic", F.explode(F.expr("transform(sequence(4, least(length(word), 12)), n -> left(word, n))")).alias("stem"))
             .groupBy("stem")
             .agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
-            .where(f"bad >= greatest(3, {toxic} / 200) and bad / {toxic} > 30 * (n - bad + 0.2) / {clean}")
+            .where(f"bad >= greatest(4, {toxic} / 40) and bad / {toxic} > 30 * (n - bad + 0.2) / {clean}")
             .orderBy(F.desc("bad"), "stem")
             .limit(most_stems)
         )
