@@ -6,7 +6,7 @@ operator to a whole table and returns its full result in compact form.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin.llm.decontaminate import find_overlaps
@@ -16,7 +16,7 @@ from tiffin.llm.packing import pack_documents
 from tiffin.llm.repeated_text import remove_repeated_text
 from tiffin.llm.secrets import find_secrets
 from tiffin.llm.simhash import near_duplicates
-from tiffin.llm.toxicity import learn, with_toxicity
+from tiffin.llm.toxicity import Model, learn, with_toxicity
 from tiffin.llm.vector_search import nearest
 from tiffin.llm.warc import read_records, write_archives
 from tiffin.sources.tables import read_table
@@ -90,13 +90,21 @@ def main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> Model:
+    """Learn from the labels of four fifths of the documents; the others stay for testing."""
+    return learn(docs, labels.where(~_held_out()))
+
+
+def _held_out() -> Column:
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A toxicity score for every document, learnt without a fifth of the labels."""
-    docs, labels = (read_table(spark, sf_dir, t) for t in ("documents", "labels"))
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(True))
-    model = learn(docs, labels.where(~held_out))
+    docs = read_table(spark, sf_dir, "documents")
+    model = toxicity_model(docs, read_table(spark, sf_dir, "labels"))
     return with_toxicity(docs.select("doc_id", "text"), model, name="score").select(
-        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
 
 
