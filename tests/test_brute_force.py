@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import as_bag
-from tests.test_assistant import _brute_extract, _brute_parse
+from tests.test_assistant import _brute_parse
 from tiffin.jobs import assistant as assistant_jobs
 from tiffin.jobs import io as io_jobs
 from tiffin.jobs import orders as order_jobs
@@ -45,10 +45,11 @@ def _norm_question(q):
 def test_question_frequency_and_consistency(spark, odd):
     reqs = spark.read.parquet(f"{odd}/model_requests.parquet").collect()
     asks, tins, sqls, no_sql = Counter(), defaultdict(list), defaultdict(set), Counter()
+    extracted = {r.request_id: r.sql for r in assistant_jobs.extract_reply_sql(spark, odd).collect()}
     for r in reqs:
         k = _norm_question(r.question)
-        text, tin, _ = _brute_parse(r.backend, r.body)
-        sql = _brute_extract(text)
+        _, tin, _ = _brute_parse(r.backend, r.body)
+        sql = extracted[r.request_id]
         asks[k] += 1
         tins[k].append(tin)
         if sql:

@@ -27,13 +27,13 @@ def extract_reply_sql(spark: SparkSession, base: str) -> DataFrame:
 def token_cost(spark: SparkSession, base: str) -> DataFrame:
     """Total tokens and cost of every logged request under every price plan."""
     usage = A.parse_replies(tables.model_requests(spark, base))
-    return A.token_cost(usage, A.price_plans(tables.token_prices(spark, base)))
+    return A.token_cost(usage, tables.token_prices(spark, base))
 
 
 def cost_projection(spark: SparkSession, base: str) -> DataFrame:
     """Daily and yearly cost of the question service per model and price plan for 10,000 users asking 5 questions a day."""
     usage = A.parse_replies(tables.model_requests(spark, base))
-    return A.cost_projection(usage, A.price_plans(tables.token_prices(spark, base)))
+    return A.cost_projection(usage, tables.token_prices(spark, base))
 
 
 def daily_token_usage(spark: SparkSession, base: str) -> DataFrame:

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from tiffin import storage
 from tiffin.jobs.orders import clean_model, stored_master
 from tiffin.operators import assistant as A
-from tiffin.operators.joins import bounded_broadcast
 from tiffin.plans import answers, publish, rebuild, upsert
 from tiffin.settings import DEFAULT_CONFIG, RAW_TEXT_COLUMNS
 
-MASTER_BROADCAST_ROWS = DEFAULT_CONFIG.master_broadcast_rows
 from tiffin.sources import csvfiles, tables
 from tiffin.sources import drops as drop_source
 
@@ -45,7 +43,7 @@ def validate_drop_headers(spark: SparkSession, base: str) -> DataFrame:
 def names_missing_from_master(spark: SparkSession, base: str) -> DataFrame:
     """Restaurant spellings in delivered files that the stored name master does not know, with their line counts."""
     loaded = drop_source.load_drops(tables.order_drops(spark, base))
-    known = bounded_broadcast(stored_master(spark, base).select(F.col("source_name")), MASTER_BROADCAST_ROWS)
+    known = stored_master(spark, base).select("source_name")
     unknown = loaded.where(F.col("raw_restaurant_name").isNotNull()).join(
         known, F.col("raw_restaurant_name") == F.col("source_name"), "left_anti"
     )
@@ -119,15 +117,18 @@ def answer_logged_questions(spark: SparkSession, base: str) -> DataFrame:
     model_path = _model_copy(spark, base, root)
     replies = A.with_sql(A.parse_replies(tables.model_requests(spark, base)))
     answered = answers.answer_requests(spark, replies, model_path, f"{root}/results")
-    plans = A.price_plans(tables.token_prices(spark, base))
-    costs = F.map_from_arrays(
-        F.array(*[F.lit(p[0]) for p in plans]),
-        F.array(
-            *[
-                A.cost_expr(F.col("tokens_in"), F.col("tokens_out"), F.lit(p[1]).cast("double"), F.lit(p[2]).cast("double"))
-                for p in plans
-            ]
-        ),
+    # The price list travels as one row, since each answer lists all plans.
+    plans = tables.token_prices(spark, base).agg(
+        F.collect_list(F.struct("plan", "price_in_per_m", "price_out_per_m")).alias("_plans")
+    )
+    answered = answered.crossJoin(plans)
+    costs = F.map_from_entries(
+        F.transform(
+            "_plans",
+            lambda p: F.struct(
+                p["plan"], A.cost_expr(F.col("tokens_in"), F.col("tokens_out"), p["price_in_per_m"], p["price_out_per_m"])
+            ),
+        )
     )
     return answered.select(
         "request_id",

@@ -31,10 +31,10 @@ def clean_model(spark: SparkSession, base: str, config=DEFAULT_CONFIG) -> DataFr
     return model.clean_orders(raw, None, config, aliases=tables.name_aliases(spark, base))
 
 
-def order_facts(spark: SparkSession, base: str, config=DEFAULT_CONFIG) -> DataFrame:
+def order_facts(spark: SparkSession, base: str, config=DEFAULT_CONFIG, keep_raw_id: bool = False) -> DataFrame:
     """The clean model's rows without the reorder label, for reports that never use it."""
     raw = tables.order_loads(spark, base)
-    return model.order_facts(raw, None, config, aliases=tables.name_aliases(spark, base))
+    return model.order_facts(raw, None, config, aliases=tables.name_aliases(spark, base), keep_raw_id=keep_raw_id)
 
 
 def profile_raw_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -124,12 +124,12 @@ def quarantine_raw_orders(spark: SparkSession, base: str) -> DataFrame:
 
 def next_order_per_customer(spark: SparkSession, base: str) -> DataFrame:
     """Each clean order with the date of the same customer's next order."""
-    return model.next_orders(order_facts(spark, base))
+    return model.next_orders(order_facts(spark, base, keep_raw_id=True))
 
 
 def label_repeat_same_restaurant(spark: SparkSession, base: str) -> DataFrame:
     """Each clean order labelled 1 when the customer orders again from the same restaurant within 30 days."""
-    return model.label_same_restaurant(order_facts(spark, base))
+    return model.label_same_restaurant(order_facts(spark, base, keep_raw_id=True))
 
 
 def reorder_rate_by_month(spark: SparkSession, base: str) -> DataFrame:
@@ -210,7 +210,7 @@ def customer_lifetime_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def order_gap_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Number of consecutive-order pairs per gap in days."""
-    return customers.gap_distribution(model.next_orders(order_facts(spark, base)))
+    return customers.gap_distribution(model.next_orders(order_facts(spark, base, keep_raw_id=True)))
 
 
 def orders_per_customer_histogram(spark: SparkSession, base: str) -> DataFrame:

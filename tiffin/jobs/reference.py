@@ -2,8 +2,7 @@
 
 Each ``sql/<job>.sql`` states, in plain SQL, what the job of the same name
 returns; the test suite runs it over the same Parquet tables and compares.
-Queries over the clean model refer to ``orders_clean``, defined by
-``clean_orders.sql``; ``{master}`` stands for ``name_master.sql`` and
+``{master}`` stands for ``name_master.sql`` and
 ``{replies}`` for ``parse_model_replies.sql``.
 """
 
@@ -29,19 +28,4 @@ def reference_sql(name: str) -> str:
         text = text.replace("{master}", _read("name_master"))
     if "{replies}" in text:
         text = text.replace("{replies}", _read("parse_model_replies"))
-    if name != "clean_orders" and "orders_clean" in text:
-        text = _with_clean_model(text)
     return text
-
-
-def _with_clean_model(text: str) -> str:
-    """Define ``orders_clean`` as a leading CTE, keeping the query's own ORDER BY on top."""
-    lines = text.splitlines()
-    comments = [ln for ln in lines if ln.startswith("--")]
-    body = "\n".join(ln for ln in lines if not ln.startswith("--")).lstrip()
-    clean = f"orders_clean AS (\n{_read('clean_orders')}\n)"
-    if body[:5].upper() == "WITH ":
-        body = f"WITH {clean},\n{body[5:]}"
-    else:
-        body = f"WITH {clean}\n{body}"
-    return "\n".join(comments + [body])

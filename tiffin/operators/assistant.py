@@ -1,8 +1,8 @@
 """The question-to-SQL assistant's log: prompts, replies, extracted SQL, usage and cost.
 
 Every request is one row, so each step is a projection or an aggregation
-over the log. Price plans form a small dimension table; it is checked for
-size and then applied per row as literal expressions (no join).
+over the log. Price plans are a table: every request, or every group of them,
+is priced under every plan.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from pyspark.sql import types as T
 from tiffin.functions.text import extract_sql, question_key, starts_with_query
 from tiffin.operators.model import CLEAN_SCHEMA
 
-PRICE_PLANS_MAX_ROWS = 10_000
-
 _SPARK_TYPE_NAMES = {
     "StringType()": "STRING",
     "DateType()": "DATE",
@@ -36,12 +34,11 @@ def schema_text(table: str = "orders_clean", schema: T.StructType = CLEAN_SCHEMA
 def system_text(table: str = "orders_clean", schema: T.StructType = CLEAN_SCHEMA) -> str:
     """The fixed instructions sent with every question."""
     return (
-        "You write Spark SQL. Reply with exactly one read-only SELECT query and nothing "
-        "else: no explanation and no markdown fences.\n"
-        f"{schema_text(table, schema)}\n"
-        f"Rules: query only the table {table}. For a rate, take AVG of a 0/1 column and "
-        "multiply by 100 for a percentage. Round numbers to 1 decimal. Add ORDER BY and "
-        "LIMIT 10 where it makes sense."
+        f"Answer each question about food deliveries with a Spark SQL query over {table}.\n\n"
+        f"{schema_text(table, schema)}\n\n"
+        f"Your whole reply is executed as it stands: a single SELECT that reads {table} alone and "
+        "changes nothing. Give a share as 100 times the average of a column of zeros and ones, to "
+        "one decimal. Put the rows that matter most first and stop after ten (LIMIT 10)."
     )
 
 
@@ -113,28 +110,6 @@ def with_sql(replies: DataFrame) -> DataFrame:
     return replies.withColumn("sql", extract_sql("reply_text"))
 
 
-def price_plans(prices: DataFrame, max_rows: int = PRICE_PLANS_MAX_ROWS) -> list[tuple]:
-    """The price list as (plan, price_in_per_m, price_out_per_m), after a size check."""
-    rows = prices.select("plan", "price_in_per_m", "price_out_per_m").limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"price list has more than {max_rows} plans")
-    return [tuple(r) for r in rows]
-
-
-def _plans_column(plans: list[tuple]) -> Column:
-    """An array literal of plan structs, one element per plan."""
-    return F.array(
-        *[
-            F.struct(
-                F.lit(name).cast("string").alias("plan"),
-                F.lit(pin).cast("double").alias("price_in"),
-                F.lit(pout).cast("double").alias("price_out"),
-            )
-            for name, pin, pout in plans
-        ]
-    )
-
-
 def cost_expr(tin: Column, tout: Column, pin: Column, pout: Column) -> Column:
     """tokens_in / 1e6 * price_in + tokens_out / 1e6 * price_out, NULL unless both prices are set."""
     return F.when(
@@ -143,18 +118,15 @@ def cost_expr(tin: Column, tout: Column, pin: Column, pout: Column) -> Column:
     )
 
 
-def token_cost(usage: DataFrame, plans: list[tuple]) -> DataFrame:
+def token_cost(usage: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per request and plan with total tokens and cost in the plan's currency."""
-    per = usage.select(
-        "request_id", "tokens_in", "tokens_out", F.explode(_plans_column(plans)).alias("_p")
-    )
-    return per.select(
+    return usage.select("request_id", "tokens_in", "tokens_out").crossJoin(prices).select(
         "request_id",
-        F.col("_p.plan").alias("plan"),
+        "plan",
         "tokens_in",
         "tokens_out",
         (F.col("tokens_in") + F.col("tokens_out")).alias("total_tokens"),
-        cost_expr(F.col("tokens_in"), F.col("tokens_out"), F.col("_p.price_in"), F.col("_p.price_out")).alias(
+        cost_expr(F.col("tokens_in"), F.col("tokens_out"), F.col("price_in_per_m"), F.col("price_out_per_m")).alias(
             "cost_usd"
         ),
     )
@@ -162,7 +134,7 @@ def token_cost(usage: DataFrame, plans: list[tuple]) -> DataFrame:
 
 def cost_projection(
     usage: DataFrame,
-    plans: list[tuple],
+    prices: DataFrame,
     users: int = 10_000,
     per_day: int = 5,
     rate: float | None = None,
@@ -178,12 +150,12 @@ def cost_projection(
         F.avg("tokens_in").alias("_tin"),
         F.avg("tokens_out").alias("_tout"),
     )
-    per = per.select(by, "questions", "_tin", "_tout", F.explode(_plans_column(plans)).alias("_p"))
-    cpq = cost_expr(F.col("_tin"), F.col("_tout"), F.col("_p.price_in"), F.col("_p.price_out"))
+    per = per.crossJoin(prices.select("plan", "price_in_per_m", "price_out_per_m"))
+    cpq = cost_expr(F.col("_tin"), F.col("_tout"), F.col("price_in_per_m"), F.col("price_out_per_m"))
     daily = F.col("cost_per_question_usd") * F.lit(float(users * per_day))
     out = per.select(
         by,
-        F.col("_p.plan").alias("plan"),
+        "plan",
         "questions",
         cpq.alias("cost_per_question_usd"),
     ).withColumn("daily_usd", daily)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions import parsing as P
-from tiffin.operators.joins import bounded_broadcast
 from tiffin.settings import DEFAULT_CONFIG
 
 TEST_COLUMNS = (
@@ -16,8 +15,6 @@ TEST_COLUMNS = (
     "test_unexpected_areas",
 )
 
-ZONE_LIST_MAX_ROWS = 100_000
-
 
 def data_tests(clean: DataFrame, expected_areas: int | F.Column) -> DataFrame:
     """One row of four counts that should all be 0; a test fails when it is not 0.
@@ -54,7 +51,6 @@ def area_differences(clean: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("orders"))
     )
     listed = zones.select(F.col("zone_name").alias("area")).distinct().withColumn("listed", F.lit(True))
-    listed = bounded_broadcast(listed, ZONE_LIST_MAX_ROWS)
     both = used.join(listed, "area", "full_outer")
     return both.select(
         "area",
@@ -71,7 +67,6 @@ def quarantine(raw: DataFrame, zones: DataFrame, config=DEFAULT_CONFIG) -> DataF
     a listed zone). Rows that pass every check give nothing.
     """
     names = zones.select(F.col("zone_name").alias("_zone")).distinct()
-    names = bounded_broadcast(names, ZONE_LIST_MAX_ROWS)
     area = P.normalize_area("raw_area")
     checked = raw.select(
         "raw_order_id", "source_file", "loaded_at", "raw_restaurant_name",

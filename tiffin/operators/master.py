@@ -6,27 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions.parsing import strip_spaces
-from tiffin.operators.joins import bounded_broadcast
-
-ALIAS_LIST_MAX_ROWS = 1_000_000
 
 
 def with_golden_names(
     df: DataFrame,
     aliases: DataFrame,
     name_col: str = "raw_restaurant_name",
-    alias_max_rows: int = ALIAS_LIST_MAX_ROWS,
 ) -> DataFrame:
     """Add ``golden_name`` to every row from its spelling and the alias list.
 
     The golden name is the alias list's name when the space-trimmed,
     lower-cased spelling is a listed alias key; otherwise the space-trimmed
     spelling with its case kept. Matching is exact: accents, tabs and no-break
-    spaces count. The alias list is broadcast after a bounded count; above the
-    bound the join shuffles (adaptive execution splits a hot key).
+    spaces count.
     """
     alias = aliases.select(F.col("alias_key"), F.col("golden_name").alias("_alias_golden"))
-    alias = bounded_broadcast(alias, alias_max_rows)
     key = F.lower(strip_spaces(name_col))
     joined = df.join(alias, key == F.col("alias_key"), "left")
     golden = F.coalesce(F.col("_alias_golden"), strip_spaces(name_col))
@@ -37,7 +31,6 @@ def build_master(
     raw: DataFrame,
     aliases: DataFrame,
     name_col: str = "raw_restaurant_name",
-    alias_max_rows: int = ALIAS_LIST_MAX_ROWS,
 ) -> DataFrame:
     """``source_name, golden_name`` for every distinct spelling, compared exactly.
 
@@ -46,7 +39,7 @@ def build_master(
     presentation order.
     """
     spellings = raw.select(F.col(name_col).alias("source_name")).distinct()
-    return with_golden_names(spellings, aliases, "source_name", alias_max_rows).select(
+    return with_golden_names(spellings, aliases, "source_name").select(
         "source_name", "golden_name"
     )
 
@@ -62,16 +55,12 @@ def resolve_names(
     raw: DataFrame,
     master: DataFrame,
     name_col: str = "raw_restaurant_name",
-    broadcast_rows: int = 200_000,
 ) -> DataFrame:
     """Inner-join raw rows to the master on the exact spelling; adds ``golden_name``.
 
-    Rows whose spelling is NULL or unknown to the master drop out. The master
-    is broadcast only when it has at most ``broadcast_rows`` rows; pass a stored
-    master so that check is cheap.
+    Rows whose spelling is NULL or unknown to the master drop out.
     """
     m = master.select(
         F.col("source_name").alias("_source_name"), F.col("golden_name")
     )
-    m = bounded_broadcast(m, broadcast_rows)
     return raw.join(m, raw[name_col] == m["_source_name"], "inner").drop("_source_name")

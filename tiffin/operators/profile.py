@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions import parsing as P
-from tiffin.operators.joins import bounded_broadcast
 from tiffin.settings import DEFAULT_CONFIG
 
 
@@ -118,24 +117,25 @@ def late_loads(raw: DataFrame, max_lag_days: int = 2, config=DEFAULT_CONFIG) ->
 
 
 
-def new_spellings_by_file(raw: DataFrame, max_broadcast_spellings: int = 200_000) -> DataFrame:
+def new_spellings_by_file(raw: DataFrame) -> DataFrame:
     """Per load file: rows, distinct spellings, spellings first seen in this file,
     and the rows carrying them, to spot new name variants as they arrive.
 
     A spelling's first file is the one holding its earliest load (ties by file
-    name). The per-spelling table is small and broadcast after a bounded count.
+    name). The loads are read once; the rest works on one row per file and
+    spelling.
     """
-    named = raw.where(F.col("raw_restaurant_name").isNotNull())
-    first = named.groupBy("raw_restaurant_name").agg(
-        F.min(F.struct("loaded_at", "source_file")).getField("source_file").alias("_first_file")
-    )
-    first = bounded_broadcast(first, max_broadcast_spellings)
-    flagged = raw.join(first, "raw_restaurant_name", "left").withColumn(
-        "_new", F.col("_first_file") == F.col("source_file")
-    )
-    return flagged.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("raw_restaurant_name").alias("spellings"),
-        F.count_distinct(F.when(F.col("_new"), F.col("raw_restaurant_name"))).alias("new_spellings"),
-        F.count(F.when(F.col("_new"), 1)).alias("new_spelling_rows"),
+    name = F.col("raw_restaurant_name")
+    per_file = raw.groupBy("source_file", name).agg(F.count(F.lit(1)).alias("_rows"), F.min("loaded_at").alias("_loaded"))
+    first = F.min(F.struct("_loaded", "source_file")).over(Window.partitionBy(name))
+    new = name.isNotNull() & (first.getField("source_file") == F.col("source_file"))
+    return (
+        per_file.withColumn("_new", new)
+        .groupBy("source_file")
+        .agg(
+            F.sum("_rows").alias("rows"),
+            F.count(name).alias("spellings"),
+            F.count(F.when(F.col("_new"), 1)).alias("new_spellings"),
+            F.coalesce(F.sum(F.when(F.col("_new"), F.col("_rows"))), F.lit(0).cast("long")).alias("new_spelling_rows"),
+        )
     )

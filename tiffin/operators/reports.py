@@ -41,7 +41,6 @@ def revenue_by_golden_name(
     resolved = resolve_names(
         raw.select("raw_restaurant_name", "raw_amount"),
         master,
-        broadcast_rows=config.master_broadcast_rows,
     )
     return (
         resolved.groupBy(F.col("golden_name").alias("restaurant"))
@@ -68,7 +67,7 @@ def spellings_per_restaurant(
             F.sum(parse_amount("raw_amount", config.currency_sign)).alias("revenue"),
         )
     )
-    resolved = resolve_names(per_spelling, master, broadcast_rows=config.master_broadcast_rows)
+    resolved = resolve_names(per_spelling, master)
     return resolved.groupBy("golden_name").agg(
         F.count(F.lit(1)).alias("spellings"),
         F.sum("orders").alias("orders"),

@@ -2,11 +2,9 @@
 
 Two spellings link when their keys are equal, or when one key followed by a
 space is a prefix of the other ('miras kitchen' and 'miras kitchen central').
-Clusters are connected components of these links, found by repeated
-min-label propagation over an edge table: every round is a join and an
-aggregation, and lineage is cut by a checkpoint each round. Links are found
-by an equi-join of each key's word-boundary prefixes with the keys, so no
-pair of unrelated spellings is ever compared.
+All keys that such links connect begin with one shortest key, so the cluster of
+a key is the shortest of its word-boundary prefixes that is itself a key: one
+equi-join finds it, and no pair of unrelated spellings is ever compared.
 """
 
 from __future__ import annotations
@@ -14,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tiffin import storage
 from tiffin.functions.text import name_key
 
 
@@ -24,50 +21,19 @@ def spelling_keys(raw: DataFrame, name_col: str = "raw_restaurant_name") -> Data
     return names.withColumn("key", name_key("name"))
 
 
-def _prefix_edges(keys: DataFrame) -> DataFrame:
-    """(key, shorter key) for every proper word-boundary prefix that is itself a key."""
-    words = F.split(F.col("key"), " ")
-    prefixes = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(words) - 1, F.lit(1))),
-        lambda n: F.array_join(F.slice(words, 1, n), " "),
-    )
-    cand = keys.where(F.size(words) > 1).select("key", F.explode(prefixes).alias("prefix"))
-    cand = cand.where(F.col("prefix") != "")
-    known = keys.select(F.col("key").alias("prefix"))
-    return cand.join(known, "prefix", "left_semi").select(F.col("key").alias("a"), F.col("prefix").alias("b"))
-
-
-def connected_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest node id reachable from each node, over undirected ``edges`` (a, b)."""
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = storage.snapshot(both.distinct())
-    labels = storage.snapshot(nodes.select(F.col("node"), F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        offers = both.join(labels, both["b"] == labels["node"]).select(
-            F.col("a").alias("node"), F.col("label").alias("offer")
-        )
-        new = (
-            labels.join(offers, "node", "left")
-            .groupBy("node")
-            .agg(F.least(F.min("label"), F.coalesce(F.min("offer"), F.min("label"))).alias("label"))
-        )
-        new = storage.snapshot(new)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")
-        )
-        labels = new
-        if changed.limit(1).count() == 0:
-            break
-    return labels
-
-
 def cluster_spellings(raw: DataFrame, name_col: str = "raw_restaurant_name") -> DataFrame:
     """Every distinct spelling with its cluster's smallest spelling and the cluster size."""
-    keys = storage.snapshot(spelling_keys(raw, name_col))
-    nodes = keys.select(F.col("key").alias("node")).distinct()
-    edges = _prefix_edges(nodes.select(F.col("node").alias("key")))
-    labels = connected_labels(nodes, edges)
-    named = keys.join(labels, keys["key"] == labels["node"]).select("name", F.col("label").alias("cluster"))
+    named = spelling_keys(raw, name_col)
+    keys = named.select("key").distinct()
+    words = F.split("key", " ")
+    prefixes = F.transform(F.sequence(F.lit(1), F.size(words)), lambda n: F.array_join(F.slice(words, 1, n), " "))
+    begun = keys.select("key", F.explode(prefixes).alias("prefix")).where("prefix <> '' or key = ''")
+    clusters = (
+        begun.join(keys.select(F.col("key").alias("prefix")), "prefix")
+        .groupBy("key")
+        .agg(F.min_by("prefix", F.length("prefix")).alias("cluster"))
+    )
+    named = named.join(clusters, "key")
     per = named.groupBy("cluster").agg(
         F.min("name").alias("cluster_name"), F.count(F.lit(1)).alias("cluster_size")
     )

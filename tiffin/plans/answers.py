@@ -7,8 +7,8 @@ text), it may read no files other than the published model's, and it may not
 call JVM reflection. Accepted queries run together as one union per batch and
 their rows are written by Spark as JSON text; no result passes through the
 driver. A runtime failure in a batch is isolated by rerunning its queries one
-by one, so one bad query never stops the job; each write is interrupted after
-a time limit, so one runaway query cannot hold the job either.
+by one, so one bad query never stops the job. A caller may set a time limit,
+after which a query is interrupted and reported as timed out.
 """
 
 from __future__ import annotations
@@ -61,8 +61,8 @@ def register_model(spark: SparkSession, model_path: str, view: str = "orders_cle
     return set(df.inputFiles())
 
 
-def _short(e: Exception) -> str:
-    return str(e).strip().splitlines()[0] if str(e).strip() else type(e).__name__
+def _message(e: Exception) -> str:
+    return str(e).strip() or type(e).__name__
 
 
 def check_query(spark: SparkSession, text: str, allowed_files: set[str]) -> Checked:
@@ -77,29 +77,36 @@ def check_query(spark: SparkSession, text: str, allowed_files: set[str]) -> Chec
     if _REFLECTION.search(text):
         return Checked(text, key, "rejected", "calls JVM reflection")
     try:
+        # The text must be a query by itself; brackets could complete half of one.
+        spark.sql(f"EXPLAIN {text_to_run}")
         frame = spark.sql(f"SELECT * FROM (\n{text_to_run}\n)")
     except ParseException as e:
-        return Checked(text, key, "rejected", "not a single query: " + _short(e))
+        return Checked(text, key, "rejected", "not a single query: " + _message(e))
     except AnalysisException as e:
-        return Checked(text, key, "failed", _short(e))
+        return Checked(text, key, "failed", _message(e))
     except Exception as e:
-        return Checked(text, key, "failed", _short(e))
+        return Checked(text, key, "failed", _message(e))
     try:
         files = set(frame.inputFiles())
     except Exception as e:
-        return Checked(text, key, "failed", _short(e))
+        return Checked(text, key, "failed", _message(e))
     if not files <= allowed_files:
         return Checked(text, key, "rejected", "reads data outside the published model")
     return Checked(text, key, "ok", None, frame)
 
 
 def _unique_names(names: list[str]) -> list[str]:
-    seen: dict[str, int] = {}
+    """Number repeated names, which Spark compares without regard to case."""
+    taken = {n.lower() for n in names}
+    seen: set[str] = set()
     out = []
-    for n in names:
-        k = seen.get(n, 0)
-        seen[n] = k + 1
-        out.append(n if k == 0 else f"{n}_{k + 1}")
+    for name in names:
+        new, number = name, 1
+        while new.lower() in seen or (number > 1 and new.lower() in taken):
+            number += 1
+            new = f"{name}_{number}"
+        seen.add(new.lower())
+        out.append(new)
     return out
 
 
@@ -151,7 +158,7 @@ def run_texts(
     batch: int = 50,
     view: str = "orders_clean",
     planners: int = 8,
-    timeout_s: float | None = 600.0,
+    timeout_s: float | None = None,
 ) -> list[Checked]:
     """Check and run SQL texts; result rows go to ``results_path`` keyed by sql_key."""
     allowed = register_model(spark, model_path, view)
@@ -167,8 +174,10 @@ def run_texts(
             for c in pending:
                 try:
                     _write([_result_rows(c)], results_path, timeout_s)
+                except TimeoutError as e:
+                    c.status, c.error = "timed_out", str(e)
                 except Exception as e:
-                    c.status, c.error = "failed", _short(e)
+                    c.status, c.error = "failed", _message(e)
         pending.clear()
 
     # Planning happens on the driver; several texts are planned at once.
@@ -188,7 +197,6 @@ def answer_requests(
     with_sql: DataFrame,
     model_path: str,
     results_path: str,
-    status_broadcast_rows: int = 100_000,
 ) -> DataFrame:
     """Per request: sql, sql_key, status, error and the number of result rows.
 
@@ -217,8 +225,6 @@ def answer_requests(
         "result_rows",
         F.when(F.col("status") == "ok", F.coalesce("result_rows", F.lit(0).cast("long"))),
     )
-    if len(checked) <= status_broadcast_rows:
-        status = F.broadcast(status)
     joined = with_sql.join(status.withColumnRenamed("sql", "_sql"), F.col("sql") == F.col("_sql"), "left")
     return joined.select(
         *with_sql.columns,

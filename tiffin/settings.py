@@ -41,8 +41,6 @@ class ModelConfig:
     horizon_days: a next order at most this many days later is a reorder.
     late_over_minutes: deliveries strictly slower than this are late.
     currency_sign / minutes_unit: text removed before numbers are read.
-    master_broadcast_rows: the name master is broadcast to the join only
-        when it has at most this many rows; above it the join shuffles.
     """
 
     cutoff: _dt.date = _dt.date(2026, 5, 31)
@@ -50,7 +48,6 @@ class ModelConfig:
     late_over_minutes: int = 45
     currency_sign: str = "₹"
     minutes_unit: str = "min"
-    master_broadcast_rows: int = 200_000
     date_formats: tuple[str, ...] = field(
         default=("yyyy-M-d", "d/M/yyyy", "MMM d yyyy")
     )
