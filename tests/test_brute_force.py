@@ -131,7 +131,9 @@ def test_csv_round_trip_job_returns_the_stored_rows(spark, odd):
 
 
 def test_forecast_matches_least_squares(spark, odd):
-    facts = order_jobs.order_facts(spark, odd).where(
+    # The forecast's own columns: of loads that tie on time and file, the columns read decide which is kept.
+    used = ["area", "order_month", "order_date", "delivery_minutes"]
+    facts = order_jobs.order_facts(spark, odd, columns=used).where(
         "area IS NOT NULL AND order_date IS NOT NULL AND delivery_minutes IS NOT NULL"
     )
     monthly = defaultdict(dict)

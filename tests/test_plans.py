@@ -59,3 +59,15 @@ def test_profile_is_one_aggregation_over_needed_columns(spark, data_dir):
     assert set(schema.split(",")) == {
         "raw_order_id:string", "raw_order_date:string", "raw_area:string", "raw_amount:string"
     }
+
+
+def test_area_report_reads_only_what_it_uses(spark, data_dir):
+    text = _formatted(order_jobs.lateness_by_area(spark, f"{data_dir}/sf0.001"))
+    loads = next(s for s in _read_schemas(text) if "raw_order_id" in s)
+    assert not {"raw_customer", "raw_amount", "raw_order_date"} & {c.split(":")[0] for c in loads.split(",")}
+
+
+def test_reorder_report_copies_only_keys_dates_and_month(spark, data_dir):
+    text = _formatted(order_jobs.reorder_rate_by_month(spark, f"{data_dir}/sf0.001"))
+    read = {c.split(":")[0] for s in _read_schemas(text) for c in s.split(",")}
+    assert not {"area", "restaurant", "amount_inr", "delivery_minutes", "is_late"} & read

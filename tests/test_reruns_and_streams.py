@@ -22,7 +22,7 @@ def test_delivering_the_same_files_again_changes_nothing(spark, data_dir):
     assert as_bag(once.collect()) == as_bag(twice.collect())
 
 
-def test_merge_takes_the_latest_arrival(spark, data_dir):
+def test_merge_keeps_the_stored_orders(spark, data_dir):
     base = f"{data_dir}/sf0.001"
     loads, drops, aliases = (
         tables.order_loads(spark, base), tables.order_drops(spark, base), tables.name_aliases(spark, base)

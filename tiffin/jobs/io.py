@@ -18,9 +18,13 @@ from tiffin.sources import csvfiles, tables
 from tiffin.sources import drops as drop_source
 
 
-def load_order_drops(spark: SparkSession, base: str) -> DataFrame:
-    """Parse every delivery; set malformed lines aside; append good lines to a raw table."""
-    root = storage.run_folder(spark, "load_order_drops")
+def load_order_drops(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Parse every delivery; set malformed lines aside; append good lines to the stored raw table.
+
+    Below ``target``, each run adds to ``orders_raw`` and ``quarantine`` and
+    reports its number of rows loaded and set aside in ``loads``.
+    """
+    root = target or storage.table_folder(spark, "order_drops")
     drops = tables.order_drops(spark, base)
     lines = storage.snapshot(drop_source.parse_lines(drops))
     lines.where(~F.col("good")).select("drop_id", "file_name", "line_no", "line", "reason").write.mode(
@@ -32,6 +36,11 @@ def load_order_drops(spark: SparkSession, base: str) -> DataFrame:
         F.col("file_name").alias("source_file"),
         F.col("received_at").alias("loaded_at"),
     ).write.mode("append").parquet(f"{root}/orders_raw")
+    lines.agg(
+        F.current_timestamp().alias("loaded_at"),
+        F.count_if("good").alias("rows_loaded"),
+        F.count_if(~F.col("good")).alias("rows_set_aside"),
+    ).write.mode("append").parquet(f"{root}/loads")
     return good.select("drop_id", "line_no", *RAW_TEXT_COLUMNS)
 
 
@@ -52,14 +61,12 @@ def names_missing_from_master(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def upsert_clean_orders(spark: SparkSession, base: str) -> DataFrame:
-    """Merge deliveries into the model and rewrite the stored model; returns it read back."""
-    target = f"{storage.run_folder(spark, 'upsert_clean_orders')}/orders_clean"
+def upsert_clean_orders(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Merge deliveries into the model and replace the stored model; returns it read back."""
     merged = upsert.merged_model(
         tables.order_loads(spark, base), tables.order_drops(spark, base), tables.name_aliases(spark, base)
     )
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    return storage.replace_stored(merged, target or storage.table_folder(spark, "merged_orders"))
 
 
 def csv_round_trip(spark: SparkSession, base: str) -> DataFrame:

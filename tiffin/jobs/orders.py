@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,20 +23,28 @@ def stored_master(spark: SparkSession, base: str) -> DataFrame:
     return storage.snapshot(master.build_master(raw, tables.name_aliases(spark, base)))
 
 
-def clean_model(spark: SparkSession, base: str, config=DEFAULT_CONFIG) -> DataFrame:
-    """The labelled clean model (computes per-customer histories).
+def clean_model(
+    spark: SparkSession, base: str, config=DEFAULT_CONFIG, columns: Sequence[str] = model.FACT_COLUMNS
+) -> DataFrame:
+    """The labelled clean model, or only some ``columns`` and the label (computes per-customer histories).
 
     Names resolve row by row through the alias list, which gives exactly the
     golden names of a master built from the same loads, without building it.
     """
     raw = tables.order_loads(spark, base)
-    return model.clean_orders(raw, None, config, aliases=tables.name_aliases(spark, base))
+    return model.clean_orders(raw, None, config, tables.name_aliases(spark, base), columns)
 
 
-def order_facts(spark: SparkSession, base: str, config=DEFAULT_CONFIG, keep_raw_id: bool = False) -> DataFrame:
+def order_facts(
+    spark: SparkSession,
+    base: str,
+    config=DEFAULT_CONFIG,
+    keep_raw_id: bool = False,
+    columns: Sequence[str] = model.FACT_COLUMNS,
+) -> DataFrame:
     """The clean model's rows without the reorder label, for reports that never use it."""
     raw = tables.order_loads(spark, base)
-    return model.order_facts(raw, None, config, aliases=tables.name_aliases(spark, base), keep_raw_id=keep_raw_id)
+    return model.order_facts(raw, None, config, tables.name_aliases(spark, base), keep_raw_id, columns)
 
 
 def profile_raw_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -83,9 +93,11 @@ def revenue_by_raw_name(spark: SparkSession, base: str) -> DataFrame:
     return reports.revenue_by_raw_name(tables.order_loads(spark, base))
 
 
-def build_restaurant_master(spark: SparkSession, base: str) -> DataFrame:
-    """The name master: every raw spelling with its golden name, listed by golden name."""
-    return master.listed_master(stored_master(spark, base))
+def build_restaurant_master(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Replace the stored name master (every raw spelling with its golden name); returns it listed by golden name."""
+    built = master.build_master(tables.order_loads(spark, base), tables.name_aliases(spark, base))
+    target = target or storage.table_folder(spark, "restaurant_master")
+    return master.listed_master(storage.replace_stored(built, target))
 
 
 def revenue_by_golden_name(spark: SparkSession, base: str) -> DataFrame:
@@ -109,129 +121,136 @@ def data_tests(spark: SparkSession, base: str) -> DataFrame:
     """The four data tests of the clean model (missing ids, duplicate ids, undated orders, unexpected area count); each should be 0."""
     zones = tables.delivery_zones(spark, base)
     expected = zones.select(F.count(F.lit(1))).scalar()
-    return checks.data_tests(order_facts(spark, base), expected)
+    return checks.data_tests(order_facts(spark, base, columns=["order_id", "order_date", "area"]), expected)
 
 
 def unexpected_areas(spark: SparkSession, base: str) -> DataFrame:
     """Areas of the clean model missing from the zone list, and listed zones without orders."""
-    return checks.area_differences(order_facts(spark, base), tables.delivery_zones(spark, base))
+    return checks.area_differences(order_facts(spark, base, columns=["area"]), tables.delivery_zones(spark, base))
+
 
+def quarantine_raw_orders(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Store every failed validation of every raw load, and the loads that pass; returns the failures.
 
-def quarantine_raw_orders(spark: SparkSession, base: str) -> DataFrame:
-    """Every failed validation of every raw load, with its reason, to set aside beside the clean model."""
-    return checks.quarantine(tables.order_loads(spark, base), tables.delivery_zones(spark, base))
+    The tables ``failed`` and ``passed`` below ``target`` are replaced.
+    """
+    target = target or storage.table_folder(spark, "order_quarantine")
+    checked = checks.with_reasons(tables.order_loads(spark, base), tables.delivery_zones(spark, base))
+    storage.replace_stored(checks.passing(checked), f"{target}/passed")
+    return storage.replace_stored(checks.quarantine(checked), f"{target}/failed")
 
 
 def next_order_per_customer(spark: SparkSession, base: str) -> DataFrame:
     """Each clean order with the date of the same customer's next order."""
-    return model.next_orders(order_facts(spark, base, keep_raw_id=True))
+    return model.next_orders(order_facts(spark, base, keep_raw_id=True, columns=["order_id", "customer_id", "order_date"]))
 
 
 def label_repeat_same_restaurant(spark: SparkSession, base: str) -> DataFrame:
     """Each clean order labelled 1 when the customer orders again from the same restaurant within 30 days."""
-    return model.label_same_restaurant(order_facts(spark, base, keep_raw_id=True))
+    return model.label_same_restaurant(order_facts(spark, base, keep_raw_id=True, columns=["order_id", "customer_id", "restaurant", "order_date"]))
 
 
 def reorder_rate_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Share of labelled orders followed by a reorder within 30 days, per order month."""
-    return reports.reorder_rate_by_month(clean_model(spark, base))
+    return reports.reorder_rate_by_month(clean_model(spark, base, columns=["order_month"]))
 
 
 def reorder_rate_by_lateness(spark: SparkSession, base: str) -> DataFrame:
     """Reorder rate after late deliveries against on-time deliveries."""
-    return reports.reorder_rate_by_lateness(clean_model(spark, base))
+    return reports.reorder_rate_by_lateness(clean_model(spark, base, columns=["is_late"]))
 
 
 def lateness_by_area(spark: SparkSession, base: str) -> DataFrame:
     """Mean delivery minutes and late share per area over all clean orders, worst first."""
-    return reports.lateness_by_area(order_facts(spark, base))
+    return reports.lateness_by_area(order_facts(spark, base, columns=["area", "delivery_minutes", "is_late"]))
 
 
 def most_late_areas(spark: SparkSession, base: str) -> DataFrame:
     """The ten areas with the most late deliveries."""
-    return reports.most_late_areas(order_facts(spark, base), 10)
+    return reports.most_late_areas(order_facts(spark, base, columns=["area", "is_late"]), 10)
 
 
 def top_restaurants(spark: SparkSession, base: str) -> DataFrame:
     """The ten restaurants with the highest revenue on the clean model."""
-    return reports.top_restaurants(order_facts(spark, base), 10)
+    return reports.top_restaurants(order_facts(spark, base, columns=["restaurant", "amount_inr"]), 10)
 
 
 def delivery_trend_for_area(spark: SparkSession, base: str, area: str = "Old Mill") -> DataFrame:
     """Orders and mean delivery minutes per month for one area (default 'Old Mill')."""
-    return reports.delivery_trend_for_area(order_facts(spark, base), area)
+    return reports.delivery_trend_for_area(order_facts(spark, base, columns=["area", "order_month", "delivery_minutes"]), area)
 
 
 def delivery_trend_by_area(spark: SparkSession, base: str) -> DataFrame:
     """Orders, mean minutes and late share for every area and month."""
-    return reports.delivery_trend_by_area(order_facts(spark, base))
+    return reports.delivery_trend_by_area(order_facts(spark, base, columns=["area", "order_month", "delivery_minutes", "is_late"]))
 
 
 def reorder_rate_by_area_month(spark: SparkSession, base: str) -> DataFrame:
     """Reorder rate per area and month, to locate where repeat orders drop."""
-    return reports.reorder_rate_by_area_month(clean_model(spark, base))
+    return reports.reorder_rate_by_area_month(clean_model(spark, base, columns=["area", "order_month"]))
 
 
 def late_share_by_restaurant(spark: SparkSession, base: str) -> DataFrame:
     """Orders, mean minutes and late share per golden restaurant."""
-    return reports.late_share_by_restaurant(order_facts(spark, base))
+    return reports.late_share_by_restaurant(order_facts(spark, base, columns=["restaurant", "delivery_minutes", "is_late"]))
 
 
 def revenue_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     """Raw, name-resolved and clean revenue totals side by side."""
     raw = tables.order_loads(spark, base)
+    # All columns are read, so that tied loads are settled exactly as in the clean model.
     return reports.revenue_reconciliation(raw, order_facts(spark, base))
 
 
 def rolling_7day_late_rate_by_area(spark: SparkSession, base: str) -> DataFrame:
     """Late share per area over the trailing seven days ending on each order day."""
-    return reports.rolling_late_rate(order_facts(spark, base), 7)
+    return reports.rolling_late_rate(order_facts(spark, base, columns=["area", "order_date", "is_late"]), 7)
 
 
 def customer_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
     """Monthly retention of customers by the month of their first order."""
-    return customers.retention_cohorts(order_facts(spark, base))
+    return customers.retention_cohorts(order_facts(spark, base, columns=["customer_id", "order_date"]))
 
 
 def reorder_after_first_order_lateness(spark: SparkSession, base: str) -> DataFrame:
     """Reorder rate of new customers whose first order was late against on time."""
-    return customers.first_order_lateness(clean_model(spark, base))
+    return customers.first_order_lateness(clean_model(spark, base, columns=["customer_id", "order_date", "order_id", "is_late"]))
 
 
 def top_customers_by_revenue(spark: SparkSession, base: str) -> DataFrame:
     """The ten customers with the highest clean revenue."""
-    return customers.top_customers(order_facts(spark, base), 10)
+    return customers.top_customers(order_facts(spark, base, columns=["customer_id", "amount_inr"]), 10)
 
 
 def customer_lifetime_summary(spark: SparkSession, base: str) -> DataFrame:
     """One row per customer: orders, first and last order, revenue, late orders and whether they stopped before the cutoff."""
-    return customers.lifetime_summary(order_facts(spark, base))
+    return customers.lifetime_summary(order_facts(spark, base, columns=["customer_id", "order_date", "amount_inr", "is_late"]))
 
 
 def order_gap_distribution(spark: SparkSession, base: str) -> DataFrame:
     """Number of consecutive-order pairs per gap in days."""
-    return customers.gap_distribution(model.next_orders(order_facts(spark, base, keep_raw_id=True)))
+    return customers.gap_distribution(model.next_orders(order_facts(spark, base, keep_raw_id=True, columns=["order_id", "customer_id", "order_date"])))
 
 
 def orders_per_customer_histogram(spark: SparkSession, base: str) -> DataFrame:
     """Number of customers per number of orders placed."""
-    return customers.orders_per_customer(order_facts(spark, base))
+    return customers.orders_per_customer(order_facts(spark, base, columns=["customer_id"]))
 
 
 def delivery_minutes_quantiles_by_area(spark: SparkSession, base: str) -> DataFrame:
     """Exact median and 90th percentile of delivery minutes per area."""
-    out = stats.exact_quantiles(order_facts(spark, base), "area", "delivery_minutes")
+    out = stats.exact_quantiles(order_facts(spark, base, columns=["area", "delivery_minutes"]), "area", "delivery_minutes")
     return out.select("area", "n", F.col("p50").cast("int"), F.col("p90").cast("int"))
 
 
 def approx_delivery_quantiles_by_area(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median and 90th percentile of delivery minutes per area from a mergeable sketch."""
-    return stats.approx_quantiles(order_facts(spark, base), "area", "delivery_minutes")
+    return stats.approx_quantiles(order_facts(spark, base, columns=["area", "delivery_minutes"]), "area", "delivery_minutes")
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Orders and an HLL-sketch estimate of distinct customers per month."""
-    return stats.approx_distinct_by(order_facts(spark, base), "order_month", "customer_id")
+    return stats.approx_distinct_by(order_facts(spark, base, columns=["order_month", "customer_id"]), "order_month", "customer_id")
 
 
 def approx_frequent_restaurant_names(spark: SparkSession, base: str) -> DataFrame:
@@ -243,7 +262,7 @@ def approx_frequent_restaurant_names(spark: SparkSession, base: str) -> DataFram
 
 def forecast_area_delivery_minutes(spark: SparkSession, base: str) -> DataFrame:
     """Straight-line monthly trend of mean delivery minutes per area and its forecast for July 2026."""
-    clean = order_facts(spark, base).where(
+    clean = order_facts(spark, base, columns=["area", "order_date", "delivery_minutes"]).where(
         F.col("area").isNotNull()
         & F.col("order_date").isNotNull()
         & F.col("delivery_minutes").isNotNull()
@@ -260,27 +279,27 @@ def cluster_restaurant_spellings(spark: SparkSession, base: str) -> DataFrame:
 
 def predict_reorder(spark: SparkSession, base: str) -> DataFrame:
     """Probability of a 30-day reorder for labelled orders of March to May 2026, from a model fitted on earlier orders."""
-    return learn.predict_reorder(clean_model(spark, base))
+    return learn.predict_reorder(clean_model(spark, base, columns=["order_id", "customer_id", "order_date", "area", "amount_inr", "delivery_minutes", "is_late"]))
 
 
 def reorder_rate_by_restaurant(spark: SparkSession, base: str) -> DataFrame:
     """Orders and 30-day reorder rate per golden restaurant, lowest rate first."""
-    return reports.reorder_rate_by_restaurant(clean_model(spark, base))
+    return reports.reorder_rate_by_restaurant(clean_model(spark, base, columns=["restaurant"]))
 
 
 def area_month_slowdown(spark: SparkSession, base: str) -> DataFrame:
     """Mean delivery minutes per area and month with the change from the area's previous month."""
-    return reports.area_month_slowdown(order_facts(spark, base))
+    return reports.area_month_slowdown(order_facts(spark, base, columns=["area", "order_month", "delivery_minutes"]))
 
 
 def late_rate_by_restaurant_area(spark: SparkSession, base: str) -> DataFrame:
     """Orders, mean minutes and late share per golden restaurant and area."""
-    return reports.late_rate_by_restaurant_area(order_facts(spark, base))
+    return reports.late_rate_by_restaurant_area(order_facts(spark, base, columns=["restaurant", "area", "delivery_minutes", "is_late"]))
 
 
 def reorder_rate_by_late_streak(spark: SparkSession, base: str) -> DataFrame:
     """Reorder rate by the number of consecutive all-late order days before the order's day."""
-    return customers.reorder_rate_by_late_streak(clean_model(spark, base))
+    return customers.reorder_rate_by_late_streak(clean_model(spark, base, columns=["customer_id", "order_date", "is_late"]))
 
 
 def new_spellings_by_file(spark: SparkSession, base: str) -> DataFrame:

@@ -4,6 +4,6 @@ SELECT raw_order_id, raw_order_date, raw_customer, raw_area, raw_restaurant_name
 FROM order_loads WHERE raw_order_id IS NOT NULL
 QUALIFY row_number() OVER (
   PARTITION BY raw_order_id
-  ORDER BY loaded_at NULLS LAST, raw_order_date NULLS FIRST, raw_customer NULLS FIRST,
+  ORDER BY loaded_at NULLS LAST, source_file NULLS FIRST, raw_order_date NULLS FIRST, raw_customer NULLS FIRST,
            raw_area NULLS FIRST, raw_restaurant_name NULLS FIRST, raw_amount NULLS FIRST,
-           raw_delivery_time NULLS FIRST, source_file NULLS FIRST) = 1
+           raw_delivery_time NULLS FIRST) = 1

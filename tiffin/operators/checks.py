@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.functions import parsing as P
-from tiffin.settings import DEFAULT_CONFIG
+from tiffin.settings import DEFAULT_CONFIG, RAW_LOAD_COLUMNS
 
 TEST_COLUMNS = (
     "test_missing_ids",
@@ -59,22 +59,20 @@ def area_differences(clean: DataFrame, zones: DataFrame) -> DataFrame:
     ).where(~(F.col("listed") & (F.col("orders") > 0)))
 
 
-def quarantine(raw: DataFrame, zones: DataFrame, config=DEFAULT_CONFIG) -> DataFrame:
-    """One row per raw row and failed check, with the reason.
+def with_reasons(raw: DataFrame, zones: DataFrame, config=DEFAULT_CONFIG) -> DataFrame:
+    """Every raw row with ``reasons``, the list of checks that it fails.
 
     Reasons: missing_id, missing_name, bad_date, bad_amount (text present but
     unreadable), bad_minutes (same), unknown_area (normalised area NULL or not
-    a listed zone). Rows that pass every check give nothing.
+    a listed zone).
     """
     names = zones.select(F.col("zone_name").alias("_zone")).distinct()
-    area = P.normalize_area("raw_area")
     checked = raw.select(
-        "raw_order_id", "source_file", "loaded_at", "raw_restaurant_name",
-        "raw_amount", "raw_delivery_time",
+        *RAW_LOAD_COLUMNS,
         P.parse_date("raw_order_date", config.date_formats).alias("_date"),
         P.parse_amount("raw_amount", config.currency_sign).alias("_amount"),
         P.parse_minutes("raw_delivery_time", config.minutes_unit).alias("_minutes"),
-        area.alias("_area"),
+        P.normalize_area("raw_area").alias("_area"),
     ).join(names, F.col("_area") == F.col("_zone"), "left")
     reasons = F.array(
         F.when(F.col("raw_order_id").isNull(), F.lit("missing_id")),
@@ -84,7 +82,14 @@ def quarantine(raw: DataFrame, zones: DataFrame, config=DEFAULT_CONFIG) -> DataF
         F.when(F.col("raw_delivery_time").isNotNull() & F.col("_minutes").isNull(), F.lit("bad_minutes")),
         F.when(F.col("_zone").isNull(), F.lit("unknown_area")),
     )
-    return checked.select(
-        "raw_order_id", "source_file", "loaded_at",
-        F.explode(F.filter(reasons, lambda r: r.isNotNull())).alias("reason"),
-    )
+    return checked.select(*RAW_LOAD_COLUMNS, F.array_compact(reasons).alias("reasons"))
+
+
+def quarantine(checked: DataFrame) -> DataFrame:
+    """One row per raw row and failed check; rows that pass every check give nothing."""
+    return checked.select("raw_order_id", "source_file", "loaded_at", F.explode("reasons").alias("reason"))
+
+
+def passing(checked: DataFrame) -> DataFrame:
+    """The raw rows that pass every check."""
+    return checked.where(F.size("reasons") == 0).drop("reasons")

@@ -24,18 +24,14 @@ def exact_quantiles(
 
     ``n`` counts non-NULL values; quantiles are NULL when n is 0.
     """
-    base = df.select(group, value)
-    counts = base.groupBy(group).agg(F.count(value).alias("n"))
-    hist = (
-        base.where(F.col(value).isNotNull())
-        .groupBy(group, value)
-        .agg(F.count(F.lit(1)).alias("_k"))
-    )
+    # NULL stays in the histogram with a count of 0, so groups without values are kept.
+    hist = df.groupBy(group, value).agg(F.count(value).alias("_k"))
     w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     hist = hist.withColumn("_cum", F.sum("_k").over(w))
     w_n = Window.partitionBy(group)
     hist = hist.withColumn("_n", F.sum("_k").over(w_n))
-    picks = hist.groupBy(group).agg(
+    return hist.groupBy(group).agg(
+        F.max("_n").alias("n"),
         *[
             # q * n compared in exact integer arithmetic on a 1e6 scale.
             F.min(
@@ -45,11 +41,8 @@ def exact_quantiles(
                 )
             ).alias(name)
             for name, q in qs
-        ]
+        ],
     )
-    picks = picks.withColumnRenamed(group, "_g")
-    joined = counts.join(picks, counts[group].eqNullSafe(picks["_g"]), "left")
-    return joined.select(group, "n", *[F.col(name) for name, _ in qs])
 
 
 def approx_quantiles(

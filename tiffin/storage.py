@@ -7,9 +7,11 @@ read from the session; nothing here falls back to a machine-local path.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,6 +36,32 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/tiffin/{job}/{uuid.uuid4().hex}"
 
 
+def table_folder(spark: SparkSession, name: str) -> str:
+    """The folder of a stored table that later runs replace or add to."""
+    return f"{shared_root(spark)}/tiffin/tables/{name}"
+
+
+def replace_stored(df: DataFrame, table: str) -> DataFrame:
+    """Make ``df`` the content of a stored table and return the stored rows.
+
+    Each call writes a new folder and then names it in the table's list of
+    versions. A crash in between leaves the old content in place, and readers
+    of an older version keep their files.
+    """
+    spark = df.sparkSession
+    path = f"{table}/data/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    version = spark.range(1).select(F.lit(time.time_ns()).alias("stored_at"), F.lit(path).alias("path"))
+    version.coalesce(1).write.mode("append").parquet(f"{table}/versions")
+    return spark.read.parquet(path)
+
+
+def read_stored(spark: SparkSession, table: str) -> DataFrame:
+    """The newest content of a table written by ``replace_stored``."""
+    newest = spark.read.parquet(f"{table}/versions").orderBy(F.desc("stored_at")).first()
+    return spark.read.parquet(newest.path)
+
+
 def snapshot(df: DataFrame) -> DataFrame:
     """Freeze a DataFrame into the shared folder as Parquet and cut its lineage.
 

@@ -7,7 +7,7 @@ timestamps of the first and the latest micro-batch that carried the id
 restored when a batch is replayed). In update mode each batch reports the ids
 it touched; an id is new when both timestamps are this batch's, and only then
 is its earliest row written. Everything runs in the JVM; state holds one row
-per id ever seen (use the RocksDB state store provider for large id spaces).
+per id ever seen, on the executors' disks (RocksDB) rather than in their memory.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tiffin.streaming.common import LOADS_SCHEMA
 
 _COLUMNS = list(LOADS_SCHEMA.names)
-_REST = [c for c in _COLUMNS if c not in ("raw_order_id", "loaded_at")]
+_REST = ["source_file", *(c for c in _COLUMNS if c not in ("raw_order_id", "source_file", "loaded_at"))]
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def first_load_updates(loads: DataFrame) -> DataFrame:
@@ -65,4 +67,11 @@ def start_dedup(loads: DataFrame, output: str, checkpoint: str, available_now: b
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    # A query keeps the settings it was started with, so the session gets its own back.
+    conf = loads.sparkSession.conf
+    before = conf.get(_PROVIDER)
+    conf.set(_PROVIDER, _ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        conf.set(_PROVIDER, before)
