@@ -13,6 +13,7 @@ from tiffin.plans import publish
 from tiffin.settings import CSV_HEADER, RAW_TEXT_COLUMNS
 from tiffin.sources import csvfiles
 from tiffin.sources import drops as D
+from tiffin.storage import read_stored
 
 T0 = dt.datetime(2026, 7, 2, 9, 0)
 STD = ",".join(CSV_HEADER)
@@ -115,7 +116,7 @@ def test_publish_writes_only_when_tests_pass(spark, scratch_dir):
     target = f"{scratch_dir}/published"
     ok = publish.publish_checked(_clean(spark), 2, target)
     assert ok.published and ok.tests == {c: 0 for c in TEST_COLUMNS}
-    assert spark.read.parquet(target).count() == 2
+    assert read_stored(spark, target).count() == 2
     before = sorted(os.listdir(target))
     bad = publish.publish_checked(_clean(spark), 3, target)
     assert not bad.published and bad.tests["test_unexpected_areas"] == -1

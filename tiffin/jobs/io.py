@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tiffin import storage
 from tiffin.jobs.orders import clean_model, stored_master
 from tiffin.operators import assistant as A
-from tiffin.plans import answers, publish, rebuild, upsert
-from tiffin.settings import DEFAULT_CONFIG, RAW_TEXT_COLUMNS
-
+from tiffin.operators import reports
+from tiffin.operators.model import FACT_COLUMNS
+from tiffin.plans import answers, nightly, publish, rebuild, restate, upsert
+from tiffin.settings import RAW_TEXT_COLUMNS
 from tiffin.sources import csvfiles, tables
 from tiffin.sources import drops as drop_source
 
@@ -161,3 +162,50 @@ def sql_outcome_by_model(spark: SparkSession, base: str) -> DataFrame:
     replies = A.with_sql(A.parse_replies(tables.model_requests(spark, base)))
     answered = answers.answer_requests(spark, replies, model_path, f"{root}/results")
     return answers.outcomes_by(answered, "model")
+
+
+def rehearsed_questions(spark: SparkSession, base: str, least_tries: int = 5) -> DataFrame:
+    """Questions each model can be trusted with: asked often enough, and its SQL ran every time."""
+    root = storage.run_folder(spark, "rehearsed_questions")
+    model_path = _model_copy(spark, base, root)
+    replies = A.with_sql(A.parse_replies(tables.model_requests(spark, base))).select("question", "model", "sql")
+    return A.rehearsed(answers.answer_requests(spark, replies, model_path, f"{root}/results"), least_tries)
+
+
+def reports_from_published_model(spark: SparkSession, base: str, published: str | None = None) -> DataFrame:
+    """The three analyst reports from the files of a published model.
+
+    ``published`` is the Parquet folder of a model published earlier. Without it,
+    the model is built and published first.
+    """
+    if published is None:
+        published = _model_copy(spark, base, storage.run_folder(spark, "reports_from_published_model"))
+    return reports.analyst_reports(spark.read.parquet(published))
+
+
+def restate_reports_after_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """How deliveries change months already reported: orders added, removed, changed or relabelled, and both reorder rates.
+
+    Where stored loads of one order disagree, the version before the deliveries
+    uses the latest, so that only deliveries make a difference.
+    """
+    loads, aliases = tables.order_loads(spark, base), tables.name_aliases(spark, base)
+    columns = [*FACT_COLUMNS, "_raw_id"]
+    named = loads.where(F.col("raw_restaurant_name").isNotNull()).withColumnRenamed("loaded_at", "arrived_at")
+    before = upsert.latest_model(named, aliases, columns=columns)
+    after = upsert.merged_model(loads, tables.order_drops(spark, base), aliases, columns=columns)
+    return restate.restated_months(before, after)
+
+
+def process_order_deliveries(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """The nightly run: check, load and merge delivered files, test, publish and report; one outcome per file.
+
+    ``root`` names the folder whose tables earlier runs filled; without it, a new one is begun.
+    """
+    return nightly.process_deliveries(
+        tables.order_loads(spark, base),
+        tables.order_drops(spark, base),
+        tables.name_aliases(spark, base),
+        tables.delivery_zones(spark, base),
+        root or storage.run_folder(spark, "process_order_deliveries"),
+    )

@@ -305,3 +305,35 @@ def reorder_rate_by_late_streak(spark: SparkSession, base: str) -> DataFrame:
 def new_spellings_by_file(spark: SparkSession, base: str) -> DataFrame:
     """Per load file: rows, spellings, spellings first seen in that file and their rows."""
     return profile.new_spellings_by_file(tables.order_loads(spark, base))
+
+
+def master_coverage_by_file(spark: SparkSession, base: str) -> DataFrame:
+    """Per load file: rows, rows whose spelling the earlier name master resolves, and rows it would drop."""
+    return master.coverage_by_file(tables.order_loads(spark, base), tables.name_master(spark, base))
+
+
+def refresh_restaurant_master(spark: SparkSession, base: str, stored: str | None = None) -> DataFrame:
+    """Replace the stored name master with one built from the current loads; returns what changed.
+
+    ``stored`` names a master that an earlier run stored. Without it, the
+    folder's ``name_master`` is the one to compare with, and the new master goes
+    to the shared folder.
+    """
+    old = storage.read_stored(spark, stored) if stored else tables.name_master(spark, base)
+    counted = storage.snapshot(
+        master.counted_master(tables.order_loads(spark, base), tables.name_aliases(spark, base))
+    )
+    target = stored or storage.table_folder(spark, "restaurant_master")
+    storage.replace_stored(counted.select("source_name", "golden_name"), target)
+    return master.master_changes(old, counted)
+
+
+def lateness_against_promise(spark: SparkSession, base: str) -> DataFrame:
+    """Orders per area that kept or missed their own promised time, with the reorder rate after each."""
+    clean = clean_model(spark, base, columns=["order_id", "area", "delivery_minutes", "is_late"])
+    return reports.lateness_against_promise(clean, tables.order_promises(spark, base))
+
+
+def explain_reorder_drop(spark: SparkSession, base: str) -> DataFrame:
+    """Each month's change in reorder rate, split by area and lateness into changed shares and changed return rates."""
+    return reports.reorder_change_effects(clean_model(spark, base, columns=["order_month", "area", "is_late"]))

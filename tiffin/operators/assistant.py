@@ -194,3 +194,14 @@ def answer_consistency(with_sql_df: DataFrame) -> DataFrame:
         F.count_distinct(F.when(has_text, sql)).alias("distinct_sql"),
         F.count(F.when(~has_text | ~starts_with_query(sql), 1)).alias("no_sql"),
     )
+
+
+def rehearsed(answered: DataFrame, least_tries: int = 5) -> DataFrame:
+    """Per normalised question and model: tries, tries whose SQL ran, and whether to ``keep`` the pair.
+
+    A pair is kept when it was tried often enough and its SQL ran every time.
+    """
+    counted = answered.groupBy(question_key("question").alias("question_norm"), "model").agg(
+        F.count(F.lit(1)).alias("tries"), F.count_if(F.col("status") == "ok").alias("runs")
+    )
+    return counted.withColumn("keep", (F.col("tries") >= least_tries) & (F.col("runs") == F.col("tries")))

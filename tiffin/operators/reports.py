@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin import storage
 from tiffin.functions.parsing import normalize_area, parse_amount, round_half_away
 from tiffin.operators.master import resolve_names
 from tiffin.settings import DEFAULT_CONFIG, LATE_LABEL, ON_TIME_LABEL
@@ -277,3 +278,92 @@ def late_rate_by_restaurant_area(clean: DataFrame) -> DataFrame:
         round_half_away(F.avg("delivery_minutes"), 1).alias("avg_delivery_min"),
         _pct(F.avg("is_late")).alias("late_pct"),
     )
+
+
+def lateness_against_promise(clean: DataFrame, promises: DataFrame) -> DataFrame:
+    """Orders per area by whether their own promised time was kept, and how customers return.
+
+    ``late_orders`` counts those over the fixed limit, for comparison. An order
+    without a promise, or with unknown minutes, is ``unknown``.
+    """
+    promised = promises.select(F.col("order_id").alias("_promised_id"), "promised_minutes")
+    over = F.col("delivery_minutes") - F.col("promised_minutes")
+    return (
+        clean.join(promised, F.col("order_id") == F.col("_promised_id"), "left")
+        .groupBy("area", F.when(over > 0, "missed").when(over <= 0, "kept").otherwise("unknown").alias("promise"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count_if(F.col("is_late") == 1).alias("late_orders"),
+            round_half_away(F.avg(over), 1).alias("avg_minutes_over"),
+            _pct(F.avg("reordered_within_30_days")).alias("reorder_rate_pct"),
+        )
+    )
+
+
+def analyst_reports(clean: DataFrame) -> DataFrame:
+    """The monthly and late-delivery reorder rates and the lateness per area, as one long table.
+
+    ``orders`` counts the rows behind ``pct``: labelled orders for reorder
+    rates, all orders for areas.
+    """
+    no_minutes = F.lit(None).cast("double")
+
+    def rates(rows: DataFrame, report: str, group: F.Column, flag: str, minutes: F.Column) -> DataFrame:
+        found = rows.groupBy(group.alias("group_value")).agg(
+            F.count(F.lit(1)).alias("orders"), _pct(F.avg(flag)).alias("pct"), minutes.alias("avg_delivery_min")
+        )
+        return found.select(F.lit(report).alias("report"), "*")
+
+    labelled, reordered = _labelled(clean), "reordered_within_30_days"
+    by_month = rates(labelled, "reorder_rate_by_month", F.col("order_month"), reordered, F.first(no_minutes))
+    by_lateness = rates(labelled, "reorder_rate_by_lateness", delivery_group(), reordered, F.first(no_minutes))
+    mean_minutes = round_half_away(F.avg("delivery_minutes"), 1)
+    by_area = rates(clean, "lateness_by_area", F.col("area"), "is_late", mean_minutes)
+    return by_month.unionByName(by_lateness).unionByName(by_area)
+
+
+def reorder_change_effects(clean: DataFrame) -> DataFrame:
+    """Each month's change in reorder rate since the earliest month, split by area and lateness.
+
+    ``share_effect`` is the part due to a group's changed share of the orders,
+    ``rate_effect`` the part due to its customers returning more or less often;
+    both in percentage points. A month's effects add up to its whole change.
+    Orders are counted once; the rest works on one row per month and group.
+    """
+    counts = storage.snapshot(
+        _labelled(clean)
+        .where(F.col("order_month").isNotNull())
+        .groupBy("order_month", "area", delivery_group().alias("delivery"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("reordered_within_30_days").alias("again"))
+    )
+    by_month = counts.groupBy("order_month").agg(F.sum("n").alias("n"), F.sum("again").alias("again"))
+    months = by_month.agg(F.array_sort(F.collect_list(F.struct("order_month", "n", "again")))).scalar()
+    groups = counts.groupBy("area", "delivery").agg(
+        F.map_from_entries(F.collect_list(F.struct("order_month", F.struct("n", "again")))).alias("_seen")
+    )
+    pairs = (
+        groups.withColumn("_months", months)
+        .withColumn("_first", F.try_element_at("_months", F.lit(1)))
+        .withColumn("_month", F.explode(F.slice("_months", 2, F.greatest(F.size("_months") - 1, F.lit(0)))))
+        .withColumn("_now", F.try_element_at("_seen", F.col("_month.order_month")))
+        .withColumn("_then", F.try_element_at("_seen", F.col("_first.order_month")))
+        .where(F.col("_now").isNotNull() | F.col("_then").isNotNull())
+    )
+
+    def share(group: str, month: str) -> F.Column:
+        return F.coalesce(F.col(f"{group}.n") / F.col(f"{month}.n"), F.lit(0.0))
+
+    def rate(counted: str) -> F.Column:
+        return F.col(f"{counted}.again") / F.col(f"{counted}.n")
+
+    s, s0 = share("_now", "_month"), share("_then", "_first")
+    r, r0 = F.coalesce(rate("_now"), rate("_then")), F.coalesce(rate("_then"), rate("_now"))
+    overall = (rate("_month") + rate("_first")) / 2
+    return pairs.select(
+        F.col("_month.order_month").alias("order_month"),
+        "area",
+        "delivery",
+        F.coalesce("_now.n", F.lit(0)).cast("long").alias("orders"),
+        (100 * (s - s0) * ((r + r0) / 2 - overall)).alias("share_effect"),
+        (100 * (r - r0) * (s + s0) / 2).alias("rate_effect"),
+    )

@@ -41,13 +41,14 @@ def publish_checked(
     clean: DataFrame,
     expected_areas: int,
     target: str,
-    partition_by: str | None = None,
     frozen: bool = False,
 ) -> PublishOutcome:
     """Test a frozen snapshot of the model, and write that same snapshot only if all pass.
 
     The snapshot lives in the shared checkpoint folder, so the tested rows and
-    the written rows are the same even when tasks are retried. When a test
+    the written rows are the same even when tasks are retried. The new model is
+    written beside the old one, which ``storage.read_stored`` returns until the
+    new one is complete. When a test
     fails nothing is written and the target keeps whatever it held. Pass
     ``frozen=True`` when ``clean`` is already a snapshot.
     """
@@ -56,10 +57,7 @@ def publish_checked(
     tests = {c: row[c] for c in TEST_COLUMNS}
     passed = all(v == 0 for v in tests.values())
     if passed:
-        writer = snap.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(target)
+        storage.replace_stored(snap, target)
     return PublishOutcome(tests, passed, target)
 
 

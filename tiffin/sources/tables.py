@@ -22,6 +22,14 @@ def name_aliases(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "name_aliases")
 
 
+def name_master(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "name_master")
+
+
+def order_promises(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "order_promises")
+
+
 def delivery_zones(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "delivery_zones")
 

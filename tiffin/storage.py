@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,12 @@ def table_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tiffin/tables/{name}"
 
 
+def _add_version(spark: SparkSession, table: str, path: str) -> None:
+    """Name a complete folder in the table's list of versions; only then do readers see it."""
+    version = spark.range(1).select(F.lit(time.time_ns()).alias("stored_at"), F.lit(path).alias("path"))
+    version.coalesce(1).write.mode("append").parquet(f"{table}/versions")
+
+
 def replace_stored(df: DataFrame, table: str) -> DataFrame:
     """Make ``df`` the content of a stored table and return the stored rows.
 
@@ -51,8 +58,7 @@ def replace_stored(df: DataFrame, table: str) -> DataFrame:
     spark = df.sparkSession
     path = f"{table}/data/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    version = spark.range(1).select(F.lit(time.time_ns()).alias("stored_at"), F.lit(path).alias("path"))
-    version.coalesce(1).write.mode("append").parquet(f"{table}/versions")
+    _add_version(spark, table, path)
     return spark.read.parquet(path)
 
 
@@ -62,6 +68,25 @@ def read_stored(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(newest.path)
 
 
+def add_batch(parts: dict[str, DataFrame], table: str) -> None:
+    """Add one batch of several named parts to a table; readers see all parts or none."""
+    path = f"{table}/data/{uuid.uuid4().hex}"
+    for name, df in parts.items():
+        df.write.parquet(f"{path}/{name}")
+    _add_version(next(iter(parts.values())).sparkSession, table, path)
+
+
+def read_batches(spark: SparkSession, table: str, part: str) -> DataFrame | None:
+    """One part of every batch that ``add_batch`` completed, or None before the first."""
+    try:
+        versions = spark.read.parquet(f"{table}/versions")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return spark.read.parquet(*(f"{r.path}/{part}" for r in versions.collect()))
+
+
 def snapshot(df: DataFrame) -> DataFrame:
     """Freeze a DataFrame into the shared folder as Parquet and cut its lineage.
 
