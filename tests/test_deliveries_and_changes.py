@@ -15,7 +15,8 @@ from tiffin.operators import assistant, master, reports
 from tiffin.plans import nightly, restate
 from tiffin.settings import LATE_LABEL, ON_TIME_LABEL
 from tiffin.storage import read_batches, read_stored
-from tiffin.streaming.common import DROPS_SCHEMA, LOADS_SCHEMA
+from tiffin.streaming import deliveries
+from tiffin.streaming.common import DROPS_SCHEMA, LOADS_SCHEMA, drain, parquet_stream
 
 HEADER = "Order ID,Order Date,Customer,Area,Restaurant Name,Amount,Delivery Time"
 
@@ -215,3 +216,20 @@ def test_nightly_run(spark, scratch_dir):
     assert read_stored(spark, f"{root}/orders_clean").count() == 3
     assert read_stored(spark, f"{root}/data_tests").first().published is False
     assert read_stored(spark, f"{root}/reports/lateness_by_area").count() == 2
+
+
+def test_stream_loads_each_name_once_across_restarts(spark, scratch_dir):
+    root = f"{scratch_dir}/delivery_stream"
+    at = lambda day: dt.datetime(2026, 7, day)
+    # Made-up deliveries: x.csv comes twice at first and once more later; the last round brings nothing new.
+    rounds = [
+        [(2, "x.csv", at(2), f"{HEADER}\n{_line('B')}\nshort"), (1, "x.csv", at(3), f"{HEADER}\n{_line('C')}")],
+        [(3, "x.csv", at(4), f"{HEADER}\n{_line('D')}"), (4, "y.csv", at(4), f"{HEADER}\n{_line('E')}")],
+        [(5, "y.csv", at(5), f"{HEADER}\n{_line('F')}")],
+    ]
+    for arrived in rounds:
+        spark.createDataFrame(arrived, DROPS_SCHEMA).write.mode("append").parquet(f"{root}/landing")
+        stream = parquet_stream(spark, f"{root}/landing", DROPS_SCHEMA)
+        drain(deliveries.start_loading(stream, f"{root}/out", f"{root}/bad", f"{root}/checkpoint"))
+    assert {(r.drop_id, r.raw_order_id) for r in spark.read.parquet(f"{root}/out").collect()} == {(2, "B"), (4, "E")}
+    assert [r.line for r in spark.read.parquet(f"{root}/bad").collect()] == ["short"]

@@ -4,7 +4,8 @@ Each distinct SQL text is planned once. A text runs only if it is a single
 read-only query: it must still parse and resolve when wrapped as
 ``SELECT * FROM (<text>)`` (which rejects INSERT, DROP and multi-statement
 text), it may read no files other than the published model's, and it may not
-call JVM reflection. Accepted queries run together as one union per batch and
+call JVM reflection. It runs in a session of its own, where the model is the only
+temporary view. Accepted queries run together as one union per batch and
 their rows are written by Spark as JSON text; no result passes through the
 driver. A runtime failure in a batch is isolated by rerunning its queries one
 by one, so one bad query never stops the job. A caller may set a time limit,
@@ -21,6 +22,7 @@ from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import DataFrame, SparkSession
@@ -160,14 +162,16 @@ def run_texts(
     planners: int = 8,
     timeout_s: float | None = None,
 ) -> list[Checked]:
-    """Check and run SQL texts; result rows go to ``results_path`` keyed by sql_key."""
-    allowed = register_model(spark, model_path, view)
+    """Check and run SQL texts; result rows go to ``results_path`` keyed by sql_key.
+
+    Texts are planned and run ``batch`` at a time, and their plans are dropped
+    before the next ones are read.
+    """
+    session = spark.newSession()
+    allowed = register_model(session, model_path, view)
     checked: list[Checked] = []
-    pending: list[Checked] = []
 
-    def flush() -> None:
-        if not pending:
-            return
+    def run(pending: list[Checked]) -> None:
         try:
             _write([_result_rows(c) for c in pending], results_path, timeout_s)
         except Exception:
@@ -178,17 +182,16 @@ def run_texts(
                     c.status, c.error = "timed_out", str(e)
                 except Exception as e:
                     c.status, c.error = "failed", _message(e)
-        pending.clear()
 
     # Planning happens on the driver; several texts are planned at once.
     with ThreadPoolExecutor(max_workers=planners) as pool:
-        for c in pool.map(lambda t: check_query(spark, t, allowed), texts):
-            checked.append(c)
-            if c.status == "ok":
-                pending.append(c)
-                if len(pending) >= batch:
-                    flush()
-    flush()
+        for group in batched(texts, batch):
+            planned = list(pool.map(lambda t: check_query(session, t, allowed), group))
+            if accepted := [c for c in planned if c.status == "ok"]:
+                run(accepted)
+            for c in planned:
+                c.frame = None
+            checked += planned
     return checked
 
 

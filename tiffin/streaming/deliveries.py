@@ -1,60 +1,43 @@
 """Load delivered CSV files as they arrive, each file name once.
 
-The first delivery of a name (earliest receipt, then smallest id) is kept
-in checkpointed keyed state; later deliveries of the same name are skipped.
-Kept files are split into lines with the same built-in parser as the batch
-loader. Each micro-batch writes its good lines and its malformed lines into
-folders named by batch id, replaced on replay, so restarts never duplicate.
+Of each name, the first delivery counts (earliest receipt, then smallest id);
+later ones are skipped. Which names are loaded is kept beside the stream's
+checkpoint, one small table per micro-batch, so file texts are only read to be
+split into lines. Each micro-batch writes its good lines, its malformed lines
+and its names into folders named by batch id, replaced on replay, so restarts
+never duplicate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tiffin.settings import RAW_TEXT_COLUMNS
 from tiffin.sources import drops as drop_source
-from tiffin.streaming.common import DROPS_SCHEMA
-
-_STATE = "loaded boolean"
-
-
-def first_deliveries(drops: DataFrame) -> DataFrame:
-    """Streaming deliveries reduced to the first delivery of every file name."""
-    columns = list(DROPS_SCHEMA.names)
 
-    # Defined here so it is shipped to Python workers by value: workers need
-    # only pandas, not this package.
-    def first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            for _ in batches:
-                pass
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if rows.empty:
-            return
-        state.update((True,))
-        yield rows.sort_values(["received_at", "drop_id"], kind="mergesort").head(1)[columns]
 
-    return drops.groupBy("file_name").applyInPandasWithState(
-        first_delivery,
-        outputStructType=DROPS_SCHEMA,
-        stateStructType=_STATE,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+def first_deliveries(drops: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """``file_name`` and ``drop_id`` of the first delivery of every name that is not ``loaded`` yet."""
+    firsts = drops.groupBy("file_name").agg(F.min(F.struct("received_at", "drop_id")).alias("_first"))
+    if loaded is not None:
+        firsts = firsts.join(loaded.select("file_name"), "file_name", "left_anti")
+    return firsts.select("file_name", "_first.drop_id")
 
 
 def start_loading(drops: DataFrame, output: str, quarantine: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Parse newly kept files; good lines to ``output``, malformed ones to ``quarantine``."""
+    """Parse the first delivery of each name; good lines to ``output``, malformed ones to ``quarantine``."""
+    names = f"{checkpoint}/loaded_names"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lines = drop_source.parse_lines(batch).persist()
+        spark = batch.sparkSession
+        chosen = f"{names}/batch={batch_id}"
+        # A replayed batch must not see its own names.
+        loaded = spark.read.parquet(names).where(F.col("batch") < batch_id) if batch_id else None
+        first_deliveries(batch, loaded).write.mode("overwrite").parquet(chosen)
+        kept = batch.join(spark.read.parquet(chosen).select("drop_id"), "drop_id", "left_semi")
+        lines = drop_source.parse_lines(kept).persist()
         lines.where("good").select("drop_id", "line_no", *RAW_TEXT_COLUMNS).write.mode("overwrite").parquet(
             f"{output}/batch={batch_id}"
         )
@@ -63,11 +46,7 @@ def start_loading(drops: DataFrame, output: str, quarantine: str, checkpoint: st
         ).parquet(f"{quarantine}/batch={batch_id}")
         lines.unpersist()
 
-    writer = (
-        first_deliveries(drops)
-        .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-    )
+    writer = drops.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
