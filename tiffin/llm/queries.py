@@ -109,5 +109,5 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def new_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document without lines that stand earlier in the corpus, up to one letter."""
+    """Every document without lines that stand earlier in the corpus, equal or nearly so."""
     return remove_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
