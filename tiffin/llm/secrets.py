@@ -29,16 +29,19 @@ WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # Class of a candidate, by the characters it is made of, and the least entropy in bits.
 CLASSES = ((r"^[0-9A-Fa-f]+$", 3.0), (r"^[0-9a-z]+$|^[0-9A-Z]+$", 3.6), (r"", 3.8))
-# Candidates that are no secrets: words without digits, numbers, paths, dated names, fillers and UUIDs.
+# Candidates that are no secrets: words without digits, numbers, dated names, fillers and UUIDs.
 ALLOWED = (
     r"^[^0-9]*$",
     r"^[^A-Za-z]*$",
-    r"^/|^[a-z_-]+(/[a-z0-9_-]*)+$",
     r"^[A-Za-z]+([_-][A-Za-z]+)*[_-]?[0-9]{1,8}$",
     r"(?i)example|sample|changeme|placeholder|xxxx|0000000|1234567|abcdefg",
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
 )
 
+# Of a path only the parts that are no words, numbers or UUIDs can be a secret; a key can have slashes too.
+PATH = r"^/|^[a-z_-]+(/[a-z0-9_-]*)+$"
+PLAIN_PART = r"^[A-Za-z_-]*[0-9]{0,8}$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
+
 
 def _with_matches(docs: DataFrame, name: str, text: str, pattern: str, group: int, hints: tuple[str, ...] = ()) -> DataFrame:
     """Add start, end and text of a group for every match of a pattern, leftmost first, without overlaps.
@@ -119,11 +122,12 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     out = out.withColumn("known", F.expr(f"array_sort(concat({known}))"))
     out = _with_matches(out, "_runs", "_text", CANDIDATE, 0)
-    allowed = " or ".join(f"x.value rlike r'{p}'" for p in ALLOWED)
-    least = "case " + " ".join(f"when x.value rlike r'{p}' then {bits}D" for p, bits in CLASSES) + " end"
+    core = f"if(x.value rlike r'{PATH}', array_join(filter(split(x.value, '/'), p -> not p rlike r'{PLAIN_PART}'), ''), x.value)"
+    allowed = " or ".join(f"x.core rlike r'{p}'" for p in ALLOWED)
+    least = "case " + " ".join(f"when x.core rlike r'{p}' then {bits}D" for p, bits in CLASSES) + " end"
     random = f"""transform(
-        filter(_runs, x -> not ({allowed})
+        filter(transform(_runs, x -> struct(x.start, x.end, x.value, {core} as core)), x -> not ({allowed})
             and not exists(known, k -> k.start < x.end and x.start < k.end)
-            and {highest_entropy('x.value')} >= {least}),
+            and {highest_entropy('x.core')} >= {least}),
         x -> struct(x.start, {len(KNOWN_FORMS)} as place, 'entropy' as kind, x.end, x.value))"""
     return out.select(id_col, "known", F.expr(random).alias("random"))
