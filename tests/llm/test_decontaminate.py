@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 
 import numpy as np
 
-from tiffin.llm.decontaminate import find_overlaps, longest_overlap, without_overlaps
+from tiffin.llm.decontaminate import MASKS, SHORT_MASKS, Benchmark, find_overlaps, longest_overlap, without_overlaps
 
 
 def test_longest_overlap_equals_trying_every_stretch():
@@ -20,6 +21,29 @@ def test_longest_overlap_equals_trying_every_stretch():
         assert best == 0 or equal[start:end].mean() >= 0.8 - 1e-6
 
 
+def test_some_mask_fits_between_any_allowed_changes():
+    for size in range(5, 10):
+        for changed in range(size):
+            assert any(mask[changed] == "0" for mask in (m[:size] for m in SHORT_MASKS))
+    # 26 words and more have a half of at least 13 words with no larger share of changes.
+    for size in range(10, 26):
+        changes = np.array([sum(1 << i for i in c) for c in itertools.combinations(range(size), size // 5)])
+        hit = np.zeros(len(changes), bool)
+        for mask in MASKS:
+            for at in range(size - len(mask) + 1):
+                hit |= changes & (int(mask[::-1], 2) << at) == 0
+        assert hit.all(), size
+
+
+def test_every_allowed_change_is_found():
+    for size in (5, 9, 10, 13, 16):
+        passage = [f"w{i}" for i in range(size)]
+        texts = [[("x" if i in c else w) for i, w in enumerate(passage)] for c in itertools.combinations(range(size), size // 5)]
+        block = Benchmark([" ".join(passage)], 5)
+        ours = Benchmark([" ".join(t) for t in texts], 5)
+        assert {row for row, *_ in block.overlaps(ours.words, ours.bounds, 0.8, 13)} == set(range(len(texts)))
+
+
 def test_planted_passages(spark):
     rng = random.Random(11)
     word = lambda: "".join(rng.choices("abcdefghé", k=rng.randint(2, 8)))

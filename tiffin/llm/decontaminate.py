@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 
 from tiffin.llm.bytehash import prefix_hashes, range_hashes, ranges, scramble, text_chunks
 
-# Each mask leaves out every third word, starting at another place.
-MASKS = ("110110110", "101101101", "011011011")
+# Wherever a fifth of 10 or more words is changed, one of these masks still fits between the changes.
+MASKS = ("1101011", "110111", "111000101")
+_LEAST_MASKED = 10
+# Shorter passages are looked up whole. Each mask leaves out every third word, starting at another place.
+SHORT_MASKS = ("110110110", "101101101", "011011011")
+_CANDIDATES = 20_000
 _BLOCK_BYTES = 32 << 20
 _TABLE_BITS = 22
 
@@ -63,13 +67,11 @@ class Benchmark:
         bounds = np.concatenate(([0], np.cumsum([len(d) for d in data]))).astype(np.int64)
         self.words, self.bounds = _words(np.frombuffer(b"".join(data), np.uint8), bounds)
         sizes = np.diff(self.bounds)
-        span = len(MASKS[0])
-        # Passages shorter than a mask are looked up whole, by the beginning of each mask.
-        short = {int(n) for n in sizes if least_words <= n < span}
-        self.masks = [*MASKS, *sorted({m[:n] for m in MASKS for n in short})]
+        short = {int(n) for n in sizes if least_words <= n < _LEAST_MASKED}
+        self.masks = [*MASKS, *sorted({m[:n] for m in SHORT_MASKS for n in short})]
         seeds, items, places, kinds = [], [], [], []
         for kind, mask in enumerate(self.masks):
-            fits = (sizes >= span) if len(mask) == span else (sizes == len(mask))
+            fits = (sizes >= max(least_words, _LEAST_MASKED)) if kind < len(MASKS) else (sizes == len(mask))
             at = ranges(self.bounds[:-1][fits], self.bounds[1:][fits] - len(mask) + 1)
             seeds.append(_seeds(self.words, mask)[at])
             items.append(np.repeat(np.flatnonzero(fits), (sizes - len(mask) + 1)[fits]))
@@ -95,7 +97,12 @@ class Benchmark:
             row = np.searchsorted(bounds, at, "right") - 1
             whole = at + len(mask) <= bounds[row + 1]
             shift = at - bounds[row] - self.places[entry]
-            found.append(np.stack((row, self.items[entry], shift), axis=1)[whole])
+            hits = np.stack((row, self.items[entry], shift), axis=1)[whole]
+            for first in range(0, len(hits), _CANDIDATES):
+                some = hits[first : first + _CANDIDATES]
+                found.append(some[self._may_overlap(words, bounds, some, share, least)])
+        if not found:
+            return
         for row, item, shift in np.unique(np.concatenate(found), axis=0).tolist():
             text = words[bounds[row] : bounds[row + 1]]
             passage = self.words[self.bounds[item] : self.bounds[item + 1]]
@@ -106,6 +113,16 @@ class Benchmark:
             if end - start >= min(least, len(passage)):
                 yield row, item, first + start, end - start, int(equal[start:end].sum())
 
+    def _may_overlap(self, words: np.ndarray, bounds: np.ndarray, hits: np.ndarray, share: float, least: int) -> np.ndarray:
+        """Whether enough words are equal for an overlap, wherever they stand."""
+        row, item, shift = hits.T
+        sizes = self.bounds[item + 1] - self.bounds[item]
+        first, end = np.maximum(0, shift), np.minimum(shift + sizes, bounds[row + 1] - bounds[row])
+        in_text, in_passage = bounds[row] + first, self.bounds[item] + first - shift
+        equal = words[ranges(in_text, in_text + end - first)] == self.words[ranges(in_passage, in_passage + end - first)]
+        sums, ends = np.concatenate(([0], np.cumsum(equal))), np.cumsum(end - first)
+        return sums[ends] - sums[ends - (end - first)] >= share * np.minimum(least, sizes) - 1e-6
+
 
 def longest_overlap(equal: np.ndarray, share: float) -> tuple[int, int]:
     """The longest stretch in which at least `share` of the places are equal."""
