@@ -71,6 +71,15 @@ def test_planted_passages(spark):
     assert {r.doc_id for r in clean.collect()} == {d[0] for d in docs} - {d for d, _ in want} - {None}
 
 
+def test_punctuation_and_scripts_without_spaces(spark):
+    passages = ["it's the dog's bone - that's all", "昨天下午我们在河边的老房子里喝茶聊天", "เมื่อวานนี้เราไปเดินเล่นที่ริมแม่น้ำ"]
+    texts = ["so: “it’s the dog’s bone—that’s all”", "他说，昨天下午，我们在河边的老房子里喝茶聊天。然后回家", "และเมื่อวานนี้เราไปเดินเล่นที่ริมแม่น้ำกัน", "他们明年春天要去北方的城市学习音乐和历史"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_overlaps(table, bench).collect()} == {(0, 0), (1, 1), (2, 2)}
+    assert [r.doc_id for r in without_overlaps(table, bench).collect()] == [3]
+
+
 def test_empty_tables(spark):
     docs, bench = spark.createDataFrame([], "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")
     one = spark.createDataFrame([(1, "some words that are here " * 5)], "doc_id long, text string")

@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tiffin.llm.bytehash import prefix_hashes, range_hashes, ranges, scramble, text_chunks
@@ -28,6 +28,11 @@ _LEAST_MASKED = 10
 # Shorter passages are looked up whole. Each mask leaves out every third word, starting at another place.
 SHORT_MASKS = ("110110110", "101101101", "011011011")
 _CANDIDATES = 20_000
+# A character of a script written without spaces, or else a mark, space or symbol beyond ASCII.
+_APART = (
+    r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsBopomofo}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*)"
+    r"|[^\x00-\x7F\p{L}\p{M}\p{N}]"
+)
 _BLOCK_BYTES = 32 << 20
 _TABLE_BITS = 22
 
@@ -36,6 +41,12 @@ _IN_WORD[:128] = [chr(c).isalnum() for c in range(128)]
 _MIXERS = np.random.default_rng(77).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
+def _spaced(text_col: str) -> Column:
+    """Lower-case text in which every border between words has an ASCII character."""
+    text = F.lower(text_col)
+    return F.when(F.octet_length(text) == F.length(text), text).otherwise(F.regexp_replace(text, _APART, " $1 "))
+
+
 def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of some joined texts, and where each text's words begin and end."""
     inside = np.zeros(len(data) + 2, bool)
@@ -134,7 +145,7 @@ def longest_overlap(equal: np.ndarray, share: float) -> tuple[int, int]:
 
 
 def _blocks(benchmark: DataFrame, id_col: str, text_col: str, least_words: int) -> Iterator[tuple[list, Benchmark]]:
-    rows = benchmark.select(F.col(id_col).alias("id"), F.lower(text_col).alias("text")).where("text is not null")
+    rows = benchmark.select(F.col(id_col).alias("id"), _spaced(text_col).alias("text")).where("text is not null")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // _BLOCK_BYTES
     for part in range(parts):
@@ -157,6 +168,7 @@ def find_overlaps(
 
     An overlap has at least `least` words, or those of a shorter passage, of
     which the given share are equal in order; case and punctuation don't count.
+    In scripts written without spaces, each character counts as a word.
     Returns the document's id, `item_id`, `first_word` and `n_words` in the
     document and `n_equal`. A document that holds a passage several times has
     several rows. Passages of fewer than `least_words` words, null ones too, are
@@ -165,7 +177,7 @@ def find_overlaps(
     columns are ignored.
     """
     kind, item_kind = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_col].dataType
-    rows = docs.select(F.col(id_col).alias("id"), F.lower(text_col).cast("binary").alias("text")).where("text is not null")
+    rows = docs.select(F.col(id_col).alias("id"), _spaced(text_col).cast("binary").alias("text")).where("text is not null")
     spark, found = docs.sparkSession, None
     for ids, block in _blocks(benchmark, item_col, item_text_col, least_words):
         sent = spark.sparkContext.broadcast(block)
@@ -211,6 +223,6 @@ def without_overlaps(
                         clean[first + row] = False
                 yield batch.select(range(batch.num_columns - 1)).filter(pa.array(clean))
 
-        lowered = F.coalesce(F.lower(text_col), F.lit("")).cast("binary").alias("lowered for comparison")
+        lowered = F.coalesce(_spaced(text_col), F.lit("")).cast("binary").alias("lowered for comparison")
         docs = docs.select("*", lowered).mapInArrow(each, docs.schema)
     return docs
