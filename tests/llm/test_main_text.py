@@ -12,6 +12,8 @@ PAGES = {
     "plain": (f"<body><div><a href=1>Home</a> <a href=2>News</a> <a href=3>Sport</a></div><div id=text><h2>Head</h2><p>{P}</p><p>{P * 3}</p><p>Short.</p><p>{P}</p></div><div class='user-comments'><p>{P * 2}</p></div>", f"Head {P}{P * 3}Short. {P}".strip()),
     "inline": (f"<article><p>{P}so<b>me</b>&nbsp;x\n\t y<script>var t='</p>'</script></article><div class=sidebar>{P}</div>", f"{P}some x y"),
     "comments inside": (f"<main><article><header><h1>T</h1></header><p>{P * 4}</p><section id=comments><article class=comment>{P}</article></section></article></main>", f"T {P * 4}".strip()),
+    "long section": (f"<body><div><p>{P}</p><section><p>{P * 6}</p><p>{P * 6}</p></section><p>{P}</p></div>", (P * 14).strip()),
+    "article in main": (f"<main><p>{P * 3}</p><article><p>{P * 3}</p><p>{P * 3}</p></article><p>{P * 3}</p></main>", (P * 12).strip()),
     "no tags": (P, P.strip()),
     "empty": ("", ""),
     "null": (None, ""),

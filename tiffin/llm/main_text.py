@@ -4,8 +4,8 @@ Parser events are gathered into lines, one for each block of text, with the
 number of tags and of linked characters beside it. Prose has much text for few
 tags; menus and widgets have the reverse. The ratio is smoothed over
 neighbouring lines with a Gaussian, and clustering it around two centres gives
-a threshold between content and the rest. The element that holds the content
-lines is the region to return, short lines inside it included.
+a threshold between content and the rest. All content lines are returned, and
+with them the short lines of the element that holds them.
 """
 
 from __future__ import annotations
@@ -151,15 +151,16 @@ def main_text(html: str | None, spread: float = 1.5) -> str:
         for number in line.inside if chosen else ():
             mass[number] += len(line.text)
     total = sum(len(x.text) for x, chosen in zip(lines, content, strict=True) if chosen)
-    # The innermost article that holds half of the content, or else the innermost element with nearly all.
-    regions = [n for n in parser.articles if 2 * mass[n] >= total] or [n for n in mass if mass[n] >= 0.8 * total]
+    # The innermost article with all of the content or else with half of it, or else the innermost element with all.
+    whole = [n for n in mass if mass[n] == total]
+    regions = [n for n in whole if n in parser.articles] or [n for n in parser.articles if 2 * mass[n] >= total] or whole
     region = max(regions, default=None)
     marked = region in parser.articles
     held = {x.inside[-1] for x, chosen in zip(lines, content, strict=True) if chosen and x.inside}
     kept = [
         x.text
         for x, chosen in zip(lines, content, strict=True)
-        if (region is None or region in x.inside) and (marked or chosen or (x.inside and x.inside[-1] in held and 2 * x.linked < len(x.text)))
+        if chosen or ((region is None or region in x.inside) and (marked or (x.inside and x.inside[-1] in held and 2 * x.linked < len(x.text))))
     ]
     return " ".join(kept)
 
