@@ -30,6 +30,20 @@ def test_misspelled_terms_equal_brute_force():
     assert lexicon.find("vorpex") == 2
 
 
+def test_misspelled_stems_equal_brute_force():
+    rng = random.Random(8)
+    stems = ("vorp", "zugri", "blarnok", "quesfi")
+    lexicon = Lexicon((), stems)
+    for _ in range(3000):
+        word = list(rng.choice(stems) + rng.choice(["", "er", "antes"]))
+        for _ in range(rng.randint(0, 3)):
+            at = rng.randrange(len(word) + 1)
+            word[at : at + rng.randint(0, 1)] = rng.choice(["", "a", "i", "x"])
+        word = "".join(word) or "a"
+        near = any(distance(word[:n], s) <= 1 for s in stems if len(s) >= 5 for n in range(len(word) + 1))
+        assert lexicon.find(word) == (2 if word.startswith(stems) else int(near)), word
+
+
 def test_quotation_counts_apart():
     model = Model(Lexicon(INSULTS))
     assert model.features("you are an idiot")[1] > 0 == model.features("you are an idiot")[2]

@@ -40,7 +40,7 @@ class Lexicon:
     """Terms in a trie: whole words, and stems that any ending may follow."""
 
     def __init__(self, words: tuple[str, ...], stems: tuple[str, ...] = (), least_fuzzy: int = 5) -> None:
-        self.trie: dict = {}
+        self.trie: dict = {}  # "" ends a word, " " a stem
         self.stems = frozenset(stems)
         self.stem_sizes = sorted({len(s) for s in stems})
         self.words = frozenset(words)
@@ -49,6 +49,15 @@ class Lexicon:
             for letter in word:
                 node = node.setdefault(letter, {})
             node[""] = word
+        long_stems = [s for s in stems if len(s) >= least_fuzzy]
+        for stem in long_stems:
+            node = self.trie
+            for letter in stem:
+                node = node.setdefault(letter, {})
+            node[" "] = stem
+        self.stem_heads = frozenset(s[: len(s) // 2] for s in long_stems)
+        self.stem_tails = frozenset((len(s) // 2, s[len(s) // 2 :]) for s in long_stems)
+        self.stem_halves = sorted({(len(s) // 2, len(s) - len(s) // 2) for s in long_stems})
         # One edit leaves either the first or the second half of a term as it is.
         fuzzy = [w for w in words if len(w) >= least_fuzzy]
         self.heads = frozenset(w[: len(w) // 2] for w in fuzzy)
@@ -58,9 +67,15 @@ class Lexicon:
         self.sizes = frozenset(len(w) + d for w in fuzzy for d in (-1, 0, 1))
 
     def find(self, word: str) -> int:
-        """2 for a term, 1 for a term with one edit, 0 for any other word."""
+        """2 for a term, 1 for a term with one edit, 0 for any other word.
+
+        A stem is found at the beginning of a word, whatever follows.
+        """
         if word in self.words or any(word[:n] in self.stems for n in self.stem_sizes):
             return 2
+        for head, tail in self.stem_halves:
+            if word[:head] in self.stem_heads or any((head, word[head + d : head + d + tail]) in self.stem_tails for d in (-1, 0, 1)):
+                return int(self._within_one_edit(word))
         if len(word) not in self.sizes:
             return 0
         heads, tails = self.halves
@@ -76,6 +91,8 @@ class Lexicon:
             term = node.get("")
             if term and len(term) >= self.least_fuzzy and any(len(word) - i + e <= 1 for i, e in states):
                 return True
+            if " " in node:
+                return True
             for letter, below in node.items():
                 if not letter:
                     continue
