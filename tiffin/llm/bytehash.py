@@ -31,8 +31,13 @@ def _power_table(base: int, size: int) -> np.ndarray:
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
     """Running hashes of a uint8 buffer; one entry more than it has bytes."""
-    out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data) or 1)[: len(data)], out=out[1:])
+    return prefix_sums(_BYTE_VALUES[data])
+
+
+def prefix_sums(values: np.ndarray) -> np.ndarray:
+    """Running hashes of a sequence whose items are given as random-looking 64-bit values."""
+    out = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power_table(_BASE, len(values) or 1)[: len(values)], out=out[1:])
     return out
 
 

@@ -17,12 +17,21 @@ from tiffin.llm.repeated_text import remove_repeated_text
 from tiffin.llm.secrets import find_secrets
 from tiffin.llm.simhash import near_duplicates
 from tiffin.llm.toxicity import Model, learn, with_toxicity
+from tiffin.llm.url_filter import Rule, judge_urls
 from tiffin.llm.vector_search import nearest
 from tiffin.llm.warc import read_records, write_archives
 from tiffin.sources.tables import read_table
 from tiffin.storage import run_folder
 
 
+SITE_RULES = (
+    Rule("block", "net/"),
+    Rule("allow", "example.net/en/"),
+    Rule("block", "example.com/de/"),
+    Rule("allow", "org/fr/"),
+)
+
+
 def repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur twice."""
     kept = remove_repeated_text(read_table(spark, sf_dir, "documents"))
@@ -111,3 +120,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def new_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without lines that stand earlier in the corpus, equal or nearly so."""
     return remove_repeated_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+
+
+def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page may be used, by its address alone."""
+    return judge_urls(read_table(spark, sf_dir, "pages"), SITE_RULES)
