@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.conftest import as_bag
 from tiffin.jobs import io as io_jobs
 from tiffin.jobs import orders as order_jobs
 from tiffin.operators import assistant, master, reports
-from tiffin.plans import nightly, restate
-from tiffin.settings import LATE_LABEL, ON_TIME_LABEL
-from tiffin.storage import read_batches, read_stored
+from tiffin import storage
+from tiffin.operators.model import CLEAN_COLUMNS
+from tiffin.plans import history, maintain, nightly, replay, restate, upsert
+from tiffin.settings import LATE_LABEL, ON_TIME_LABEL, RAW_TEXT_COLUMNS
+from tiffin.sources import tables
+from tiffin.storage import read_batches, read_stored, stored_versions
 from tiffin.streaming import deliveries
 from tiffin.streaming.common import DROPS_SCHEMA, LOADS_SCHEMA, drain, parquet_stream
 
@@ -206,16 +211,110 @@ def test_nightly_run(spark, scratch_dir):
         assert {r.drop_id: r.reason for r in read_batches(spark, f"{root}/deliveries", "set_aside").collect()} == {
             1: "bad_header", 2: "field_count", 3: "repeat",
         }
-        published = read_stored(spark, f"{root}/orders_clean")
+        published = spark.read.parquet(f"{root}/orders_clean")
         assert {r.order_id: r.amount_inr for r in published.collect()} == {"A": 11.0, "B": 12.0, "D": 100.0}
 
     # A later delivery in an unknown area is loaded, but the tested model is not published.
     later = [*first, (6, "y.csv", at(6), f"{HEADER}\n{_line('Q')}"), (7, "z.csv", at(7), f"{HEADER}\n{_line('E').replace('Old Mill', 'Moon')}")]
     assert run(later) == expected | {(6, "y.csv", "repeat", 0, 0, 0), (7, "z.csv", "loaded", 1, 0, 1)}
-    assert read_stored(spark, f"{root}/orders_merged").count() == 4
-    assert read_stored(spark, f"{root}/orders_clean").count() == 3
+    assert read_batches(spark, f"{root}/model", "orders").count() == 3 + 4
+    assert spark.read.parquet(f"{root}/orders_clean").count() == 3
     assert read_stored(spark, f"{root}/data_tests").first().published is False
-    assert read_stored(spark, f"{root}/reports/lateness_by_area").count() == 2
+    newest = stored_versions(spark, f"{root}/reports")[-1]
+    found = spark.read.parquet(f"{newest.path}/reports")
+    rows = spark.read.parquet(f"{newest.note}/orders")
+    assert as_bag(found.collect()) == as_bag(reports.analyst_reports(maintain.in_model(rows)).collect())
+    # D is no longer its customer's last order.
+    changed = spark.read.parquet(f"{newest.note}/changes").collect()
+    assert {(r.raw_order_id, r.change) for r in changed} == {("D", "relabel"), ("E", "insert")}
+
+
+def _files(root):
+    return sorted(os.path.join(folder, name) for folder, _, names in os.walk(root) for name in names)
+
+
+def test_nights_without_news_write_nothing(spark, data_dir, scratch_dir):
+    base, root = f"{data_dir}/sf0.001", f"{scratch_dir}/quiet_nights"
+    first = as_bag(io_jobs.process_order_deliveries(spark, base, root).collect())
+    before = _files(root)
+    assert as_bag(io_jobs.process_order_deliveries(spark, base, root).collect()) == first
+    assert _files(root) == before
+
+
+def test_a_stopped_run_goes_on(spark, data_dir, scratch_dir, monkeypatch):
+    base, root = f"{data_dir}/sf0.001", f"{scratch_dir}/stopped_night"
+    monkeypatch.setattr(maintain, "in_model", lambda orders: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        io_jobs.process_order_deliveries(spark, base, root)
+    monkeypatch.undo()
+    outcomes = io_jobs.process_order_deliveries(spark, base, root)
+    assert len(read_batches(spark, f"{root}/deliveries", "outcomes").collect()) == outcomes.count()
+    raw = nightly.stored_orders(spark, tables.order_loads(spark, base), root)
+    full = maintain.begin(upsert.loaded(raw), tables.name_aliases(spark, base))
+    assert as_bag(read_batches(spark, f"{root}/model", "orders").collect()) == as_bag(full.collect())
+
+
+def test_replayed_nights(spark, data_dir, scratch_dir):
+    base, root = f"{data_dir}/odd", f"{scratch_dir}/replay"
+    loads, drops, aliases = tables.order_loads(spark, base), tables.order_drops(spark, base), tables.name_aliases(spark, base)
+    nights = sorted({r.received_at.date() for r in drops.collect()})[:4]
+    some = drops.where(F.to_date("received_at") <= nights[-1])
+    early = replay.replay_nights(loads, some.where(F.to_date("received_at") <= nights[1]), aliases, root, keep=2)
+    early = as_bag(early.collect())
+    # Going on later adds nights and leaves the earlier ones alone.
+    got = replay.replay_nights(loads, some, aliases, root, keep=2)
+    assert as_bag(got.where(F.col("night") <= nights[1]).collect()) == early
+    assert as_bag(replay.replay_nights(loads, some, aliases, root, keep=2).collect()) == as_bag(got.collect())
+    after = maintain.in_model(maintain.begin(upsert.arrivals(loads, some), aliases))
+    assert as_bag(got.where(F.col("night") == nights[-1]).drop("night").collect()) == as_bag(reports.analyst_reports(after).collect())
+    kept = [os.path.exists(f"{v.path}/orders") for v in stored_versions(spark, f"{root}/nights")]
+    assert kept == [False, False, False, True, True]
+
+
+def test_a_model_that_is_read_stays(spark, scratch_dir):
+    folder = f"{storage.add_batch({'orders': spark.range(5)}, f'{scratch_dir}/read_table')}/orders"
+    with storage.reading(spark, folder) as rows:
+        assert not storage.remove_made(spark, folder)
+        assert rows.count() == 5
+    assert storage.remove_made(spark, folder) and not os.path.exists(folder)
+    assert not storage.remove_made(spark, folder)
+
+
+def test_exported_changes_turn_the_old_model_into_the_new(spark, data_dir, scratch_dir):
+    base, target = f"{data_dir}/odd", f"{scratch_dir}/exported"
+    changed = io_jobs.export_model_changes(spark, base, target).collect()
+    assert {r.change for r in changed} >= {"insert", "update", "relabel"}
+    old, new = (spark.read.parquet(f"{v.path}/orders").where("restaurant is not null") for v in stored_versions(spark, target))
+    copy = {r._raw_id: tuple(r[c] for c in CLEAN_COLUMNS) for r in old.collect()}
+    for r in changed:
+        copy.pop(r.raw_order_id, None)
+        if r.change != "delete":
+            copy[r.raw_order_id] = tuple(r[c] for c in CLEAN_COLUMNS)
+    assert as_bag(copy.values()) == as_bag(maintain.in_model(new).collect())
+    merged = upsert.merged_model(tables.order_loads(spark, base), tables.order_drops(spark, base), tables.name_aliases(spark, base))
+    assert as_bag(merged.select(*CLEAN_COLUMNS).collect()) == as_bag(copy.values())
+    assert io_jobs.export_model_changes(spark, base, target).count() == 0
+
+
+def test_order_versions_by_hand(spark, scratch_dir):
+    at = lambda day: dt.datetime(2026, 7, day)
+    row = lambda i, amount, day: (i, "2026-01-01", "C1", "Old Mill", "Fork", amount, "20", at(day))
+    schema = ", ".join(f"{c} string" for c in RAW_TEXT_COLUMNS) + ", arrived_at timestamp_ntz"
+    # Made-up loads: A repeats, changes, is re-rendered and changes back; a later file falls between.
+    loads = [row("A", "10", 1), row("A", "₹10", 2), row("A", "11", 4), row("A", "11.00", 5), row("A", "10", 8), row("B", None, 1), row(None, "1", 1)]
+    new = [row("A", "12", 6), row("A", "12", 6), row("C", "1", 3)]
+    aliases = spark.createDataFrame([], "alias_key string, golden_name string")
+    frame = lambda rows: spark.createDataFrame(rows, schema)
+    old = history.order_versions(frame(loads), aliases)
+    got = history.add_arrivals(old, frame(loads + new), frame(new), aliases)
+    assert {(r.raw_order_id, r.version, r.valid_from.day, r.valid_to and r.valid_to.day, r.amount_inr) for r in got.collect()} == {
+        ("A", 1, 1, 4, 10.0), ("A", 2, 4, 6, 11.0), ("A", 3, 6, 8, 12.0), ("A", 4, 8, None, 10.0), ("B", 1, 1, None, None), ("C", 1, 3, None, 1.0),
+    }
+
+
+def test_keeping_versions_twice_changes_nothing(spark, data_dir, scratch_dir):
+    runs = [as_bag(io_jobs.keep_order_versions(spark, f"{data_dir}/odd", f"{scratch_dir}/versions").collect()) for _ in range(2)]
+    assert runs[0] == runs[1]
 
 
 def test_stream_loads_each_name_once_across_restarts(spark, scratch_dir):

@@ -8,12 +8,12 @@ import os
 
 import pytest
 
+from tests.conftest import as_bag
 from tiffin.operators.checks import TEST_COLUMNS
 from tiffin.plans import publish
 from tiffin.settings import CSV_HEADER, RAW_TEXT_COLUMNS
 from tiffin.sources import csvfiles
 from tiffin.sources import drops as D
-from tiffin.storage import read_stored
 
 T0 = dt.datetime(2026, 7, 2, 9, 0)
 STD = ",".join(CSV_HEADER)
@@ -116,11 +116,13 @@ def test_publish_writes_only_when_tests_pass(spark, scratch_dir):
     target = f"{scratch_dir}/published"
     ok = publish.publish_checked(_clean(spark), 2, target)
     assert ok.published and ok.tests == {c: 0 for c in TEST_COLUMNS}
-    assert read_stored(spark, target).count() == 2
-    before = sorted(os.listdir(target))
+    again = publish.publish_checked(_clean(spark, 'C'), 2, target)  # replaces the model
+    assert again.published and as_bag(spark.read.parquet(target).collect()) == as_bag(_clean(spark, 'C').collect())
+    before = sorted(os.listdir(target)), len(os.listdir(scratch_dir))
     bad = publish.publish_checked(_clean(spark), 3, target)
     assert not bad.published and bad.tests["test_unexpected_areas"] == -1
-    assert sorted(os.listdir(target)) == before
+    assert (sorted(os.listdir(target)), len(os.listdir(scratch_dir))) == before
+    assert not publish.publish_checked(_clean(spark), 3, target, stored=True).published
     with pytest.raises(publish.PublishRefused):
         bad.raise_if_refused()
     assert bad.summary(spark).first().published is False

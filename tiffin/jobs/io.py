@@ -13,7 +13,7 @@ from tiffin.jobs.orders import clean_model, stored_master
 from tiffin.operators import assistant as A
 from tiffin.operators import reports
 from tiffin.operators.model import FACT_COLUMNS
-from tiffin.plans import answers, nightly, publish, rebuild, restate, upsert
+from tiffin.plans import answers, history, maintain, nightly, publish, rebuild, replay, restate, upsert
 from tiffin.settings import RAW_TEXT_COLUMNS
 from tiffin.sources import csvfiles, tables
 from tiffin.sources import drops as drop_source
@@ -209,3 +209,48 @@ def process_order_deliveries(spark: SparkSession, base: str, root: str | None =
         tables.delivery_zones(spark, base),
         root or storage.run_folder(spark, "process_order_deliveries"),
     )
+
+
+def export_model_changes(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Every clean order that deliveries add, remove, change or relabel, for copies of the model kept elsewhere.
+
+    ``target`` is a stored model that an earlier run brought up to date; without it, one is
+    built from the stored loads first. Each run adds a version with its ``orders`` and ``changes``.
+    """
+    target = target or f"{storage.run_folder(spark, 'export_model_changes')}/model"
+    aliases = tables.name_aliases(spark, base)
+    if not storage.stored_versions(spark, target):
+        storage.add_batch({"orders": maintain.begin(upsert.loaded(tables.order_loads(spark, base)), aliases)}, target)
+    last = storage.stored_versions(spark, target)[-1].path
+    with storage.reading(spark, f"{last}/orders") as orders:
+        arrived = maintain.arrive(orders, upsert.delivered(tables.order_drops(spark, base)), aliases)
+        parts = {"orders": maintain.brought_up_to_date(orders, arrived), "changes": maintain.changes(arrived)}
+        return spark.read.parquet(f"{storage.add_batch(parts, target)}/changes")
+
+
+def keep_order_versions(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Every version of each order with the time it was valid, to trace earlier figures to the values behind them.
+
+    The versions of the stored loads are built once in ``target``; deliveries are then added to them.
+    """
+    target = target or storage.table_folder(spark, "order_versions")
+    loads, aliases = upsert.loaded(tables.order_loads(spark, base)), tables.name_aliases(spark, base)
+    new = storage.snapshot(upsert.delivered(tables.order_drops(spark, base)))
+    if not storage.stored_versions(spark, target):
+        storage.replace_stored(history.order_versions(loads, aliases), target)
+    stored = storage.read_stored(spark, target)
+    return storage.replace_stored(history.add_arrivals(stored, loads.unionByName(new), new, aliases), target)
+
+
+def replay_nightly_reports(spark: SparkSession, base: str, root: str | None = None, keep: int = 3) -> DataFrame:
+    """The three analyst reports as they stood after each missed night's deliveries.
+
+    ``root`` names the folder of a run to go on with; ``keep`` models stay, reports stay for all nights.
+    """
+    return replay.replay_nights(
+        tables.order_loads(spark, base),
+        tables.order_drops(spark, base),
+        tables.name_aliases(spark, base),
+        root or storage.run_folder(spark, "replay_nightly_reports"),
+        keep,
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -300,26 +302,51 @@ def lateness_against_promise(clean: DataFrame, promises: DataFrame) -> DataFrame
     )
 
 
+def analyst_totals(clean: DataFrame, sign: int = 1) -> DataFrame:
+    """Sums and counts behind the analyst reports, in one pass: per report and group, whole numbers that can be added.
+
+    ``sign`` -1 gives the totals to take away when orders leave the model.
+    """
+    groups = F.expr(
+        f"""stack(3,
+            'reorder_rate_by_month', order_month, reordered_within_30_days, cast(null as int),
+            'reorder_rate_by_lateness', if(is_late = 1, '{LATE_LABEL}', '{ON_TIME_LABEL}'), reordered_within_30_days, null,
+            'lateness_by_area', area, is_late, delivery_minutes) as (report, group_value, hit, minutes)"""
+    )
+    counted = {"orders": F.count("hit"), "hits": F.sum("hit"), "timed": F.count("minutes"), "minutes": F.sum("minutes")}
+    return (
+        clean.select(groups)
+        .where("hit is not null")
+        .groupBy("report", "group_value")
+        .agg(*((F.coalesce(total, F.lit(0)) * sign).cast("long").alias(name) for name, total in counted.items()))
+    )
+
+
+def added_totals(*totals: DataFrame) -> DataFrame:
+    """The sum of several ``analyst_totals``; groups without orders go."""
+    every = reduce(DataFrame.unionByName, totals)
+    summed = every.groupBy("report", "group_value").agg(*(F.sum(c).alias(c) for c in ("orders", "hits", "timed", "minutes")))
+    return summed.where("orders > 0")
+
+
+def reports_from_totals(totals: DataFrame) -> DataFrame:
+    """The analyst reports that follow from their totals."""
+    return totals.select(
+        "report",
+        "group_value",
+        "orders",
+        _pct(F.col("hits") / F.col("orders")).alias("pct"),
+        round_half_away(F.try_divide("minutes", "timed"), 1).alias("avg_delivery_min"),
+    )
+
+
 def analyst_reports(clean: DataFrame) -> DataFrame:
     """The monthly and late-delivery reorder rates and the lateness per area, as one long table.
 
     ``orders`` counts the rows behind ``pct``: labelled orders for reorder
     rates, all orders for areas.
     """
-    no_minutes = F.lit(None).cast("double")
-
-    def rates(rows: DataFrame, report: str, group: F.Column, flag: str, minutes: F.Column) -> DataFrame:
-        found = rows.groupBy(group.alias("group_value")).agg(
-            F.count(F.lit(1)).alias("orders"), _pct(F.avg(flag)).alias("pct"), minutes.alias("avg_delivery_min")
-        )
-        return found.select(F.lit(report).alias("report"), "*")
-
-    labelled, reordered = _labelled(clean), "reordered_within_30_days"
-    by_month = rates(labelled, "reorder_rate_by_month", F.col("order_month"), reordered, F.first(no_minutes))
-    by_lateness = rates(labelled, "reorder_rate_by_lateness", delivery_group(), reordered, F.first(no_minutes))
-    mean_minutes = round_half_away(F.avg("delivery_minutes"), 1)
-    by_area = rates(clean, "lateness_by_area", F.col("area"), "is_late", mean_minutes)
-    return by_month.unionByName(by_lateness).unionByName(by_area)
+    return reports_from_totals(analyst_totals(clean))
 
 
 def reorder_change_effects(clean: DataFrame) -> DataFrame:

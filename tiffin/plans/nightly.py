@@ -5,12 +5,19 @@ Tables below the run's ``root``:
 - ``deliveries``: one batch per run, holding ``orders_raw`` (good lines),
   ``set_aside`` (refused files and malformed lines with the reason) and
   ``outcomes`` (one row per delivery). A batch counts only once it is complete.
-- ``restaurant_master``, ``orders_merged``, ``data_tests`` and ``reports/...``:
-  replaced by each run.
-- ``orders_clean``: the published model, replaced only when all tests are 0.
-
-A run that stops early can simply be started again: deliveries of a complete
-batch are known by their id and left out, all others are processed afresh.
+- ``model``: one version per run that brought something, holding ``orders`` (see
+  ``tiffin.plans.maintain``), ``changes`` (orders that are new, gone, updated or
+  relabelled since the version before), ``totals`` behind the reports, and the
+  ``aliases`` used.
+- ``restaurant_master`` and ``data_tests``: replaced by each such run.
+- ``orders_clean``: the published model, a plain Parquet folder that is replaced
+  only when all tests are 0.
+- ``reports``: the three analyst reports, one version for each of the model.
+
+The first run builds the model; later ones only change what their deliveries touch,
+unless the alias list changed. A run that stops early can simply be started again:
+deliveries of a complete batch are known by their id and left out, and later steps
+go on from the newest complete version. A run without news writes nothing.
 """
 
 from __future__ import annotations
@@ -19,10 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin import storage
-from tiffin.operators import master
+from tiffin.operators import master, reports
+from tiffin.plans import maintain, upsert
 from tiffin.plans.publish import publish_checked
-from tiffin.plans.rebuild import REPORTS
-from tiffin.plans.upsert import latest_model
 from tiffin.settings import DEFAULT_CONFIG, RAW_LOAD_COLUMNS, RAW_TEXT_COLUMNS, ModelConfig
 from tiffin.sources import drops as drop_source
 
@@ -101,6 +107,45 @@ def add_deliveries(drops: DataFrame, stored: DataFrame, done: DataFrame | None,
     )
 
 
+def _same_rows(a: DataFrame, b: DataFrame) -> bool:
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+def _model_version(loads: DataFrame, aliases: DataFrame, root: str, config: ModelConfig) -> str:
+    """Bring the model up to date with all deliveries and return the folder of its newest version."""
+    spark = loads.sparkSession
+    batches = storage.stored_versions(spark, f"{root}/deliveries")
+    versions = storage.stored_versions(spark, f"{root}/model")
+    aliases = aliases.select("alias_key", "golden_name")
+    if versions:
+        last = versions[-1].path
+        if _same_rows(aliases, spark.read.parquet(f"{last}/aliases")):
+            pending = [f"{b.path}/orders_raw" for b in batches[int(versions[-1].note) :]]
+            if not pending:
+                return last
+            rows = spark.read.parquet(*pending)
+            with storage.reading(spark, f"{last}/orders") as orders:
+                arrived = maintain.arrive(orders, upsert.loaded(rows), aliases, config)
+                totals = maintain.totals_after(spark.read.parquet(f"{last}/totals"), arrived)
+                parts = {"orders": maintain.brought_up_to_date(orders, arrived), "changes": maintain.changes(arrived)}
+                parts |= {"totals": totals, "aliases": aliases}
+                return storage.add_batch(parts, f"{root}/model", str(len(batches)))
+    orders = storage.snapshot(maintain.begin(upsert.loaded(stored_orders(spark, loads, root)), aliases, config))
+    parts = {"orders": orders, "totals": reports.analyst_totals(maintain.in_model(orders)), "aliases": aliases}
+    return storage.add_batch(parts, f"{root}/model", str(len(batches)))
+
+
+def _write_outputs(version: str, stored: DataFrame, aliases: DataFrame, zones: DataFrame, root: str) -> None:
+    """Name master, tests, checked publish and reports of a model version; the reports come last and complete it."""
+    spark = zones.sparkSession
+    storage.replace_stored(master.build_master(stored, aliases), f"{root}/restaurant_master")
+    with storage.reading(spark, f"{version}/orders") as orders:
+        outcome = publish_checked(maintain.in_model(orders), zones.count(), f"{root}/orders_clean", stored=True)
+    storage.replace_stored(outcome.summary(spark), f"{root}/data_tests")
+    found = reports.reports_from_totals(spark.read.parquet(f"{version}/totals"))
+    storage.add_batch({"reports": found}, f"{root}/reports", version)
+
+
 def process_deliveries(
     loads: DataFrame,
     drops: DataFrame,
@@ -109,21 +154,16 @@ def process_deliveries(
     root: str,
     config: ModelConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Load all deliveries not seen before, rebuild what depends on them, and return each delivery's outcome."""
+    """Load all deliveries not seen before, update what depends on them, and return each delivery's outcome."""
     spark = drops.sparkSession
     done = storage.read_batches(spark, f"{root}/deliveries", "outcomes")
     fresh = drops if done is None else drops.join(done.select("drop_id"), "drop_id", "left_anti")
     if not fresh.isEmpty():
         add_deliveries(fresh, stored_orders(spark, loads, root), done, root)
-
-    stored = stored_orders(spark, loads, root)
-    storage.replace_stored(master.build_master(stored, aliases), f"{root}/restaurant_master")
-    merged = latest_model(stored.withColumnRenamed("loaded_at", "arrived_at"), aliases, config)
-    clean = storage.replace_stored(merged, f"{root}/orders_merged")
-    outcome = publish_checked(clean, zones.count(), f"{root}/orders_clean", frozen=True)
-    storage.replace_stored(outcome.summary(spark), f"{root}/data_tests")
-    for name, report in REPORTS.items():
-        storage.replace_stored(report(clean), f"{root}/reports/{name}")
+    version = _model_version(loads, aliases, root, config)
+    reported = storage.stored_versions(spark, f"{root}/reports")
+    if not reported or reported[-1].note != version:
+        _write_outputs(version, stored_orders(spark, loads, root), aliases, zones, root)
 
     outcomes = storage.read_batches(spark, f"{root}/deliveries", "outcomes")
     if outcomes is None:  # nothing was ever delivered

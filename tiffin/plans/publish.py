@@ -37,28 +37,27 @@ class PublishOutcome:
             raise PublishRefused(f"not published to {self.target}: failing tests {failing}")
 
 
-def publish_checked(
-    clean: DataFrame,
-    expected_areas: int,
-    target: str,
-    frozen: bool = False,
-) -> PublishOutcome:
-    """Test a frozen snapshot of the model, and write that same snapshot only if all pass.
-
-    The snapshot lives in the shared checkpoint folder, so the tested rows and
-    the written rows are the same even when tasks are retried. The new model is
-    written beside the old one, which ``storage.read_stored`` returns until the
-    new one is complete. When a test
-    fails nothing is written and the target keeps whatever it held. Pass
-    ``frozen=True`` when ``clean`` is already a snapshot.
+def publish_checked(clean: DataFrame, expected_areas: int, target: str, stored: bool = False) -> PublishOutcome:
+    """Write the model beside ``target``, test that copy, and put it in place only if all tests pass.
+
+    So the rows tested are the rows published, and the model is written once.
+    Afterwards ``spark.read.parquet(target)`` gives exactly the model. When a test
+    fails, the target keeps whatever it held. See ``storage.put_in_place``.
+    A model that is ``stored`` already is tested where it lies, and only written if it passes.
     """
-    snap = clean if frozen else storage.snapshot(clean)
-    row = data_tests(snap, expected_areas).first()
+    if stored and not (outcome := _tested(clean, expected_areas, target)).published:
+        return outcome
+    with storage.put_in_place(clean, target) as (written, switch):
+        outcome = outcome if stored else _tested(written, expected_areas, target)
+        if outcome.published:
+            switch()
+    return outcome
+
+
+def _tested(clean: DataFrame, expected_areas: int, target: str) -> PublishOutcome:
+    row = data_tests(clean, expected_areas).first()
     tests = {c: row[c] for c in TEST_COLUMNS}
-    passed = all(v == 0 for v in tests.values())
-    if passed:
-        storage.replace_stored(snap, target)
-    return PublishOutcome(tests, passed, target)
+    return PublishOutcome(tests, all(v == 0 for v in tests.values()), target)
 
 
 def write_by_month(clean: DataFrame, target: str, month_col: str = "order_month") -> None:

@@ -53,7 +53,7 @@ def rebuild(
     stored_master = replace_table(master_ops.build_master(stored_raw, aliases), f"{root}/restaurant_master")
     clean = storage.snapshot(model.clean_orders(stored_raw, stored_master, config))
     expected = zones.count()
-    outcome = publish_checked(clean, expected, f"{root}/orders_clean", frozen=True)
+    outcome = publish_checked(clean, expected, f"{root}/orders_clean", stored=True)
     for name, report in REPORTS.items():
         report(clean).write.mode("overwrite").parquet(f"{root}/reports/{name}")
     row = (

@@ -9,11 +9,15 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+_made: set[str] = set()  # parts of batches that this process wrote and may remove
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session."""
@@ -42,12 +46,24 @@ def table_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tiffin/tables/{name}"
 
 
-def _add_version(spark: SparkSession, table: str, path: str) -> None:
+def _add_version(spark: SparkSession, table: str, path: str, note: str | None = None) -> None:
     """Name a complete folder in the table's list of versions; only then do readers see it."""
-    version = spark.range(1).select(F.lit(time.time_ns()).alias("stored_at"), F.lit(path).alias("path"))
+    version = spark.range(1).select(
+        F.lit(time.time_ns()).alias("stored_at"), F.lit(path).alias("path"), F.lit(note).cast("string").alias("note")
+    )
     version.coalesce(1).write.mode("append").parquet(f"{table}/versions")
 
 
+def stored_versions(spark: SparkSession, table: str) -> list[Row]:
+    """Path and note of every complete version of a stored table, oldest first; empty before the first."""
+    try:
+        return spark.read.parquet(f"{table}/versions").orderBy("stored_at").collect()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+
+
 def replace_stored(df: DataFrame, table: str) -> DataFrame:
     """Make ``df`` the content of a stored table and return the stored rows.
 
@@ -64,27 +80,84 @@ def replace_stored(df: DataFrame, table: str) -> DataFrame:
 
 def read_stored(spark: SparkSession, table: str) -> DataFrame:
     """The newest content of a table written by ``replace_stored``."""
-    newest = spark.read.parquet(f"{table}/versions").orderBy(F.desc("stored_at")).first()
-    return spark.read.parquet(newest.path)
+    return spark.read.parquet(stored_versions(spark, table)[-1].path)
+
 
+def add_batch(parts: dict[str, DataFrame], table: str, note: str | None = None) -> str:
+    """Add one version of several named parts to a table; readers see all parts or none.
 
-def add_batch(parts: dict[str, DataFrame], table: str) -> None:
-    """Add one batch of several named parts to a table; readers see all parts or none."""
+    ``note`` may say what the version covers. Returns its folder.
+    """
     path = f"{table}/data/{uuid.uuid4().hex}"
     for name, df in parts.items():
         df.write.parquet(f"{path}/{name}")
-    _add_version(next(iter(parts.values())).sparkSession, table, path)
+        _made.add(f"{path}/{name}")
+    _add_version(next(iter(parts.values())).sparkSession, table, path, note)
+    return path
 
 
 def read_batches(spark: SparkSession, table: str, part: str) -> DataFrame | None:
     """One part of every batch that ``add_batch`` completed, or None before the first."""
+    versions = stored_versions(spark, table)
+    return spark.read.parquet(*(f"{v.path}/{part}" for v in versions)) if versions else None
+
+
+def _on_disk(spark: SparkSession, path: str):
+    """The file system of a path, and the path in its terms."""
+    there = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), there
+
+
+@contextmanager
+def reading(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
+    """The rows of a stored folder, which ``remove_made`` spares until the block ends."""
+    files, mark = _on_disk(spark, f"{folder}/_readers/{uuid.uuid4().hex}")
+    files.create(mark).close()
     try:
-        versions = spark.read.parquet(f"{table}/versions")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return spark.read.parquet(*(f"{r.path}/{part}" for r in versions.collect()))
+        yield spark.read.parquet(folder)
+    finally:
+        files.delete(mark, False)
+
+
+def remove_made(spark: SparkSession, folder: str) -> bool:
+    """Remove a part of a batch that this process wrote, unless somebody reads it; says whether it is gone."""
+    if folder not in _made:
+        return False
+    files, readers = _on_disk(spark, f"{folder}/_readers")
+    if files.exists(readers) and files.listStatus(readers):
+        return False
+    _made.discard(folder)
+    return files.delete(readers.getParent(), True)
+
+
+@contextmanager
+def put_in_place(df: DataFrame, target: str) -> Iterator[tuple[DataFrame, Callable[[], None]]]:
+    """Write ``df`` beside ``target``, and give that copy and a function that makes it the target.
+
+    ``spark.read.parquet(target)`` then gives exactly the new rows. What stood
+    there is renamed, to ``target`` with ``.replaced-`` and a number, and is
+    yours to delete. A crash before the switch leaves the old rows in place;
+    between its two renames, both copies lie beside the target, whole.
+    A copy that isn't put in place is removed again.
+    """
+    spark, mark = df.sparkSession, uuid.uuid4().hex
+    staged = f"{target}.new-{mark}"
+    df.write.parquet(staged)
+    files, new = _on_disk(spark, staged)
+    place = _on_disk(spark, target)[1]
+
+    def switch() -> None:
+        if files.exists(place) and not files.rename(place, place.suffix(f".replaced-{time.time_ns()}")):
+            raise OSError(f"could not rename {target}")
+        if not files.rename(new, place):
+            raise OSError(f"could not rename {staged} to {target}")
+        spark.catalog.refreshByPath(target)
+
+    try:
+        yield spark.read.parquet(staged), switch
+    finally:
+        if files.exists(new):
+            files.delete(new, True)
 
 
 def snapshot(df: DataFrame) -> DataFrame:
@@ -93,8 +166,11 @@ def snapshot(df: DataFrame) -> DataFrame:
     Later actions read the written files, so they all see the same rows even
     if executors are lost and tasks rerun. Parquet keeps the copy columnar:
     readers prune columns and push filters into it, and Spark knows its size.
+    The files are removed when the application ends.
     """
     spark = df.sparkSession
     path = f"{run_folder(spark, 'snapshots')}"
     df.write.parquet(path)
+    files, copy = _on_disk(spark, path)
+    files.deleteOnExit(copy)
     return spark.read.parquet(path)
