@@ -159,8 +159,7 @@ def test_answered_log_costs_match_token_cost(spark, data_dir):
     reqs = spark.read.parquet(f"{base}/model_requests.parquet").count()
     assert len(answered) == reqs
     for r in answered:
-        assert r.status in {"ok", "failed", "rejected", "no_sql"}
-        assert (r.result_rows is not None) == (r.status == "ok")
-        for plan, cost in r.cost_usd_by_plan.items():
+        assert (r.result_rows is not None) == r.ran == (r.error is None)
+        for plan, cost in r.costs_usd.items():
             want = costs[(r.request_id, plan)]
             assert (cost is None and want is None) or cost == pytest.approx(want)

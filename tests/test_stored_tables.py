@@ -12,7 +12,7 @@ from tiffin.jobs import io as io_jobs
 from tiffin.jobs import orders as order_jobs
 from tiffin.plans import upsert
 from tiffin.sources import tables
-from tiffin.storage import read_stored, replace_stored
+from tiffin.storage import read_batches, read_stored, replace_stored
 from tiffin.streaming.common import DROPS_SCHEMA, LOADS_SCHEMA
 
 
@@ -55,8 +55,8 @@ def test_deliveries_are_added_and_counted(spark, data_dir, scratch_dir):
     target = f"{scratch_dir}/deliveries"
     for _ in range(2):
         loaded = io_jobs.load_order_drops(spark, f"{data_dir}/odd", target).count()
-    assert spark.read.parquet(f"{target}/orders_raw").count() == 2 * loaded
-    assert [r.rows_loaded for r in spark.read.parquet(f"{target}/loads").collect()] == [loaded, loaded]
+    assert read_batches(spark, target, "orders_raw").count() == 2 * loaded
+    assert [r.rows_loaded for r in read_batches(spark, target, "loads").collect()] == [loaded, loaded]
 
 
 def test_the_latest_arrival_of_an_order_wins(spark):

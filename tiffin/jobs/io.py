@@ -22,26 +22,25 @@ from tiffin.sources import drops as drop_source
 def load_order_drops(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Parse every delivery; set malformed lines aside; append good lines to the stored raw table.
 
-    Below ``target``, each run adds to ``orders_raw`` and ``quarantine`` and
-    reports its number of rows loaded and set aside in ``loads``.
+    Each run adds one batch to ``target``, whole or not at all, with the parts
+    ``orders_raw``, ``quarantine`` and ``loads`` (numbers of rows loaded and set
+    aside); read them with ``storage.read_batches``.
     """
     root = target or storage.table_folder(spark, "order_drops")
-    drops = tables.order_drops(spark, base)
-    lines = storage.snapshot(drop_source.parse_lines(drops))
-    lines.where(~F.col("good")).select("drop_id", "file_name", "line_no", "line", "reason").write.mode(
-        "append"
-    ).parquet(f"{root}/quarantine")
+    lines = storage.snapshot(drop_source.parse_lines(tables.order_drops(spark, base)))
     good = lines.where("good")
-    good.select(
-        *RAW_TEXT_COLUMNS,
-        F.col("file_name").alias("source_file"),
-        F.col("received_at").alias("loaded_at"),
-    ).write.mode("append").parquet(f"{root}/orders_raw")
-    lines.agg(
-        F.current_timestamp().alias("loaded_at"),
-        F.count_if("good").alias("rows_loaded"),
-        F.count_if(~F.col("good")).alias("rows_set_aside"),
-    ).write.mode("append").parquet(f"{root}/loads")
+    parts = {
+        "orders_raw": good.select(
+            *RAW_TEXT_COLUMNS, F.col("file_name").alias("source_file"), F.col("received_at").alias("loaded_at")
+        ),
+        "quarantine": lines.where(~F.col("good")).select("drop_id", "file_name", "line_no", "line", "reason"),
+        "loads": lines.agg(
+            F.current_timestamp().alias("loaded_at"),
+            F.count_if("good").alias("rows_loaded"),
+            F.count_if(~F.col("good")).alias("rows_set_aside"),
+        ),
+    }
+    storage.add_batch(parts, root)
     return good.select("drop_id", "line_no", *RAW_TEXT_COLUMNS)
 
 
@@ -74,7 +73,7 @@ def csv_round_trip(spark: SparkSession, base: str) -> DataFrame:
     """Write the raw text columns as headed UTF-8 CSV and read them back as text, losing no spaces, NULLs or Unicode."""
     path = f"{storage.run_folder(spark, 'csv_round_trip')}/orders_raw_csv"
     csvfiles.write_text_csv(tables.order_loads(spark, base).select(*RAW_TEXT_COLUMNS), path)
-    return csvfiles.read_text_csv(spark, path, list(RAW_TEXT_COLUMNS))
+    return csvfiles.read_text_csv(spark, path, list(RAW_TEXT_COLUMNS), multiline=True)
 
 
 def publish_clean_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -111,12 +110,12 @@ def _model_copy(spark: SparkSession, base: str, root: str) -> str:
 
 
 def run_reply_sql(spark: SparkSession, base: str) -> DataFrame:
-    """Status and result size of every request's extracted SQL on the model."""
+    """Whether each request's extracted SQL ran on the model, with its result size or the error."""
     root = storage.run_folder(spark, "run_reply_sql")
     model_path = _model_copy(spark, base, root)
     with_sql = A.with_sql(A.parse_replies(tables.model_requests(spark, base))).select("request_id", "sql")
     out = answers.answer_requests(spark, with_sql, model_path, f"{root}/results")
-    return out.select("request_id", "sql", "sql_key", "status", "error", "result_rows")
+    return out.select("request_id", "sql", "ran", "result_rows", "error")
 
 
 def answer_logged_questions(spark: SparkSession, base: str) -> DataFrame:
@@ -139,19 +138,7 @@ def answer_logged_questions(spark: SparkSession, base: str) -> DataFrame:
         )
     )
     return answered.select(
-        "request_id",
-        "sent_at",
-        "backend",
-        "model",
-        "question",
-        "sql",
-        "status",
-        "error",
-        "result_rows",
-        "tokens_in",
-        "tokens_out",
-        (F.col("tokens_in") + F.col("tokens_out")).alias("total_tokens"),
-        costs.alias("cost_usd_by_plan"),
+        "request_id", "question", "sql", "ran", "result_rows", "error", "tokens_in", "tokens_out", costs.alias("costs_usd")
     )
 
 

@@ -78,6 +78,11 @@ def _count(v: Column, path: str) -> Column:
     return F.coalesce(F.try_variant_get(v, path, "bigint"), F.lit(0).cast("long"))
 
 
+_REPLY_FIELDS = """
+    choices array<struct<message: struct<content: string>>>, usage struct<prompt_tokens: bigint, completion_tokens: bigint>,
+    response string, prompt_eval_count bigint, eval_count bigint, broken string"""
+
+
 def parse_replies(requests: DataFrame) -> DataFrame:
     """Reply text and token counts from raw JSON bodies of either backend shape.
 
@@ -85,6 +90,7 @@ def parse_replies(requests: DataFrame) -> DataFrame:
     usage.prompt_tokens / usage.completion_tokens. ollama: text at response
     ('' when the key is absent), tokens at prompt_eval_count / eval_count.
     Missing counts are 0; a NULL or invalid body gives NULL text and 0 counts.
+    Of a key that a body repeats, the last value counts.
     """
     v = F.try_parse_json(F.col("body"))
     is_chat = F.col("backend") == "lmstudio"
@@ -93,15 +99,25 @@ def parse_replies(requests: DataFrame) -> DataFrame:
     gen_text = F.when(response.isNull(), F.lit("")).otherwise(
         F.try_variant_get(v, "$.response", "string")
     )
-    text = F.when(v.isNull(), F.lit(None).cast("string")).when(is_chat, chat_text).otherwise(gen_text)
+    text = F.when(is_chat, chat_text).otherwise(gen_text)
     tin = F.when(is_chat, _count(v, "$.usage.prompt_tokens")).otherwise(_count(v, "$.prompt_eval_count"))
     tout = F.when(is_chat, _count(v, "$.usage.completion_tokens")).otherwise(_count(v, "$.eval_count"))
+    # A variant refuses repeated keys, which JSON allows; such bodies are read into fixed fields.
+    fields = F.from_json("body", _REPLY_FIELDS, {"columnNameOfCorruptRecord": "broken"})
+    repeats = v.isNull() & F.col("body").isNotNull() & fields["broken"].isNull()
+    chat = F.try_element_at(fields["choices"], F.lit(1))["message"]["content"]
+    read = {
+        "reply_text": (text, chat, F.coalesce(fields["response"], F.lit(""))),
+        "tokens_in": (tin, fields["usage"]["prompt_tokens"], fields["prompt_eval_count"]),
+        "tokens_out": (tout, fields["usage"]["completion_tokens"], fields["eval_count"]),
+    }
+    found = {
+        name: F.when(v.isNotNull(), usual).when(repeats, F.when(is_chat, from_chat).otherwise(from_other))
+        for name, (usual, from_chat, from_other) in read.items()
+    }
     zero = F.lit(0).cast("long")
     return requests.select(
-        "*",
-        text.alias("reply_text"),
-        F.when(v.isNull(), zero).otherwise(tin).alias("tokens_in"),
-        F.when(v.isNull(), zero).otherwise(tout).alias("tokens_out"),
+        "*", *(value.alias(name) if name == "reply_text" else F.coalesce(value, zero).alias(name) for name, value in found.items())
     )
 
 

@@ -1,15 +1,16 @@
 """Run model-written SQL against the published clean model, safely and in bulk.
 
-Each distinct SQL text is planned once. A text runs only if it is a single
-read-only query: it must still parse and resolve when wrapped as
-``SELECT * FROM (<text>)`` (which rejects INSERT, DROP and multi-statement
-text), it may read no files other than the published model's, and it may not
-call JVM reflection. It runs in a session of its own, where the model is the only
-temporary view. Accepted queries run together as one union per batch and
-their rows are written by Spark as JSON text; no result passes through the
-driver. A runtime failure in a batch is isolated by rerunning its queries one
-by one, so one bad query never stops the job. A caller may set a time limit,
-after which a query is interrupted and reported as timed out.
+Each distinct SQL text is planned once, in a session of its own where the model is the
+only view and functions that call Java methods are gone. Spark's parser decides
+whether a text is exactly one query, which rules out anything that writes. The
+analysed plan, subqueries included, then shows what it would read: only the
+published model's files, and rows that the query makes itself, are allowed.
+
+Accepted queries run together as one union per batch and their rows are written by
+Spark as JSON text; no result passes through the driver. A runtime failure in a batch
+is isolated by rerunning its queries one by one, so one bad query never stops the
+job. A caller may set a time limit, after which a query is interrupted and
+reported as timed out.
 """
 
 from __future__ import annotations
@@ -18,13 +19,13 @@ import hashlib
 import re
 import threading
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
 
-from pyspark.errors import AnalysisException, ParseException
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,7 +41,11 @@ STATUS_SCHEMA = T.StructType(
     ]
 )
 
-_REFLECTION = re.compile(r"(?i)\b(?:reflect|java_method|try_reflect)\s*\(")
+_RESULT_SCHEMA = "sql_key string, row_json string"
+
+_CALLS_JAVA = ("reflect", "java_method", "try_reflect")
+# Plan leaves that read nothing stored, or stand for a part of the plan that is looked at by itself.
+_UNSTORED = {"OneRowRelation", "LocalRelation", "Range", "CTERelationRef"}
 
 
 def sql_key(text: str) -> str:
@@ -56,44 +61,52 @@ class Checked:
     frame: DataFrame | None = None
 
 
-def register_model(spark: SparkSession, model_path: str, view: str = "orders_clean") -> set[str]:
-    """Expose the published model as a temporary view; returns the files it reads."""
-    df = spark.read.parquet(model_path)
-    df.createOrReplaceTempView(view)
-    return set(df.inputFiles())
+def register_model(spark: SparkSession, model_path: str, view: str = "orders_clean") -> str:
+    """Expose the published model as a temporary view, take away calls to Java, and return the folder it reads."""
+    functions = spark._jsparkSession.sessionState().functionRegistry()
+    for name in _CALLS_JAVA:
+        functions.dropFunction(spark._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier(name))
+    model = spark.read.parquet(model_path)
+    model.createOrReplaceTempView(view)
+    (folder,) = _stored_sources(model)
+    return folder
+
+
+def _stored_sources(frame: DataFrame) -> set[str]:
+    """Folders that a query reads, and the kinds of all other stored relations, from its analysed plan."""
+    plan = frame._jdf.queryExecution().analyzed()
+    inner = plan.subqueriesAll()
+    sources = set()
+    for part in [plan, *(inner.apply(i) for i in range(inner.size()))]:
+        leaves = part.collectLeaves()
+        for leaf in (leaves.apply(i) for i in range(leaves.size())):
+            kind = leaf.getClass().getSimpleName()
+            if kind == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+                sources.add(leaf.relation().location().rootPaths().mkString(","))
+            elif kind not in _UNSTORED:
+                sources.add(kind)
+    return sources
 
 
 def _message(e: Exception) -> str:
     return str(e).strip() or type(e).__name__
 
 
-def check_query(spark: SparkSession, text: str, allowed_files: set[str]) -> Checked:
-    """Plan one SQL text if it is a single read-only query over the model.
-
-    The text is planned once, wrapped as ``SELECT * FROM (<text>)``: that
-    form only parses for a single query, and it returns the same rows.
-    """
+def check_query(spark: SparkSession, text: str, model_folder: str) -> Checked:
+    """Plan one SQL text if it is a single query that reads nothing stored but the model."""
     key = sql_key(text)
     # A statement may still end in semicolons after extraction ('SELECT 9;').
-    text_to_run = re.sub(r"[\s;]+$", "", text)
-    if _REFLECTION.search(text):
-        return Checked(text, key, "rejected", "calls JVM reflection")
+    query = re.sub(r"[\s;]+$", "", text)
     try:
-        # The text must be a query by itself; brackets could complete half of one.
-        spark.sql(f"EXPLAIN {text_to_run}")
-        frame = spark.sql(f"SELECT * FROM (\n{text_to_run}\n)")
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(query)
+        frame = spark.sql(query)
+        other = _stored_sources(frame) - {model_folder}
     except ParseException as e:
         return Checked(text, key, "rejected", "not a single query: " + _message(e))
-    except AnalysisException as e:
-        return Checked(text, key, "failed", _message(e))
-    except Exception as e:
-        return Checked(text, key, "failed", _message(e))
-    try:
-        files = set(frame.inputFiles())
     except Exception as e:
         return Checked(text, key, "failed", _message(e))
-    if not files <= allowed_files:
-        return Checked(text, key, "rejected", "reads data outside the published model")
+    if other:
+        return Checked(text, key, "rejected", "reads data outside the published model: " + ", ".join(sorted(other)))
     return Checked(text, key, "ok", None, frame)
 
 
@@ -161,15 +174,14 @@ def run_texts(
     view: str = "orders_clean",
     planners: int = 8,
     timeout_s: float | None = None,
-) -> list[Checked]:
+) -> Iterator[Checked]:
     """Check and run SQL texts; result rows go to ``results_path`` keyed by sql_key.
 
-    Texts are planned and run ``batch`` at a time, and their plans are dropped
-    before the next ones are read.
+    Texts are planned and run ``batch`` at a time, and what they came to is handed
+    on before the next ones are read.
     """
     session = spark.newSession()
-    allowed = register_model(session, model_path, view)
-    checked: list[Checked] = []
+    model_folder = register_model(session, model_path, view)
 
     def run(pending: list[Checked]) -> None:
         try:
@@ -186,13 +198,12 @@ def run_texts(
     # Planning happens on the driver; several texts are planned at once.
     with ThreadPoolExecutor(max_workers=planners) as pool:
         for group in batched(texts, batch):
-            planned = list(pool.map(lambda t: check_query(session, t, allowed), group))
+            planned = list(pool.map(lambda t: check_query(session, t, model_folder), group))
             if accepted := [c for c in planned if c.status == "ok"]:
                 run(accepted)
             for c in planned:
                 c.frame = None
-            checked += planned
-    return checked
+            yield from planned
 
 
 def answer_requests(
@@ -201,40 +212,30 @@ def answer_requests(
     model_path: str,
     results_path: str,
 ) -> DataFrame:
-    """Per request: sql, sql_key, status, error and the number of result rows.
+    """Per request: whether its ``sql`` ran, the error if not, and the number of result rows.
 
-    Statuses: ok, failed (did not plan or run), rejected (not a single
-    read-only query over the model) and no_sql (no text starting with SELECT
-    or WITH).
+    ``status`` tells more: ok, failed (did not plan or run), rejected (not a single
+    query, or one that reads other data) and no_sql (NULL, or it did not run and doesn't
+    begin with SELECT or WITH). Full results are stored in ``results_path``, and what
+    became of each text beside it; neither is held on the driver.
     """
-    runnable = starts_with_query("sql")
-    texts = (
-        with_sql.where(runnable).select("sql").distinct().orderBy("sql").toLocalIterator()
-    )
-    checked = run_texts(spark, (r.sql for r in texts), model_path, results_path)
-    status = spark.createDataFrame(
-        [(c.text, c.key, c.status, c.error) for c in checked], STATUS_SCHEMA
-    )
-    if checked and any(c.status == "ok" for c in checked):
-        counts = (
-            spark.read.parquet(results_path)
-            .groupBy("sql_key")
-            .agg(F.count(F.lit(1)).alias("result_rows"))
-        )
-        status = status.join(counts, "sql_key", "left")
-    else:
-        status = status.withColumn("result_rows", F.lit(None).cast("long"))
-    status = status.withColumn(
-        "result_rows",
-        F.when(F.col("status") == "ok", F.coalesce("result_rows", F.lit(0).cast("long"))),
-    )
-    joined = with_sql.join(status.withColumnRenamed("sql", "_sql"), F.col("sql") == F.col("_sql"), "left")
+    texts = with_sql.select("sql").where("sql is not null").distinct().orderBy("sql").toLocalIterator()
+    outcomes = f"{results_path}_outcomes"
+    spark.createDataFrame([], STATUS_SCHEMA).write.parquet(outcomes)
+    for group in batched(run_texts(spark, (r.sql for r in texts), model_path, results_path), 500):
+        rows = spark.createDataFrame([(c.text, c.key, c.status, c.error) for c in group], STATUS_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(outcomes)
+    status = spark.read.parquet(outcomes).withColumnRenamed("sql", "_sql")
+    spark.createDataFrame([], _RESULT_SCHEMA).write.mode("append").parquet(results_path)
+    counts = spark.read.parquet(results_path).groupBy("sql_key").agg(F.count(F.lit(1)).alias("result_rows"))
+    joined = with_sql.join(status.join(counts, "sql_key", "left"), F.col("sql") == F.col("_sql"), "left")
+    ran = F.coalesce(F.col("status") == "ok", F.lit(False))
     return joined.select(
         *with_sql.columns,
-        "sql_key",
-        F.coalesce(F.col("status"), F.lit("no_sql")).alias("status"),
-        "error",
-        "result_rows",
+        ran.alias("ran"),
+        F.when(ran, F.coalesce("result_rows", F.lit(0)).cast("long")).alias("result_rows"),
+        F.when(~ran, F.coalesce("error", F.lit("no SQL"))).alias("error"),
+        F.when(~ran & ~starts_with_query("sql"), "no_sql").otherwise(F.col("status")).alias("status"),
     )
 
 
