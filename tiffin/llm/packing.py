@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tiffin.storage import snapshot
+
 _SPLIT = re.compile(r"(?<=\S)(?= \S)")
 _DOUBLE_SPACE = re.compile(r" \s|\s ")
 _WORDS_HELD = 400_000
@@ -167,19 +169,22 @@ def pack_documents(
         _pieces_of(path, end_id, capacity, with_ids),
         parts,
     )
+    # Only sizes and places are packed; token ids stay in storage and join their places at the end.
+    stored = snapshot(pieces.withColumn("piece", F.monotonically_increasing_id())) if with_ids else None
+    pieces = stored.drop("ids") if with_ids else pieces.withColumn("piece", F.lit(0).cast("long")).drop("ids")
     # Rows with equal ids still spread: their contents and places take part in the draw.
     pieces = pieces.withColumn("group", F.pmod(F.xxhash64("id", "start", "crc"), F.lit(groups)).cast("int"))
-    return (
-        pieces.groupBy("group")
-        .applyInPandas(_packed_by(capacity), f"{parts}, `group` int, bin bigint, offset bigint")
-        .select(
-            F.col("id").alias(id_col),
-            "start",
-            "length",
-            F.col("crc").alias("ids_crc32"),
-            F.col("tokens").alias("doc_tokens"),
-            (F.col("bin") * groups + F.col("group")).alias("sequence_id"),
-            "offset",
-            *(["ids"] if with_ids else []),
-        )
+    slim = parts.replace("ids binary", "piece bigint, `group` int, bin bigint, offset bigint")
+    packed = pieces.groupBy("group").applyInPandas(_packed_by(capacity), slim)
+    if with_ids:
+        packed = packed.join(stored.select("piece", "ids"), "piece")
+    return packed.select(
+        F.col("id").alias(id_col),
+        "start",
+        "length",
+        F.col("crc").alias("ids_crc32"),
+        F.col("tokens").alias("doc_tokens"),
+        (F.col("bin") * groups + F.col("group")).alias("sequence_id"),
+        "offset",
+        *(["ids"] if with_ids else []),
     )
