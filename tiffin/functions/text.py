@@ -62,3 +62,18 @@ def extract_sql(c: Column | str) -> Column:
 def starts_with_query(c: Column | str) -> Column:
     """True when the text begins with the whole word SELECT or WITH, any case."""
     return F.coalesce(_col(c).rlike(r"(?i)(?U)^(?:select|with)\b"), F.lit(False))
+
+
+# Parts of a SQL text: quoted names, strings, numbers, words, and all other characters one by one.
+_SQL_PARTS = (
+    r"""(?s)`[^`]*+`|'(?:[^'\\]|\\.|'')*+'|"(?:[^"\\]|\\.|"")*+\""""
+    r"|(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\w*+|\w++|."
+)
+
+
+def sql_shape(c: Column | str) -> Column:
+    """A query with its constants replaced by '?', in lower case and with single spaces."""
+    x = F.regexp_replace(_col(c), r"[\s;]+$", "")
+    parts = F.regexp_extract_all(x, F.lit(_SQL_PARTS), F.lit(0))
+    x = F.array_join(F.transform(parts, lambda p: F.when(p.rlike(r"""^(?:['"0-9]|\.[0-9])"""), "?").otherwise(p)), "")
+    return F.regexp_replace(F.lower(x), r"\s+", " ")

@@ -151,6 +151,14 @@ def sql_outcome_by_model(spark: SparkSession, base: str) -> DataFrame:
     return answers.outcomes_by(answered, "model")
 
 
+def dashboard_or_assistant(spark: SparkSession, base: str) -> DataFrame:
+    """The query shapes behind most questions, and the share of requests that a dashboard with them would cover."""
+    root = storage.run_folder(spark, "dashboard_or_assistant")
+    model_path = _model_copy(spark, base, root)
+    replies = A.with_sql(A.parse_replies(tables.model_requests(spark, base))).select("question", "sql", "tokens_in", "tokens_out")
+    return A.query_panels(answers.answer_requests(spark, replies, model_path, f"{root}/results"))
+
+
 def rehearsed_questions(spark: SparkSession, base: str, least_tries: int = 5) -> DataFrame:
     """Questions each model can be trusted with: asked often enough, and its SQL ran every time."""
     root = storage.run_folder(spark, "rehearsed_questions")

@@ -337,3 +337,14 @@ def lateness_against_promise(spark: SparkSession, base: str) -> DataFrame:
 def explain_reorder_drop(spark: SparkSession, base: str) -> DataFrame:
     """Each month's change in reorder rate, split by area and lateness into changed shares and changed return rates."""
     return reports.reorder_change_effects(clean_model(spark, base, columns=["order_month", "area", "is_late"]))
+
+
+def rolling_customer_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Per area and day: customers of the last 30 days, and how many of the 30 days before were kept."""
+    return customers.rolling_retention(order_facts(spark, base, columns=["area", "customer_id", "order_date"]))
+
+
+def revenue_lost_to_late_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Estimated follow-up revenue lost per area because customers return less often after a late delivery."""
+    columns = ["order_id", "order_date", "customer_id", "area", "amount_inr", "is_late"]
+    return customers.revenue_lost_to_lateness(order_facts(spark, base, keep_raw_id=True, columns=columns))

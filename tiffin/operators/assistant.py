@@ -7,11 +7,11 @@ is priced under every plan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tiffin.functions.text import extract_sql, question_key, starts_with_query
+from tiffin.functions.text import extract_sql, question_key, sql_shape, starts_with_query
 from tiffin.operators.model import CLEAN_SCHEMA
 
 _SPARK_TYPE_NAMES = {
@@ -221,3 +221,27 @@ def rehearsed(answered: DataFrame, least_tries: int = 5) -> DataFrame:
         F.count(F.lit(1)).alias("tries"), F.count_if(F.col("status") == "ok").alias("runs")
     )
     return counted.withColumn("keep", (F.col("tries") >= least_tries) & (F.col("runs") == F.col("tries")))
+
+
+def query_panels(answered: DataFrame) -> DataFrame:
+    """Shapes of the queries that ran, most requested first, with the share of all requests they would cover.
+
+    A dashboard with the first n panels answers ``covered_pct`` of the n-th. The ranking
+    runs over one row per shape.
+    """
+    shapes = (
+        answered.where("ran")
+        .groupBy(sql_shape("sql").alias("shape"))
+        .agg(
+            F.count(F.lit(1)).alias("requests"),
+            F.count_distinct(question_key("question")).alias("questions"),
+            F.sum(F.col("tokens_in") + F.col("tokens_out")).alias("tokens"),
+        )
+    )
+    first = Window.orderBy(F.desc("requests"), "shape")
+    so_far = F.sum("requests").over(first.rowsBetween(Window.unboundedPreceding, 0))
+    every = answered.agg(F.count(F.lit(1)).alias("_all"))
+    ranked = shapes.select(F.row_number().over(first).cast("long").alias("panel"), "*", so_far.alias("_so_far"))
+    return ranked.crossJoin(F.broadcast(every)).select(
+        "panel", "shape", "requests", "questions", "tokens", (100.0 * F.col("_so_far") / F.col("_all")).alias("covered_pct")
+    )

@@ -151,3 +151,56 @@ def reorder_rate_by_late_streak(clean: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         _pct(F.avg("reordered_within_30_days")).alias("reorder_rate_pct"),
     )
+
+
+def rolling_retention(facts: DataFrame, days: int = 30) -> DataFrame:
+    """Per area and order day: customers of the last ``days``, of as many days before, and of both.
+
+    Counts are exact. An order keeps its customer active for a number of days, or until
+    their next order in the area; the days on which customers come and go are summed
+    per area, so windows run over at most one row per area and day. Customers
+    of both stretches are those of either stretch less those of the two together.
+    """
+    seen = facts.where("order_date is not null and customer_id is not null").select("area", "customer_id", "order_date").distinct()
+    following = F.lead("order_date").over(Window.partitionBy("area", "customer_id").orderBy("order_date"))
+    moves = seen.select("area", "order_date", following.alias("_next")).select(
+        "area",
+        F.expr(
+            f"""stack(3, order_date, 1, 1, true,
+                least(date_add(order_date, {days}), _next), -1, 0, false,
+                least(date_add(order_date, {2 * days}), _next), 0, -1, false) as (order_date, one, two, ordered)"""
+        ),
+    )
+    by_day = moves.groupBy("area", "order_date").agg(F.sum("one").alias("one"), F.sum("two").alias("two"), F.max("ordered").alias("ordered"))
+    until = Window.partitionBy("area").orderBy(F.unix_date("order_date"))
+    active = F.sum("one").over(until.rangeBetween(Window.unboundedPreceding, 0))
+    before = F.coalesce(F.sum("one").over(until.rangeBetween(Window.unboundedPreceding, -days)), F.lit(0))
+    either = F.sum("two").over(until.rangeBetween(Window.unboundedPreceding, 0))
+    counted = by_day.select("area", "order_date", "ordered", active.alias("a"), before.alias("b"), either.alias("e"))
+    return counted.where("ordered").select(
+        "area", "order_date", F.col("a").alias(f"active_{days}d"), F.col("b").alias(f"before_{days}d"), F.expr("a + b - e").alias(f"kept_{days}d")
+    )
+
+
+def revenue_lost_to_lateness(facts: DataFrame, config=DEFAULT_CONFIG, shared_account: str = "GUEST") -> DataFrame:
+    """Per area: late orders, mean follow-up revenue after late and after other orders, and the revenue lost.
+
+    Follow-up revenue is what the customer's next order brings if it comes within the
+    horizon, else 0. ``facts`` carry ``_raw_id`` to order equal ids. The shared account is left
+    out, so no customer's history is large.
+    """
+    own = facts.where(F.col("order_date").isNotNull() & (F.col("customer_id") != shared_account))
+    by_customer = Window.partitionBy("customer_id").orderBy("order_date", F.col("order_id").asc_nulls_first(), "_raw_id")
+    own = own.withColumn("_next", F.lead(F.struct("order_date", "amount_inr")).over(by_customer))
+    soon = F.col("_next.order_date") <= F.date_add("order_date", config.horizon_days)
+    counted = own.where(F.col("order_date") <= F.lit(config.cutoff)).withColumn(
+        "_follow_up", F.coalesce(F.when(soon, F.col("_next.amount_inr")), F.lit(0.0))
+    )
+    late = F.col("is_late") == 1
+    found = counted.groupBy("area").agg(
+        F.count_if(late).alias("late_orders"),
+        F.avg(F.when(late, F.col("_follow_up"))).alias("after_late_inr"),
+        F.avg(F.when(~late, F.col("_follow_up"))).alias("after_on_time_inr"),
+    )
+    lost = F.col("late_orders") * (F.col("after_on_time_inr") - F.col("after_late_inr"))
+    return found.withColumn("lost_revenue_inr", F.when(F.col("late_orders") == 0, 0.0).otherwise(lost))
