@@ -5,7 +5,7 @@ Writes go to a fresh folder under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tiffin import storage
@@ -13,7 +13,7 @@ from tiffin.jobs.orders import clean_model, stored_master
 from tiffin.operators import assistant as A
 from tiffin.operators import reports
 from tiffin.operators.model import FACT_COLUMNS
-from tiffin.plans import answers, history, maintain, nightly, publish, rebuild, replay, restate, upsert
+from tiffin.plans import answers, distinct_counts, history, maintain, nightly, publish, rebuild, replay, restate, upsert
 from tiffin.settings import RAW_TEXT_COLUMNS
 from tiffin.sources import csvfiles, tables
 from tiffin.sources import drops as drop_source
@@ -27,17 +27,18 @@ def load_order_drops(spark: SparkSession, base: str, target: str | None = None)
     aside); read them with ``storage.read_batches``.
     """
     root = target or storage.table_folder(spark, "order_drops")
-    lines = storage.snapshot(drop_source.parse_lines(tables.order_drops(spark, base)))
+    seen = Observation()  # counts rows while they are written
+    counts = {"rows_loaded": F.count_if("good"), "rows_set_aside": F.count_if(~F.col("good"))}
+    parsed = drop_source.parse_lines(tables.order_drops(spark, base))
+    lines = storage.snapshot(parsed.observe(seen, *(c.alias(name) for name, c in counts.items())))
     good = lines.where("good")
     parts = {
         "orders_raw": good.select(
             *RAW_TEXT_COLUMNS, F.col("file_name").alias("source_file"), F.col("received_at").alias("loaded_at")
         ),
         "quarantine": lines.where(~F.col("good")).select("drop_id", "file_name", "line_no", "line", "reason"),
-        "loads": lines.agg(
-            F.current_timestamp().alias("loaded_at"),
-            F.count_if("good").alias("rows_loaded"),
-            F.count_if(~F.col("good")).alias("rows_set_aside"),
+        "loads": spark.range(1).select(
+            F.current_timestamp().alias("loaded_at"), *(F.lit(seen.get[name]).cast("long").alias(name) for name in counts)
         ),
     }
     storage.add_batch(parts, root)
@@ -249,3 +250,22 @@ def replay_nightly_reports(spark: SparkSession, base: str, root: str | None = No
         root or storage.run_folder(spark, "replay_nightly_reports"),
         keep,
     )
+
+
+def distinct_values_by_load_month(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Distinct order ids, customers, areas and restaurant spellings per month of load files, and over all files.
+
+    ``target`` keeps a bitmap of each load file, so only files that it lacks are read.
+    The rows over all files have no month.
+    """
+    target = target or f"{storage.run_folder(spark, 'distinct_values')}/bitmaps"
+    fresh = distinct_counts.new_files(tables.order_loads(spark, base), target)
+    if not fresh.isEmpty():
+        distinct_counts.add_files(fresh, target)
+    bitmaps = storage.read_batches(spark, target, "bitmaps")
+    if bitmaps is None:
+        return spark.createDataFrame([], "load_month string, column string, distinct_values long")
+    month = F.regexp_extract("source_file", r"\d{4}-\d{2}", 0)
+    by_month = distinct_counts.distinct_counts(bitmaps.withColumn("load_month", month), "load_month")
+    every = distinct_counts.distinct_counts(bitmaps).select(F.lit(None).cast("string").alias("load_month"), "*")
+    return by_month.unionByName(every)
