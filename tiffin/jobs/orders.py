@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tiffin import storage
 from tiffin.operators import checks, customers, learn, master, model, profile, reports, spellings, stats
+from tiffin.operators.history import entity_day_keys
 from tiffin.settings import DEFAULT_CONFIG, RAW_LOAD_COLUMNS
-from tiffin.sources import tables
+from tiffin.sources import buckets, tables
 
 
 def stored_master(spark: SparkSession, base: str) -> DataFrame:
@@ -83,8 +84,24 @@ def parse_order_fields(spark: SparkSession, base: str) -> DataFrame:
     return model.parse_fields(tables.order_loads(spark, base))
 
 
-def dedup_order_loads(spark: SparkSession, base: str) -> DataFrame:
-    """One raw row per exact order id: the first load; repeated and re-sent loads dropped."""
+def store_order_buckets(spark: SparkSession, base: str, folder: str) -> None:
+    """Store the raw loads by order id, and the clean orders by customer and day, for jobs that run often.
+
+    ``dedup_order_loads`` and ``next_order_per_customer`` then read the folder without a shuffle of its rows.
+    """
+    buckets.store_buckets(tables.order_loads(spark, base).select(*RAW_LOAD_COLUMNS), f"{folder}/loads_by_id", ["raw_order_id"])
+    facts = order_facts(spark, base, keep_raw_id=True, columns=["order_id", "customer_id", "order_date"])
+    by_day = entity_day_keys(["customer_id"], "order_date")
+    buckets.store_buckets(model.rows_for_next_orders(facts), f"{folder}/orders_by_customer", by_day)
+
+
+def dedup_order_loads(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """One raw row per exact order id: the first load; repeated and re-sent loads dropped.
+
+    ``folder`` may name what ``store_order_buckets`` wrote, to be read instead of the loads.
+    """
+    if folder:
+        return model.first_loads(buckets.open_buckets(spark, f"{folder}/loads_by_id"))
     return model.first_loads(tables.order_loads(spark, base).select(*RAW_LOAD_COLUMNS))
 
 
@@ -140,8 +157,13 @@ def quarantine_raw_orders(spark: SparkSession, base: str, target: str | None = N
     return storage.replace_stored(checks.quarantine(checked), f"{target}/failed")
 
 
-def next_order_per_customer(spark: SparkSession, base: str) -> DataFrame:
-    """Each clean order with the date of the same customer's next order."""
+def next_order_per_customer(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Each clean order with the date of the same customer's next order.
+
+    ``folder`` may name what ``store_order_buckets`` wrote, to be read instead of the loads.
+    """
+    if folder:
+        return model.next_orders(buckets.open_buckets(spark, f"{folder}/orders_by_customer"), stored=True)
     return model.next_orders(order_facts(spark, base, keep_raw_id=True, columns=["order_id", "customer_id", "order_date"]))
 
 

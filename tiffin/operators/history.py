@@ -55,6 +55,16 @@ def _entity_keys(entity: Sequence[str]) -> tuple[list[F.Column], list[str]]:
     return cols, names
 
 
+def with_entity_keys(df: DataFrame, entity: Sequence[str]) -> DataFrame:
+    """Rows with the columns that ``with_next_date`` compares entities by."""
+    return df.select("*", *_entity_keys(entity)[0])
+
+
+def entity_day_keys(entity: Sequence[str], date_col: str) -> list[str]:
+    """Columns to bucket stored rows by, so that ``with_next_date`` needn't move them."""
+    return [*_entity_keys(entity)[1], date_col]
+
+
 def with_next_date(
     df: DataFrame,
     entity: Sequence[str],
@@ -62,13 +72,16 @@ def with_next_date(
     id_col: str,
     out_col: str = "next_date",
     tiebreak: Sequence[str] = (),
+    stored: bool = False,
 ) -> DataFrame:
     """Add the date of each row's next row within its entity.
 
     Rows of an entity are sorted by ``date_col`` ascending with NULL dates last,
     then ``id_col``, then ``tiebreak``. The next date is NULL for the last row
     and whenever the following row is undated. The input is frozen in the
-    shared checkpoint folder when this is called.
+    shared checkpoint folder when this is called, unless it is ``stored`` with
+    its ``entity_day_keys`` already; if it is bucketed by them, its rows stay
+    where they are.
 
     No step gathers an entity, or even one entity-day, in a single task: the
     last row of each (entity, day) bucket is found by a partial max
@@ -80,7 +93,7 @@ def with_next_date(
     key_cols, key_names = _entity_keys(entity)
     # The rows are read twice below (per row, and for the per-day table), so
     # they are frozen once in the shared folder rather than computed twice.
-    base = storage.snapshot(df.select("*", *key_cols))
+    base = df if stored else storage.snapshot(df.select("*", *key_cols))
     bucket = [*key_names, date_col]
     # Sort position within a day as one comparable value (id, then tie-breaks).
     pos = F.struct(
