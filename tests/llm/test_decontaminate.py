@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 
@@ -85,3 +86,12 @@ def test_empty_tables(spark):
     one = spark.createDataFrame([(1, "some words that are here " * 5)], "doc_id long, text string")
     assert find_overlaps(docs, bench).collect() == [] == find_overlaps(one, bench).collect()
     assert without_overlaps(one, bench).count() == 1
+
+
+def test_repeated_words_take_little_time(spark):
+    # Made-up texts of one word only.
+    docs = spark.createDataFrame([(1, "so " * 5000)], "doc_id long, text string")
+    passages = spark.createDataFrame([(1, "so " * 300)], "item_id long, text string")
+    begun = time.monotonic()
+    assert find_overlaps(docs, passages).count() > 0
+    assert time.monotonic() - begun < 60

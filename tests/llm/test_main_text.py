@@ -14,6 +14,13 @@ PAGES = {
     "comments inside": (f"<main><article><header><h1>T</h1></header><p>{P * 4}</p><section id=comments><article class=comment>{P}</article></section></article></main>", f"T {P * 4}".strip()),
     "long section": (f"<body><div><p>{P}</p><section><p>{P * 6}</p><p>{P * 6}</p></section><p>{P}</p></div>", (P * 14).strip()),
     "article in main": (f"<main><p>{P * 3}</p><article><p>{P * 3}</p><p>{P * 3}</p></article><p>{P * 3}</p></main>", (P * 12).strip()),
+    "layout without a sidebar": (f"<body><div class='site no-sidebar'><div class='sidebar'>{P}</div><p>{P * 3}</p></div>", (P * 3).strip()),
+    "layout with a sidebar": (f"<body><div class='content has-sidebar'><p>{P * 3}</p><aside>{P}</aside></div>", (P * 3).strip()),
+    "open for comments": (f"<article class='post comments-open'><p>{P * 3}</p><div class=comment-list><p>{P}</p></div></article>", (P * 3).strip()),
+    "form around the page": (f"<form id=aspnet><nav>{P}</nav><div><p>{P * 3}</p></div></form>", (P * 3).strip()),
+    "title as id": (f"<article><p>{P}</p><section id=the-promotion-of-trade><p>{P}</p></section><p>{P}</p></article>", (P * 3).strip()),
+    "widget around the article": (f"<div class=widget><main><p>{P}</p></main></div><div class=comments><p>{P * 9}</p></div>", P.strip()),
+    "teaser": (f"<aside><article>{P}</article></aside><article><p>{P * 2}</p></article>", (P * 2).strip()),
     "no tags": (P, P.strip()),
     "empty": ("", ""),
     "null": (None, ""),

@@ -108,7 +108,8 @@ class Benchmark:
             row = np.searchsorted(bounds, at, "right") - 1
             whole = at + len(mask) <= bounds[row + 1]
             shift = at - bounds[row] - self.places[entry]
-            hits = np.stack((row, self.items[entry], shift), axis=1)[whole]
+            # Repeated words hit the same place of a passage many times.
+            hits = np.unique(np.stack((row, self.items[entry], shift), axis=1)[whole], axis=0)
             for first in range(0, len(hits), _CANDIDATES):
                 some = hits[first : first + _CANDIDATES]
                 found.append(some[self._may_overlap(words, bounds, some, share, least)])

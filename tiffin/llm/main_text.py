@@ -33,10 +33,23 @@ _OUTSIDE_NAMES = frozenset(
     "breadcrumb breadcrumbs pagination pager toolbar footer masthead topbar comment comments disqus discussion replies reply "
     "respond responses copyright".split()
 )
+_READERS = frozenset("comment comments disqus discussion replies reply respond responses".split())
+# Words of a name that describe a state or belong to a title, as in "no-sidebar" or "comments-open".
+_NO_PART = frozenset("no not has with without is open closed enabled disabled on off of the and for in to".split())
 _HEADERS = frozenset({"header", "head"})
 _ARTICLE_NAMES = frozenset("article post entry content story main body".split())
 
 
+def _known_names(names: str) -> set[str]:
+    """Words of class names and ids that name a part of a page: whole names, or words of short compound ones."""
+    known: set[str] = set()
+    for name in names.split():
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        if len(words) <= 3 and not _NO_PART.intersection(words):
+            known.update(words)
+    return known
+
+
 @dataclass
 class _Line:
     text: str
@@ -51,8 +64,9 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
-        self.articles: set[int] = set()
-        self._open: list[tuple[str, int, bool]] = []  # tag, number, whether outside the article
+        self.articles: dict[int, tuple[int, ...]] = {}  # number, and those of the elements around it
+        self.outside: dict[int, bool] = {}  # elements that look like no content; whether they hold readers' words
+        self._open: list[tuple[str, int]] = []  # tag and number
         self._parts: list[str] = []
         self._count = self._linked = self._tags = self._links = 0
         self._silent: list[str] = []
@@ -60,9 +74,7 @@ class _Lines(HTMLParser):
     def _end_line(self) -> None:
         text = " ".join("".join(self._parts).split())
         if text:
-            outside = any(o for _, _, o in self._open)
-            if not outside:
-                self.lines.append(_Line(text, self._linked, self._tags, tuple(n for _, n, _ in self._open)))
+            self.lines.append(_Line(text, self._linked, self._tags, tuple(n for _, n in self._open)))
             self._tags = 0
         self._parts, self._linked = [], 0
 
@@ -77,21 +89,20 @@ class _Lines(HTMLParser):
         self._links += tag == "a"
         if tag in _CONTAINERS:
             self._count += 1
-            within = any(n in self.articles for _, n, _ in self._open)
+            around = tuple(n for _, n in self._open)
             named = {k: (v or "").lower() for k, v in attrs if k in ("class", "id", "role", "itemprop")}
-            self._open.append((tag, self._count, tag != "body" and self._is_outside(tag, named, within)))
+            names = _known_names(f"{named.get('class', '')} {named.get('id', '')}")
+            header = tag == "header" or (names & _HEADERS and not names & _ARTICLE_NAMES)
+            if tag != "body" and (
+                tag in _OUTSIDE
+                or named.get("role") in _OUTSIDE_ROLES
+                or names & _OUTSIDE_NAMES
+                or (header and not any(n in self.articles for n in around))
+            ):
+                self.outside[self._count] = bool(names & _READERS)
             if tag in ("article", "main") or named.get("role") in ("main", "article") or named.get("itemprop") == "articlebody":
-                self.articles.add(self._count)
-
-    @staticmethod
-    def _is_outside(tag: str, named: dict[str, str], within: bool) -> bool:
-        if tag in _OUTSIDE or named.get("role") in _OUTSIDE_ROLES or (tag == "header" and not within):
-            return True
-        for name in f"{named.get('class', '')} {named.get('id', '')}".split():
-            words = {w for w in re.split(r"[^a-z]+", name) if w}
-            if words & _OUTSIDE_NAMES or (words & _HEADERS and not within and not words & _ARTICLE_NAMES):
-                return True
-        return False
+                self.articles[self._count] = around
+            self._open.append((tag, self._count))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in _INLINE and not self._silent:
@@ -105,7 +116,7 @@ class _Lines(HTMLParser):
         if tag not in _INLINE:
             self._end_line()
         self._links -= tag == "a" and self._links > 0
-        if any(t == tag for t, _, _ in self._open):
+        if any(t == tag for t, _ in self._open):
             while self._open.pop()[0] != tag:
                 pass
 
@@ -115,9 +126,23 @@ class _Lines(HTMLParser):
             self._linked += len(data.strip()) if self._links else 0
 
     def finish(self) -> list[_Line]:
+        """All lines but those outside the content.
+
+        Names can mislead, so an element stays if it holds the article with the most
+        prose. On a page that marks no article, so does one with most of the page's
+        prose, unless it holds readers' words.
+        """
         self.close()
         self._end_line()
-        return self.lines
+        prose: dict[int, int] = defaultdict(int)
+        for line in self.lines:
+            for number in line.inside:
+                prose[number] += len(line.text) - line.linked
+        total = sum(len(x.text) - x.linked for x in self.lines)
+        articles = [n for n in self.articles if n not in self.outside]
+        around = self.articles[max(articles, key=lambda n: prose[n])] if articles else ()
+        outside = {n for n, readers in self.outside.items() if n not in around and (readers or articles or 2 * prose[n] <= total)}
+        return [x for x in self.lines if outside.isdisjoint(x.inside)]
 
 
 def _content_lines(lines: list[_Line], spread: float) -> np.ndarray:

@@ -82,10 +82,11 @@ def highest_entropy(text: str, window: int = WINDOW) -> str:
     """
     term = "if({0} > 1, {0} * log2({0}), 0D)"
     count = "coalesce(element_at(s.counts, {0}), 0)"
-    enter, leave = f"substring({text}, i, 1)", f"substring({text}, i - {window}, 1)"
+    # The candidate is split into an array of characters once, as substring() would count from its start each time.
+    enter, leave = "get(c, i - 1)", f"get(c, i - 1 - {window})"
     grown = f"({count.format('x.enter')} + 1)"
     return f"""aggregate(
-        transform(sequence(1, length({text})), i -> struct({enter} as enter, if(i > {window}, {leave}, null) as leave, i as i)),
+        element_at(transform(array(filter(split({text}, ''), c -> c <> '')), c -> transform(sequence(1, greatest(size(c), 1)), i -> struct({enter} as enter, if(i > {window}, {leave}, null) as leave, i as i))), 1),
         struct(map_from_arrays(cast(array() as array<string>), cast(array() as array<int>)) as counts, 0D as total, double('infinity') as least),
         (s, x) -> if(x.enter <=> x.leave,
             s,

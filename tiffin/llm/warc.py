@@ -30,6 +30,8 @@ _READ_BYTES = 8 << 20
 _GAP_BYTES = 64 << 10
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_STRETCH = 64 << 20  # bytes of an archive that one task reads
+
 
 def _opened(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
@@ -164,10 +166,12 @@ def read_records(index: DataFrame) -> DataFrame:
     (hex SHA-1 of the full payload), `payload_bytes` and `payload`, null for a
     revisit. Any subset of an index will do; an empty one gives no rows.
     """
-    stretch = F.expr(f"offset div {64 << 20}")
+    stretch = F.expr(f"offset div {_STRETCH}")
+    # The index is tiny beside the archives, so the number of tasks follows from their length, not from its own.
+    total = index.agg(F.sum("length")).first()[0] or 0
     return (
         index.select("file", "offset", "length")
-        .repartition("file", stretch)
+        .repartition(1 + total // _STRETCH * 2, "file", stretch)
         .sortWithinPartitions("file", "offset")
         .mapInPandas(
             _cut_out,
