@@ -27,7 +27,7 @@ def test_every_stage_takes_effect(spark):
         (21, prose(50) + "\n" + shared), (22, prose(50) + "\n" + shared),
         (23, clean[3].replace("\n", " ")), (24, prose(40) + " " + passage.upper() + " " + prose(40)),
         (25, None), (26, ""), (None, prose(50)), (None, prose(50)), (27, "long " * 30_000),
-    ]
+    ]
     folder = tables(spark, docs)
     spark.createDataFrame([(1, passage), (2, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     table, kept = spark.read.parquet(f"{folder}/documents.parquet"), {}

@@ -32,7 +32,7 @@ _OUTSIDE_NAMES = frozenset(
     "widget widgets related recommended recommendations trending share sharing social nav navbar navigation menu menus "
     "breadcrumb breadcrumbs pagination pager toolbar footer masthead topbar comment comments disqus discussion replies reply "
     "respond responses copyright".split()
-)
+)
 _READERS = frozenset("comment comments disqus discussion replies reply respond responses".split())
 # Words of a name that describe a state or belong to a title, as in "no-sidebar" or "comments-open".
 _NO_PART = frozenset("no not has with without is open closed enabled disabled on off of the and for in to".split())

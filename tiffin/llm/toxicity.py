@@ -25,7 +25,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 INSULTS = (
     "idiot", "moron", "stupid", "loser", "scum", "trash", "clown", "pathetic", "worthless", "disgusting",
     "imbecile", "dumbass", "asshole", "bastard", "bitch", "retard", "faggot", "whore", "slut", "fuck",
-)
+)
 REPORTING = frozenset("said says wrote quote quoted called calls word term dit sagte dijo".split())
 AIMED = frozenset("you your youre are du dein ihr tu ton vous eres tus".split())
 
