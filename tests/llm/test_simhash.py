@@ -71,6 +71,18 @@ def test_null_repeated_and_missing_rows(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (0, 3), (3, 3), (3, 3)]
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    # Made-up rows: ids are missing or repeated, within groups and across them.
+    rows = [(None, "a b c d", 1), (3, "a b c d", 2), (3, "a b c d", 3), (None, "only with null ids", 4), (None, "only with null ids", 5)]
+    rows += [(None, "Only with null ids", 6), (3, "some other words here", 7), (4, "Some other words here", 8), (5, None, 9), (5, "", 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place int").repartition(3)
+    kept = keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    got = sorted(((r.doc_id or 0), (r.text or "").lower()) for r in kept.collect())
+    assert got == [(0, "only with null ids"), (3, "a b c d"), (3, "some other words here"), (5, "")]
+    assert keep_one_of_each(docs.limit(0)).collect() == []
+
+
 def test_long_chains_are_one_component(spark):
     chain = spark.range(1, 300).selectExpr("id * 7 % 1000003 as a", "(id + 1) * 7 % 1000003 as b")
     got = smallest_reachable(chain.repartition(5)).collect()

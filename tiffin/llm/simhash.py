@@ -194,11 +194,20 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """Documents without near duplicates: the smallest id of each group stays.
+    """Documents without near duplicates: one row of each group stays, all its columns unchanged.
 
-    Rows that repeat the smallest id count as one document and all stay, as do
-    rows with a null id in a group that has no other.
+    It is the row with the smallest id. A null id comes after all others; rows
+    that share an id are told apart by their text, and of rows that repeat both,
+    any one stays.
     """
-    groups = near_duplicates(docs, shingle=shingle, max_bits=max_bits)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    # The row travels as one value, so none of its columns can clash with those used here.
+    rows = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+        F.struct(F.isnull("doc_id").alias("last"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("content")).alias("place"),
+    )
+    groups = near_duplicates(rows.select("place", F.col("row.text").alias("text")), "place", "text", shingle, max_bits)
+    kept = groups.where("place <=> component_id").groupBy("place").count()
+    found = rows.join(kept, "place")
+    single = found.where("count = 1").select("row")
+    repeated = found.where("count > 1").dropDuplicates(["place"]).select("row")
+    return single.unionByName(repeated).select(*(F.col(f"row.`{c}`").alias(c) for c in docs.columns))
