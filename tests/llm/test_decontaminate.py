@@ -66,12 +66,23 @@ def test_planted_passages(spark):
     table = spark.createDataFrame(docs, "doc_id long, text string, item string, id int").repartition(4)
     bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)] + [(77, None), (78, "")], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in find_overlaps(table, bench).collect()}
-    assert got == want | {(None, 0)}
+    assert got == want | {(None, 0), (902, 31)}
     clean = without_overlaps(table, bench)
     assert clean.columns == table.columns
     assert {r.doc_id for r in clean.collect()} == {d[0] for d in docs} - {d for d, _ in want} - {None}
 
 
+def test_short_passages_equal_looking_at_every_place(spark):
+    rng = random.Random(6)
+    prose = lambda n: [rng.choice("abcdef") for _ in range(n)]
+    passages, texts = [prose(n) for n in (1, 2, 2, 3, 3, 4, 4, 4)], [prose(rng.randint(0, 40)) for _ in range(60)]
+    want = {(d, p, at) for d, t in enumerate(texts) for p, q in enumerate(passages) for at in range(len(t)) if t[at : at + len(q)] == q}
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(passages)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.first_word) for r in find_overlaps(table, bench).collect()} == want
+    assert without_overlaps(table, bench).count() == len(texts)
+
+
 def test_punctuation_and_scripts_without_spaces(spark):
     passages = ["it's the dog's bone - that's all", "昨天下午我们在河边的老房子里喝茶聊天", "เมื่อวานนี้เราไปเดินเล่นที่ริมแม่น้ำ"]
     texts = ["so: “it’s the dog’s bone—that’s all”", "他说，昨天下午，我们在河边的老房子里喝茶聊天。然后回家", "และเมื่อวานนี้เราไปเดินเล่นที่ริมแม่น้ำกัน", "他们明年春天要去北方的城市学习音乐和历史"]

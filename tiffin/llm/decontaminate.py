@@ -27,6 +27,7 @@ MASKS = ("1101011", "110111", "111000101")
 _LEAST_MASKED = 10
 # Shorter passages are looked up whole. Each mask leaves out every third word, starting at another place.
 SHORT_MASKS = ("110110110", "101101101", "011011011")
+_LEAST_CHANGED = 5
 _CANDIDATES = 20_000
 # A character of a script written without spaces, or else a mark, space or symbol beyond ASCII.
 _APART = (
@@ -79,7 +80,8 @@ class Benchmark:
         self.words, self.bounds = _words(np.frombuffer(b"".join(data), np.uint8), bounds)
         sizes = np.diff(self.bounds)
         short = {int(n) for n in sizes if least_words <= n < _LEAST_MASKED}
-        self.masks = [*MASKS, *sorted({m[:n] for m in SHORT_MASKS for n in short})]
+        # A changed word is more than a fifth of fewer than five, so those have to match exactly.
+        self.masks = [*MASKS, *sorted({m[:n] if n >= _LEAST_CHANGED else "1" * n for m in SHORT_MASKS for n in short})]
         seeds, items, places, kinds = [], [], [], []
         for kind, mask in enumerate(self.masks):
             fits = (sizes >= max(least_words, _LEAST_MASKED)) if kind < len(MASKS) else (sizes == len(mask))
@@ -163,7 +165,7 @@ def find_overlaps(
     item_text_col: str = "text",
     share: float = 0.8,
     least: int = 13,
-    least_words: int = 5,
+    least_words: int = 1,
 ) -> DataFrame:
     """Every overlap of a document with a benchmark passage.
 
@@ -172,8 +174,8 @@ def find_overlaps(
     In scripts written without spaces, each character counts as a word.
     Returns the document's id, `item_id`, `first_word` and `n_words` in the
     document and `n_equal`. A document that holds a passage several times has
-    several rows. Passages of fewer than `least_words` words, null ones too, are
-    too common to tell anything and are not looked for. Null or empty documents
+    several rows. Passages without words, null ones too, are nowhere found; a
+    higher `least_words` leaves out short ones, which may stand in many texts. Null or empty documents
     have no overlap; rows with null or repeated ids are judged one by one. Other
     columns are ignored.
     """
@@ -210,7 +212,8 @@ def without_overlaps(
 ) -> DataFrame:
     """The rows of `docs` that overlap with no benchmark passage, all columns unchanged.
 
-    Overlaps are those of `find_overlaps`. Rows are judged one by one, whatever
+    Overlaps are those of `find_overlaps` with passages of `least_words` words or
+    more: that a text holds a name or a short answer doesn't make it a leak. Rows are judged one by one, whatever
     their ids, and nothing is shuffled.
     """
     for _, block in _blocks(benchmark, item_col, item_text_col, least_words):
