@@ -66,6 +66,18 @@ def test_learns_terms_and_holds_on_new_texts(spark):
     assert all((r.toxicity >= 0.5) == bool(r.toxic) for r in out)
 
 
+def test_learns_long_terms_and_any_number(spark):
+    # Made-up words: toxic texts share 1,200 terms, clean ones only the first 14 letters of one.
+    rng = random.Random(9)
+    terms = ["".join(rng.choices("bdfgklmnprstvz", k=8)) for _ in range(1200)]
+    long = "unbelievableness"
+    rows = [(i, " ".join([*terms, long]), 1) for i in range(5)] + [(i, long[:14] + "er and kind words", 0) for i in range(5, 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = learn(docs.drop("toxic"), docs.select("doc_id", "toxic")).lexicon
+    assert all(lexicon.find(t) == 2 for t in [*terms, long])
+    assert lexicon.find(long[:14] + "er") < 2
+
+
 def test_without_labels_or_rows(spark):
     docs = spark.createDataFrame([(1, "you stupid idiot, you moron"), (2, "a kind word")], "doc_id long, text string")
     model = learn(docs, spark.createDataFrame([], "doc_id long, toxic int"))

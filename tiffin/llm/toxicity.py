@@ -178,13 +178,14 @@ def _with_model(model: Model, all_features: bool):
     return each
 
 
-def learn(docs: DataFrame, labels: DataFrame, sample: int = 10_000, most_stems: int = 1000) -> Model:
+def learn(docs: DataFrame, labels: DataFrame, sample: int = 10_000, longest_stem: int = 40) -> Model:
     """Fit a model to documents (`doc_id`, `text`) whose `labels` say `toxic` 0 or 1.
 
     At most `sample` labelled documents are used, drawn by a hash of their id;
     the score itself covers every text. Labels of null or of documents that are
     not there are left out. Without labels the stated terms and prior weights
-    stand alone.
+    stand alone. Learnt terms have 4 to `longest_stem` letters, room for any
+    dictionary word; their number is limited by the sample alone.
     """
     drawn = (
         labels.where("toxic in (0, 1)")
@@ -202,12 +203,10 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = 10_000, most_stems:
         starts = (
             texts.select("toxic", F.explode(F.expr(r"array_distinct(split(lower(text), r'[^\p{L}]+'))")).alias("word"))
             .where("length(word) >= 4")
-            .select("toxic", F.explode(F.expr("transform(sequence(4, least(length(word), 12)), n -> left(word, n))")).alias("stem"))
+            .select("toxic", F.explode(F.expr(f"transform(sequence(4, least(length(word), {longest_stem})), n -> left(word, n))")).alias("stem"))
             .groupBy("stem")
             .agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
             .where(f"bad >= greatest(4, {toxic} / 40) and bad / {toxic} > 30 * (n - bad + 0.2) / {clean}")
-            .orderBy(F.desc("bad"), "stem")
-            .limit(most_stems)
         )
         good = {r.stem for r in starts.collect()}
         stems = sorted(s for s in good if s[:-1] not in good)
