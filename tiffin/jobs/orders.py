@@ -101,7 +101,7 @@ def dedup_order_loads(spark: SparkSession, base: str, folder: str | None = None)
     ``folder`` may name what ``store_order_buckets`` wrote, to be read instead of the loads.
     """
     if folder:
-        return model.first_loads(buckets.open_buckets(spark, f"{folder}/loads_by_id"))
+        return model.first_loads(buckets.open_buckets(spark, f"{folder}/loads_by_id"), stored=True)
     return model.first_loads(tables.order_loads(spark, base).select(*RAW_LOAD_COLUMNS))
 
 
