@@ -9,6 +9,11 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_scores_read_stored_features(spark, data_dir):
+    scored = order_jobs.predict_reorder(spark, f"{data_dir}/sf0.001")
+    assert "Exchange" not in plan_of(scored)  # histories are not worked out again
+
+
 def test_first_loads_are_not_sorted_before_they_move(spark, data_dir):
     plan = plan_of(order_jobs.dedup_order_loads(spark, f"{data_dir}/sf0.001"))
     assert "Sort" not in plan[plan.index("Exchange") :]

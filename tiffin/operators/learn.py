@@ -17,27 +17,27 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin import storage
+
 LABEL = "reordered_within_30_days"
 
 
 def history_features(clean: DataFrame) -> DataFrame:
     """Adds prior_orders (orders on earlier days) and days_since_prev per order."""
-    c = F.coalesce(F.col("customer_id"), F.lit(""))
     daily = (
         clean.where(F.col("order_date").isNotNull())
-        .groupBy(c.alias("_c"), F.col("customer_id").isNull().alias("_cn"), "order_date")
+        .groupBy(F.col("customer_id").alias("_customer"), F.col("order_date").alias("_day"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    w = Window.partitionBy("_c", "_cn").orderBy("order_date")
+    w = Window.partitionBy("_customer").orderBy("_day")
     daily = daily.select(
-        "_c",
-        "_cn",
-        "order_date",
+        "_customer",
+        "_day",
         F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("prior_orders"),
-        F.datediff("order_date", F.lag("order_date").over(w)).alias("days_since_prev"),
+        F.datediff("_day", F.lag("_day").over(w)).alias("days_since_prev"),
     )
-    keyed = clean.withColumn("_c", c).withColumn("_cn", F.col("customer_id").isNull())
-    return keyed.join(daily, ["_c", "_cn", "order_date"], "left").drop("_c", "_cn")
+    same_day = F.col("customer_id").eqNullSafe(F.col("_customer")) & (F.col("order_date") == F.col("_day"))
+    return clean.join(daily, same_day, "left").drop("_customer", "_day")
 
 
 def predict_reorder(
@@ -48,10 +48,13 @@ def predict_reorder(
 ) -> DataFrame:
     """Fit on labelled orders before ``train_before``; score labelled orders in the window.
 
-    Returns order_id, customer_id, order_date and p_reorder for scored rows.
+    Returns order_id, customer_id, order_date and p_reorder for scored rows. The
+    orders and their features are stored once: fitting reads them several times, and
+    would otherwise work out all histories again, and keep their shuffles on disk, each time.
     """
-    labelled = clean.where(F.col("order_date").isNotNull() & F.col(LABEL).isNotNull())
-    feats = history_features(labelled)
+    labelled = storage.snapshot(clean.where(F.col("order_date").isNotNull() & F.col(LABEL).isNotNull()))
+    used = (F.col("order_date") < F.lit(train_before)) | F.col("order_date").between(F.lit(score_from), F.lit(score_to))
+    feats = storage.snapshot(history_features(labelled).where(used))
     train = feats.where(F.col("order_date") < F.lit(train_before))
     score = feats.where(F.col("order_date").between(F.lit(score_from), F.lit(score_to)))
 
