@@ -8,6 +8,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from tests.conftest import as_bag
 from tiffin.operators.checks import TEST_COLUMNS
 from tiffin.plans import publish
@@ -104,6 +106,15 @@ def test_csv_round_trip_keeps_spaces_nulls_and_unicode(spark, scratch_dir):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
 
 
+def test_csv_files_have_a_limited_number_of_rows(spark, scratch_dir):
+    rows = spark.range(0, 10, 1, 1).select(*(F.col("id").cast("string").alias(c) for c in RAW_TEXT_COLUMNS))
+    path = f"{scratch_dir}/small_files"
+    csvfiles.write_text_csv(rows, path, rows_per_file=4)
+    back = csvfiles.read_text_csv(spark, path, list(RAW_TEXT_COLUMNS), multiline=True)
+    assert len(back.inputFiles()) == 3
+    assert as_bag(back.collect()) == as_bag(rows.collect())
+
+
 def _clean(spark, area_b="B"):
     # A made-up two-order clean model.
     return spark.createDataFrame(

@@ -18,9 +18,12 @@ _OPTIONS = {
 }
 
 
-def write_text_csv(df: DataFrame, path: str) -> None:
-    """Write string columns as headed CSV; NULL becomes an empty field, '' a quoted one."""
-    df.write.mode("overwrite").options(**_OPTIONS).csv(path)
+def write_text_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write string columns as headed CSV; NULL becomes an empty field, '' a quoted one.
+
+    Files have a limited number of rows, as one with line breaks in its values is read by one task.
+    """
+    df.write.mode("overwrite").options(**_OPTIONS, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_text_csv(
