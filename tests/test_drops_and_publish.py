@@ -7,7 +7,6 @@ import datetime as dt
 import os
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from tests.conftest import as_bag

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tiffin.jobs import io as io_jobs
 from tiffin.jobs import orders as order_jobs
 
 
@@ -17,3 +18,8 @@ def test_scores_read_stored_features(spark, data_dir):
 def test_first_loads_are_not_sorted_before_they_move(spark, data_dir):
     plan = plan_of(order_jobs.dedup_order_loads(spark, f"{data_dir}/sf0.001"))
     assert "Sort" not in plan[plan.index("Exchange") :]
+
+
+def test_restatement_compares_versions_without_moving_unchanged_orders(spark, data_dir):
+    plan = plan_of(io_jobs.restate_reports_after_deliveries(spark, f"{data_dir}/sf0.001"))
+    assert "Join" not in plan

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiffin import storage
 from tiffin.functions.parsing import round_half_away
+from tiffin.operators import model
+from tiffin.operators.history import by_key, label_within, with_next_dates
+from tiffin.settings import DEFAULT_CONFIG, ModelConfig
 
 _VALUES = ("order_id", "order_date", "customer_id", "area", "restaurant", "amount_inr", "delivery_minutes", "is_late")
 
@@ -26,7 +30,48 @@ def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
     Both versions carry ``_raw_id``, the order id as loaded, once per order. An
     order that moved to another month is removed from one and added to the other.
     """
-    both = _version(before, "old").join(_version(after, "new"), "_raw_id", "full_outer")
+    return _by_month(_version(before, "old").join(_version(after, "new"), "_raw_id", "full_outer"))
+
+
+def restated_by_deliveries(
+    loads: DataFrame, delivered: DataFrame, aliases: DataFrame, config: ModelConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """``restated_months`` of the model before and after ``delivered`` rows came to the ``loads``.
+
+    Both have an ``arrived_at``, and the latest arrival of an order counts; before the
+    deliveries, the latest with a name. Most orders are the same in both versions, so the
+    versions are built together: each order is moved and stored once, unless it changed.
+    """
+    rows = loads.withColumn("_load", F.lit(True)).unionByName(delivered.withColumn("_load", F.lit(False)))
+    rows = by_key(rows.where("raw_order_id is not null"), "raw_order_id")
+    newest = Window.partitionBy(F.xxhash64("raw_order_id"), "raw_order_id").orderBy(*model.latest_first())
+    named = F.col("raw_restaurant_name").isNotNull()
+    kept = (
+        rows.withColumns({"_place": F.row_number().over(newest), "_named_load": F.col("_load") & named})
+        .withColumn("_loads", F.count_if("_named_load").over(newest.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumns({"_before": F.col("_named_load") & (F.col("_loads") == 1), "_after": named & (F.col("_place") == 1)})
+        .where("_before or _after")
+    )
+    facts = storage.snapshot(model.facts_from_kept(kept, None, config, aliases, ["_before", "_after"]))
+    dated = with_next_dates(
+        facts, "customer_id", "order_date", ["order_id", "_raw_id"], {"_before": "_next_before", "_after": "_next_after"}
+    )
+
+    labels = {
+        f"_label{v}": label_within("order_date", f"_next{v}", config.cutoff, config.horizon_days) for v in ("_before", "_after")
+    }
+    labelled = storage.snapshot(dated.withColumns(labels).drop("_next_before", "_next_after"))
+
+    def version(v: str) -> F.Column:
+        return F.when(F.col(v), F.struct("order_month", F.col(f"_label{v}").alias("label"), F.struct(*_VALUES).alias("values")))
+
+    both = labelled.select("_raw_id", "_before", "_after", version("_before").alias("old"), version("_after").alias("new"))
+    changed = both.where("not (_before and _after)").groupBy("_raw_id").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    return _by_month(both.where("_before and _after").select("_raw_id", "old", "new").unionByName(changed))
+
+
+def _by_month(both: DataFrame) -> DataFrame:
+    """Counts and rates per month of orders with their ``old`` and ``new`` version, NULL where there is none."""
     had, has = F.col("old").isNotNull(), F.col("new").isNotNull()
     old_month, new_month = F.col("old.order_month"), F.col("new.order_month")
     months = (
