@@ -74,3 +74,9 @@ def test_the_latest_arrival_of_an_order_wins(spark):
     aliases = spark.createDataFrame([], "alias_key string, golden_name string")
     merged = upsert.merged_model(loads, drops, aliases)
     assert {r.order_id: r.amount_inr for r in merged.collect()} == {"A": 11.0, "B": 30.0}
+
+
+def test_a_part_may_be_worked_out_from_parts_written_before(spark, scratch_dir):
+    counted = {"rows": spark.range(7), "count": lambda version: spark.read.parquet(f"{version}/rows").groupBy().count()}
+    version = storage.add_batch(counted, f"{scratch_dir}/counted")
+    assert spark.read.parquet(f"{version}/count").first()[0] == 7

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tiffin import storage
 from tiffin.operators import master, reports
+from tiffin.operators.keys import maybe_among
 from tiffin.plans import maintain, upsert
 from tiffin.plans.publish import publish_checked
 from tiffin.settings import DEFAULT_CONFIG, RAW_LOAD_COLUMNS, RAW_TEXT_COLUMNS, ModelConfig
@@ -64,7 +65,7 @@ def _new_orders(good: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("received_at", "drop_id")).alias("_first"))
     )
     # The delivered ids are few beside the stored rows, which this scans without moving them.
-    known = stored.select("raw_order_id").join(ids.select("raw_order_id"), "raw_order_id", "left_semi")
+    known = maybe_among(stored.select("raw_order_id"), ids, ["raw_order_id"])
     return (
         ids.join(known, "raw_order_id", "left_anti")
         .groupBy(F.col("_first.drop_id").alias("drop_id"))
@@ -130,8 +131,8 @@ def _model_version(loads: DataFrame, aliases: DataFrame, root: str, config: Mode
                 parts = {"orders": maintain.brought_up_to_date(orders, arrived), "changes": maintain.changes(arrived)}
                 parts |= {"totals": totals, "aliases": aliases}
                 return storage.add_batch(parts, f"{root}/model", str(len(batches)))
-    orders = storage.snapshot(maintain.begin(upsert.loaded(stored_orders(spark, loads, root)), aliases, config))
-    parts = {"orders": orders, "totals": reports.analyst_totals(maintain.in_model(orders)), "aliases": aliases}
+    orders = maintain.begin(upsert.loaded(stored_orders(spark, loads, root)), aliases, config)
+    parts = {"orders": orders, "totals": maintain.totals_of, "aliases": aliases}
     return storage.add_batch(parts, f"{root}/model", str(len(batches)))
 
 
