@@ -12,7 +12,7 @@ from tiffin.jobs import io as io_jobs
 from tiffin.jobs import orders as order_jobs
 from tiffin.plans import upsert
 from tiffin.sources import tables
-from tiffin.storage import read_batches, read_stored, replace_stored
+from tiffin.storage import add_batch, read_batches, read_stored, replace_stored
 from tiffin.streaming.common import DROPS_SCHEMA, LOADS_SCHEMA
 
 
@@ -78,5 +78,5 @@ def test_the_latest_arrival_of_an_order_wins(spark):
 
 def test_a_part_may_be_worked_out_from_parts_written_before(spark, scratch_dir):
     counted = {"rows": spark.range(7), "count": lambda version: spark.read.parquet(f"{version}/rows").groupBy().count()}
-    version = storage.add_batch(counted, f"{scratch_dir}/counted")
+    version = add_batch(counted, f"{scratch_dir}/counted")
     assert spark.read.parquet(f"{version}/count").first()[0] == 7
