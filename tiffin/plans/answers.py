@@ -217,9 +217,11 @@ def answer_requests(
     ``status`` tells more: ok, failed (did not plan or run), rejected (not a single
     query, or one that reads other data) and no_sql (NULL, or it did not run and doesn't
     begin with SELECT or WITH). Full results are stored in ``results_path``, and what
-    became of each text beside it; neither is held on the driver.
+    became of each text beside it; neither is held on the driver. Texts that differ only
+    in semicolons and white space at their end are one query, and run once.
     """
-    texts = with_sql.select("sql").where("sql is not null").distinct().orderBy("sql").toLocalIterator()
+    query = F.regexp_replace("sql", r"[\s;]+\z", "")
+    texts = with_sql.select(query.alias("sql")).where("sql is not null").distinct().orderBy("sql").toLocalIterator()
     outcomes = f"{results_path}_outcomes"
     spark.createDataFrame([], STATUS_SCHEMA).write.parquet(outcomes)
     for group in batched(run_texts(spark, (r.sql for r in texts), model_path, results_path), 500):
@@ -228,7 +230,7 @@ def answer_requests(
     status = spark.read.parquet(outcomes).withColumnRenamed("sql", "_sql")
     spark.createDataFrame([], _RESULT_SCHEMA).write.mode("append").parquet(results_path)
     counts = spark.read.parquet(results_path).groupBy("sql_key").agg(F.count(F.lit(1)).alias("result_rows"))
-    joined = with_sql.join(status.join(counts, "sql_key", "left"), F.col("sql") == F.col("_sql"), "left")
+    joined = with_sql.join(status.join(counts, "sql_key", "left"), query == F.col("_sql"), "left")
     ran = F.coalesce(F.col("status") == "ok", F.lit(False))
     return joined.select(
         *with_sql.columns,
