@@ -38,3 +38,13 @@ def test_large_tables_get_more_partitions(spark, data_dir, monkeypatch):
     for df in got:
         parts = re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(df))
         assert parts and min(map(int, parts)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_follow_up_revenue_sorts_large_tables_in_more_parts(spark, data_dir, monkeypatch):
+    base = f"{data_dir}/sf0.001"
+    want = {(r.area, r.late_orders) for r in order_jobs.revenue_lost_to_late_deliveries(spark, base).collect()}
+    monkeypatch.setattr(history, "_PART_BYTES", 1000)  # as if the tables were large
+    got = order_jobs.revenue_lost_to_late_deliveries(spark, base)
+    assert {(r.area, r.late_orders) for r in got.collect()} == want
+    parts = re.findall(r"hashpartitioning\(customer_id#\d+, (\d+)\)", plan_of(got))
+    assert parts and min(map(int, parts)) > int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiffin.functions.parsing import round_half_away
+from tiffin.operators.history import by_key
 from tiffin.operators.reports import _pct, delivery_group
 from tiffin.settings import DEFAULT_CONFIG
 
@@ -191,7 +192,7 @@ def revenue_lost_to_lateness(facts: DataFrame, config=DEFAULT_CONFIG, shared_acc
     """
     own = facts.where(F.col("order_date").isNotNull() & (F.col("customer_id") != shared_account))
     by_customer = Window.partitionBy("customer_id").orderBy("order_date", F.col("order_id").asc_nulls_first(), "_raw_id")
-    own = own.withColumn("_next", F.lead(F.struct("order_date", "amount_inr")).over(by_customer))
+    own = by_key(own, "customer_id").withColumn("_next", F.lead(F.struct("order_date", "amount_inr")).over(by_customer))
     soon = F.col("_next.order_date") <= F.date_add("order_date", config.horizon_days)
     counted = own.where(F.col("order_date") <= F.lit(config.cutoff)).withColumn(
         "_follow_up", F.coalesce(F.when(soon, F.col("_next.amount_inr")), F.lit(0.0))
