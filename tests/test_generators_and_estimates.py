@@ -7,6 +7,7 @@ import hashlib
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.conftest import as_bag
@@ -215,3 +216,9 @@ def test_dirty_orders_round_trip_through_the_parsers(spark, small):
         assert r.date_ok and r.amount_ok and r.area == r.want_area
         assert (r.minutes is None) == (r.raw_delivery_time is None)
         assert r.minutes is None or 18 <= r.minutes <= 59
+
+
+def test_reorders_are_predicted_after_a_query_was_observed(spark, small):
+    spark.range(3).observe(Observation("seen"), F.count(F.lit(1)).alias("n")).collect()
+    scored = order_jobs.predict_reorder(spark, small).collect()
+    assert scored and all(0 < r.p_reorder < 1 for r in scored)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -91,8 +91,11 @@ def predict_reorder(
             LogisticRegression(maxIter=20, regParam=0.001),
         ]
     )
-    fitted = pipeline.fit(train_x)
-    scored = fitted.transform(score_x)
+    # A fitted model holds on to its session, which can't travel to tasks once it has observed any
+    # query; a stored model doesn't.
+    path = storage.run_folder(clean.sparkSession, "reorder_model")
+    pipeline.fit(train_x).write().save(path)
+    scored = PipelineModel.load(path).transform(score_x)
     return scored.select(
         "order_id",
         "customer_id",
